@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_frames_match, duck_query
 
-JOB_MODULES = ["tillroll.plans.analytics", "tillroll.plans.quality"]
+JOB_MODULES = ["tillroll.plans.analytics", "tillroll.plans.quality", "tillroll.plans.sampling"]
 
 
 def _cases():

@@ -48,7 +48,7 @@ def with_range_bucket(df: DataFrame, col: str, num_buckets: int | None = None) -
 
 def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
               method: str = "row_number", output: str = "position",
-              total: str | None = None, weight: str | None = None,
+              total: str | None = None, weight: str | None = None, ties: str | None = None,
               num_buckets: int | None = None) -> DataFrame:
     """Adds the 1-based position of each row within its group, ordered ascending by ``order_by``.
 
@@ -56,7 +56,8 @@ def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str
     a group) or ``rank`` (ties share the smallest position, i.e. 1 + rows strictly before).
     With ``weight`` the output is instead the running sum of ``weight`` over the rows
     strictly before (an exclusive prefix sum). ``total`` optionally adds the group's row
-    count (or weight sum). The first ``order_by`` column must be numeric.
+    count (or weight sum), and ``ties`` the number of rows of the group sharing this row's
+    first ``order_by`` value. The first ``order_by`` column must be numeric.
     """
     parts = list(partition_by)
     bucketed = with_range_bucket(df, order_by[0], num_buckets)
@@ -81,7 +82,11 @@ def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str
         value = F.col("_offset") + F.row_number().over(inner)
     else:
         raise ValueError(f"unknown method {method!r}")
-    return joined.withColumn(output, value).drop("_offset", _BUCKET)
+    out = joined.withColumn(output, value)
+    if ties:
+        same = Window.partitionBy(*parts, _BUCKET, order_by[0])
+        out = out.withColumn(ties, F.count(F.lit(1)).over(same))
+    return out.drop("_offset", _BUCKET)
 
 
 def smallest(df: DataFrame, k: int, order_by: Sequence[str], num_buckets: int | None = None) -> DataFrame:
