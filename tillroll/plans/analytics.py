@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.columns import duckdb_round_double as rdbl
 from tillroll.functions.columns import duckdb_round_money as rmoney
 from tillroll.operators import analytics as A
+from tillroll.operators import baskets
 from tillroll.sources.tables import read_shop_tables
 
 # Orders and lines counted once each (repeated rows are exact copies).
@@ -467,3 +468,24 @@ JOIN shop_products p ON p.product_id = l.product_id
 WHERE o.order_date IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def frequently_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_shop_tables(spark, tables_dir)
+    return baskets.frequently_bought_together(t.orders, t.order_items)
+
+
+FREQUENTLY_BOUGHT_TOGETHER_SQL = f"""
+WITH {_ONCE},
+b AS (SELECT DISTINCT order_id, product_id FROM completed_lines),
+n AS (SELECT count(DISTINCT order_id) AS baskets FROM b),
+s AS (SELECT product_id, count(*) AS with_p FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+      GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT p.product_a, p.product_b, p.orders_together,
+       p.orders_together::DOUBLE / (SELECT baskets FROM n)::DOUBLE AS support,
+       p.orders_together::DOUBLE / sa.with_p AS confidence_a_to_b,
+       p.orders_together::DOUBLE / sb.with_p AS confidence_b_to_a
+FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b
+"""
