@@ -11,7 +11,8 @@ import pytest
 
 from conftest import assert_frames_match, duck_query
 
-JOB_MODULES = ["tillroll.plans.analytics", "tillroll.plans.quality", "tillroll.plans.sampling"]
+JOB_MODULES = ["tillroll.plans.analytics", "tillroll.plans.quality", "tillroll.plans.sampling",
+               "tillroll.plans.loading"]
 
 
 def _cases():
