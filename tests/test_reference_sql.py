@@ -12,7 +12,7 @@ import pytest
 from conftest import assert_frames_match, duck_query
 
 JOB_MODULES = ["tillroll.plans.analytics", "tillroll.plans.quality", "tillroll.plans.sampling",
-               "tillroll.plans.loading"]
+               "tillroll.plans.loading", "tillroll.streaming.jobs"]
 
 
 def _cases():
