@@ -29,7 +29,7 @@ def high_value_customers(customers: DataFrame, orders: DataFrame, items: DataFra
 
     Revenue is the sum of the orders' stored totals. The ranking runs on per-customer
     aggregates (a partial top-n per task, then a merge); the favourite category is then
-    computed only for the ``n`` winners, whose ids are broadcast (at most ``n`` rows).
+    computed only for the ``n`` winners, whose ids (at most ``n``) filter the order scan.
     Ties in revenue go to the smaller customer id; ties in category revenue to the
     alphabetically first category; 'N/A' when the customer's orders have no known lines.
     """
@@ -42,10 +42,15 @@ def high_value_customers(customers: DataFrame, orders: DataFrame, items: DataFra
         F.max("order_date").alias("last_purchase_date"),
     )
     known = per_customer.join(customers.select("customer_id", "first_name", "last_name"), "customer_id")
-    top = known.orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()).limit(n)
-
-    top_ids = F.broadcast(top.select("customer_id"))
-    their_orders = done.select("order_id", "customer_id").join(top_ids, "customer_id")
+    ranked = known.orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()).limit(n)
+    # At most n rows: bring them back once, so the favourite-category pass can filter raw
+    # orders by these ids (pushed into the scan) instead of re-deriving the ranking.
+    rows = ranked.collect()
+    top = orders.sparkSession.createDataFrame(rows, ranked.schema)
+    ids = [r["customer_id"] for r in rows]
+
+    their_orders = distinct_orders(orders.where(F.col("customer_id").isin(ids)), "customer_id",
+                                   completed_only=True)
     lines = distinct_lines(items, "order_id", "product_id", "line_total")
     per_product = (lines.join(their_orders, "order_id")
                    .groupBy("customer_id", "product_id").agg(F.sum("line_total").alias("spent")))
@@ -444,8 +449,10 @@ def payment_method_mix(orders: DataFrame) -> DataFrame:
 def customer_rfm_segments(orders: DataFrame) -> DataFrame:
     """Recency, frequency and monetary quintile scores (5 best) per customer with completed orders.
 
-    A score counts the customers with a strictly worse value, so ties share a score. The
-    counts come from range-bucketed positions, never from one global window.
+    A score counts the customers with a strictly worse value, so ties share a score. Each
+    measure is reduced to its distinct values with their customer counts; a range-bucketed
+    prefix sum over those values (never one global window) gives, per value, the number of
+    customers below it, which then joins back to the customers by value.
     """
     done = distinct_orders(orders, "customer_id", "order_date", "total_amount", completed_only=True).where(
         F.col("customer_id").isNotNull())
@@ -453,21 +460,26 @@ def customer_rfm_segments(orders: DataFrame) -> DataFrame:
         F.max("order_date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(MONEY))).alias("monetary"))
-        .where(F.col("last_date").isNotNull()))
-    ref = per_customer.agg(F.max("last_date")).first()[0]
-    scored = per_customer.withColumn("recency_days", F.datediff(F.lit(ref), F.col("last_date")).cast("long"))
-    scored = scored.withColumn("_neg_recency", -F.col("recency_days"))
-    scored = positions(scored, ["_neg_recency"], method="rank", output="_r_rank", total="_n")
-    scored = positions(scored, ["frequency"], method="rank", output="_f_rank")
-    scored = positions(scored, ["monetary"], method="rank", output="_m_rank")
+        .where(F.col("last_date").isNotNull())).persist()
+    stats = per_customer.agg(F.max("last_date").alias("ref"), F.count(F.lit(1)).alias("n")).first()
+    ref, n = stats["ref"], stats["n"]
+    scored = (per_customer.withColumn("recency_days", F.datediff(F.lit(ref), F.col("last_date")).cast("long"))
+              .withColumn("_neg_recency", -F.col("recency_days")))
+
+    def worse_counts(measure: str, out: str) -> DataFrame:
+        values = scored.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
+        return positions(values, [measure], weight="_n", output=out).drop("_n")
+
+    for measure, out in (("_neg_recency", "_r_worse"), ("frequency", "_f_worse"), ("monetary", "_m_worse")):
+        scored = scored.join(worse_counts(measure, out), measure)
 
-    def score(rank: str) -> F.Column:
-        return F.expr(f"CAST((({rank} - 1) * 5) div _n + 1 AS INT)")
+    def score(worse: str) -> F.Column:
+        return F.expr(f"CAST(({worse} * 5) div {n} + 1 AS INT)")
 
     out = scored.select(
         "customer_id", "recency_days", F.col("frequency").cast("long").alias("frequency"),
         F.col("monetary").cast(MONEY).alias("monetary"),
-        score("_r_rank").alias("r_score"), score("_f_rank").alias("f_score"), score("_m_rank").alias("m_score"))
+        score("_r_worse").alias("r_score"), score("_f_worse").alias("f_score"), score("_m_worse").alias("m_score"))
     return out.withColumn("segment", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                                               F.col("m_score").cast("string")))
 

@@ -177,13 +177,15 @@ def write_by_month(orders: DataFrame, dest: str, files_per_month: int = 4) -> Da
     return written.groupBy("order_month").agg(F.count(F.lit(1)).alias("rows")).orderBy("order_month")
 
 
-def run_named_queries(spark: SparkSession, queries: Mapping[str, Callable[[], DataFrame]], dest: str,
+def run_named_queries(spark: SparkSession, queries: Mapping[str, Callable[[], DataFrame] | str], dest: str,
                       run_id: str) -> DataFrame:
     """Runs every named query and saves each result as ``<dest>/<run_id>/<name>``; the run is
     published (``_PUBLISHED``) only when all succeed, and a failed run removes what it wrote.
-    Returns (query_name, row_count)."""
+    A query is a function returning a DataFrame or SQL text over registered views (see
+    ``tillroll.sources.tables.register_shop_views``). Returns (query_name, row_count)."""
     if not queries:
         raise ValueError("no queries to run")
+    queries = {name: (lambda text=q: spark.sql(text)) if isinstance(q, str) else q for name, q in queries.items()}
     run_dir = os.path.join(dest, run_id)
     store_marker = os.path.join(run_dir, "_PUBLISHED")
     rows = []

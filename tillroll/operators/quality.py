@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from tillroll import schema as S
+from tillroll.functions.ranking import positions
 from tillroll.operators.common import distinct_lines, distinct_orders
 
 
@@ -144,25 +145,25 @@ def reviews_before_order(reviews: DataFrame, items: DataFrame, orders: DataFrame
     """Pairs of a review and a later order line by the same customer for the same product.
 
     Instead of joining every review to every purchase, purchases are counted per
-    (product, customer, day) and merged with the reviews into one sorted stream per
-    (product, customer); a running count of lines on later days then gives each
-    review's number of pairs.
+    (product, customer, day) and merged with the reviews into one ordered stream per
+    (product, customer), latest day first and reviews before lines of their own day. A
+    review's number of pairs is then the prefix sum of line counts before it, computed by
+    range-bucketed positions, so a busy (product, customer) pair is split over many tasks.
     """
     o = distinct_orders(orders, "customer_id", "order_date").where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     bought = (distinct_lines(items, "order_id", "product_id").join(o, "order_id")
               .groupBy("product_id", "customer_id", F.col("order_date").alias("day"))
               .agg(F.count(F.lit(1)).alias("lines")))
-    events = bought.select("product_id", "customer_id", "day", "lines",
+    events = bought.select("product_id", "customer_id", "day", "lines", F.lit(1).alias("kind"),
                            F.lit(None).cast("long").alias("review_id"))
     rv = reviews.where(F.col("review_date").isNotNull() & F.col("product_id").isNotNull()
                        & F.col("customer_id").isNotNull())
     events = events.unionByName(rv.select("product_id", "customer_id", F.col("review_date").alias("day"),
-                                          F.lit(0).cast("long").alias("lines"), "review_id"))
-    later = (Window.partitionBy("product_id", "customer_id").orderBy(F.col("neg_day"))
-             .rangeBetween(Window.unboundedPreceding, -1))
-    counted = (events.withColumn("neg_day", -F.unix_date("day"))
-               .withColumn("later_lines", F.coalesce(F.sum("lines").over(later), F.lit(0))))
+                                          F.lit(0).cast("long").alias("lines"), F.lit(0).alias("kind"), "review_id"))
+    events = events.withColumn("neg_day", -F.unix_date("day"))
+    counted = positions(events, ["neg_day", "kind", "review_id"], partition_by=["product_id", "customer_id"],
+                        weight="lines", output="later_lines")
     per_review = counted.where(F.col("review_id").isNotNull())
     return per_review.agg(
         F.coalesce(F.sum("later_lines"), F.lit(0)).cast("long").alias("pair_count"),
@@ -273,8 +274,6 @@ def revenue_concentration(orders: DataFrame, items: DataFrame, fraction: float =
     """Share of line revenue (any status) earned from the top ``fraction`` of customers.
 
     The top customers are found by range-bucketed positions, not a global sort into one task."""
-    from tillroll.functions.ranking import positions
-
     lines = distinct_lines(items, "order_id", "line_total")
     buyers = distinct_orders(orders, "customer_id").where(F.col("customer_id").isNotNull())
     revenue = (lines.join(buyers, "order_id").groupBy("customer_id")

@@ -57,3 +57,18 @@ def read_shop_tables(spark: SparkSession, tables_dir: str) -> ShopTables:
 def shop_tables_from(frames: dict[str, DataFrame]) -> ShopTables:
     return ShopTables(frames[S.PRODUCTS], frames[S.CUSTOMERS], frames[S.ORDERS],
                       frames[S.ORDER_ITEMS], frames[S.REVIEWS], frames.get(S.ORDER_EVENTS))
+
+
+def register_shop_views(spark: SparkSession, tables: ShopTables) -> list[str]:
+    """Registers the six tables and three summary views as temporary views for SQL:
+    ``product_sales_summary``, ``customer_order_summary`` and ``monthly_sales_summary``."""
+    from tillroll.operators import analytics
+
+    views = dict(tables.by_name())
+    views["product_sales_summary"] = analytics.product_sales_summary(tables.products, tables.order_items)
+    views["customer_order_summary"] = analytics.customer_order_summary(tables.customers, tables.orders)
+    views["monthly_sales_summary"] = analytics.monthly_sales_summary(tables.orders, tables.order_items)
+    for name, df in views.items():
+        if df is not None:
+            df.createOrReplaceTempView(name)
+    return sorted(views)
