@@ -49,7 +49,7 @@ def with_range_bucket(df: DataFrame, col: str, num_buckets: int | None = None) -
 def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
               method: str = "row_number", output: str = "position",
               total: str | None = None, weight: str | None = None, ties: str | None = None,
-              num_buckets: int | None = None) -> DataFrame:
+              num_buckets: int | None = None, bucket_width: float | None = None) -> DataFrame:
     """Adds the 1-based position of each row within its group, ordered ascending by ``order_by``.
 
     ``method`` is ``row_number`` (distinct positions; ``order_by`` should be unique within
@@ -58,9 +58,15 @@ def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str
     strictly before (an exclusive prefix sum). ``total`` optionally adds the group's row
     count (or weight sum), and ``ties`` the number of rows of the group sharing this row's
     first ``order_by`` value. The first ``order_by`` column must be numeric.
+
+    With ``bucket_width`` the ranges are fixed-width slices of the first ``order_by`` value
+    (suited to values on a known scale, such as day numbers), which skips the quantile pass.
     """
     parts = list(partition_by)
-    bucketed = with_range_bucket(df, order_by[0], num_buckets)
+    if bucket_width:
+        bucketed = df.withColumn(_BUCKET, F.coalesce(F.floor(F.col(order_by[0]) / F.lit(bucket_width)), F.lit(0)))
+    else:
+        bucketed = with_range_bucket(df, order_by[0], num_buckets)
     measure = F.col(weight) if weight else F.lit(1)
     sums = bucketed.groupBy(*parts, _BUCKET).agg(F.sum(measure).alias("_bucket_sum"))
     before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -68,7 +74,7 @@ def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str
     if total:
         offsets = offsets.withColumn(total, F.sum("_bucket_sum").over(Window.partitionBy(*parts)))
     offsets = offsets.drop("_bucket_sum")
-    if not parts:
+    if not parts and not bucket_width:
         # One row per bucket: bounded by num_buckets, so broadcasting is safe.
         offsets = F.broadcast(offsets)
     joined = bucketed.join(offsets, parts + [_BUCKET])

@@ -450,9 +450,9 @@ def customer_rfm_segments(orders: DataFrame) -> DataFrame:
     """Recency, frequency and monetary quintile scores (5 best) per customer with completed orders.
 
     A score counts the customers with a strictly worse value, so ties share a score. Each
-    measure is reduced to its distinct values with their customer counts; a range-bucketed
-    prefix sum over those values (never one global window) gives, per value, the number of
-    customers below it, which then joins back to the customers by value.
+    measure is reduced to its distinct values with their customer counts; a prefix sum over
+    those values gives, per value, the number of customers below it, which then joins back
+    to the customers by value.
     """
     done = distinct_orders(orders, "customer_id", "order_date", "total_amount", completed_only=True).where(
         F.col("customer_id").isNotNull())
@@ -466,12 +466,19 @@ def customer_rfm_segments(orders: DataFrame) -> DataFrame:
     scored = (per_customer.withColumn("recency_days", F.datediff(F.lit(ref), F.col("last_date")).cast("long"))
               .withColumn("_neg_recency", -F.col("recency_days")))
 
-    def worse_counts(measure: str, out: str) -> DataFrame:
+    def worse_counts(measure: str, out: str, bounded: bool) -> DataFrame:
         values = scored.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
+        if bounded:
+            below = Window.orderBy(measure).rowsBetween(Window.unboundedPreceding, -1)
+            return values.select(measure, F.coalesce(F.sum("_n").over(below), F.lit(0)).alias(out))
         return positions(values, [measure], weight="_n", output=out).drop("_n")
 
-    for measure, out in (("_neg_recency", "_r_worse"), ("frequency", "_f_worse"), ("monetary", "_m_worse")):
-        scored = scored.join(worse_counts(measure, out), measure)
+    # Distinct recency values are bounded by the days in the data's date span, and distinct
+    # order counts by sqrt(2 * orders), so those prefix sums fit one small window; distinct
+    # spend values can be as many as customers and go through range-bucketed positions.
+    for measure, out, bounded in (("_neg_recency", "_r_worse", True), ("frequency", "_f_worse", True),
+                                  ("monetary", "_m_worse", False)):
+        scored = scored.join(worse_counts(measure, out, bounded), measure)
 
     def score(worse: str) -> F.Column:
         return F.expr(f"CAST(({worse} * 5) div {n} + 1 AS INT)")

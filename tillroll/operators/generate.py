@@ -270,12 +270,15 @@ def generate_dataset(spark, sizes: dict[str, int] | None = None, seed: int = DEF
                      whale_fraction: float = 0.2) -> dict[str, DataFrame]:
     """The five related shop tables at the given sizes, generated in dependency order.
 
-    Orders and lines are checkpointed to the session's checkpoint folder, which cuts the
-    lineage so a lost executor recomputes from there rather than from the first table."""
+    Each table is checkpointed to the session's checkpoint folder as soon as it exists, which
+    cuts the lineage: a lost executor recomputes from there rather than from the first table,
+    and later plans stay small."""
     sizes = {**DEFAULT_SIZES, **(sizes or {})}
-    products = generate_products(spark.range(1, sizes[S.PRODUCTS] + 1).withColumnRenamed("id", "product_id"), seed)
-    customers = generate_customers(spark.range(1, sizes[S.CUSTOMERS] + 1).withColumnRenamed("id", "customer_id"), seed)
-    whales = G.sample_whales(customers, whale_fraction, seed)
+    products = generate_products(spark.range(1, sizes[S.PRODUCTS] + 1).withColumnRenamed("id", "product_id"),
+                                 seed).checkpoint()
+    customers = generate_customers(spark.range(1, sizes[S.CUSTOMERS] + 1).withColumnRenamed("id", "customer_id"),
+                                   seed).checkpoint()
+    whales = G.sample_whales(customers, whale_fraction, seed).checkpoint()
     order_keys = spark.range(1, sizes[S.ORDERS] + 1).withColumnRenamed("id", "order_id")
     orders = generate_orders(order_keys, customers, whales, seed=seed).checkpoint()
     items, orders = generate_order_items(orders, products, whales, sizes[S.ORDER_ITEMS], seed)

@@ -39,41 +39,45 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def gate(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows read and whether it meets every gate rule (columns, keys, NULLs, row
-    rules, unique e-mail, foreign keys). Missing columns fail the table without scanning it."""
-    spark = next(iter(frames.values())).sparkSession
+    rules, unique e-mail, foreign keys). Missing columns fail the table without scanning it.
+
+    All row-level rules of a table (NULLs and the declared rules) are one aggregate over
+    one scan; key-level rules group the key column only."""
     present = {t: all(c in frames[t].columns for c in S.REQUIRED_COLUMNS[t]) for t in S.LOAD_ORDER}
     usable = {t: conform(frames[t], t) for t in S.LOAD_ORDER if present[t]}
-    failures: list[DataFrame] = []
-    if usable:
-        dup = Q.check_duplicate_keys(usable, tuple(usable)).select("table_name", F.col("duplicate_keys").alias("bad"))
-        nulls = Q.check_nulls(usable, {t: S.NOT_NULL_COLUMNS[t] for t in usable}).select("table_name", F.col("null_count").alias("bad"))
-        rules = Q.check_constraints(usable, tuple(r for r in S.RULES if r.table in usable)).select(
-            "table_name", F.col("violations").alias("bad"))
-        failures += [dup, nulls, rules]
-        if S.CUSTOMERS in usable:
-            emails = Q.check_unique_email(usable[S.CUSTOMERS]).agg(F.count(F.lit(1)).alias("bad")).select(
-                F.lit(S.CUSTOMERS).alias("table_name"), "bad")
-            failures.append(emails)
-        fks = tuple(fk for fk in S.FOREIGN_KEYS if fk.child_table in usable and fk.parent_table in usable)
-        if fks:
-            failures.append(Q.check_foreign_keys(usable, fks).select(F.col("child_table").alias("table_name"),
-                                                                      F.col("orphan_rows").alias("bad")))
-    counts = [frames[t].agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(t).alias("table_name"), "rows_read")
-              for t in S.LOAD_ORDER]
-    summary = counts[0]
-    for c in counts[1:]:
-        summary = summary.unionByName(c)
-    if failures:
-        bad = failures[0]
-        for f in failures[1:]:
-            bad = bad.unionByName(f)
-        bad = bad.groupBy("table_name").agg(F.sum("bad").alias("bad"))
-        summary = summary.join(bad, "table_name", "left")
-    else:
-        summary = summary.withColumn("bad", F.lit(None).cast("long"))
-    complete = F.create_map(*[x for t in S.LOAD_ORDER for x in (F.lit(t), F.lit(present[t]))])
-    return summary.select("table_name", "rows_read",
-                          (complete[F.col("table_name")] & (F.coalesce(F.col("bad"), F.lit(0)) == 0)).alias("passed"))
+    parts: list[DataFrame] = []
+    for table in S.LOAD_ORDER:
+        df = frames[table]
+        if table not in usable:
+            parts.append(df.agg(F.count(F.lit(1)).alias("rows_read")).select(
+                F.lit(table).alias("table_name"), "rows_read", F.lit(1).cast("long").alias("bad")))
+            continue
+        df = usable[table]
+        row_bad = [F.count_if(F.col(c).isNull()) for c in S.NOT_NULL_COLUMNS[table]]
+        row_bad += [F.count_if(~F.expr(r.sql)) for r in S.rules_for(table)]
+        total_bad = row_bad[0]
+        for b in row_bad[1:]:
+            total_bad = total_bad + b
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows_read"), total_bad.alias("bad")).select(
+            F.lit(table).alias("table_name"), "rows_read", "bad"))
+        key = S.PRIMARY_KEYS[table]
+        dups = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).agg(F.count(F.lit(1)).alias("bad")))
+        parts.append(dups.select(F.lit(table).alias("table_name"), F.lit(0).cast("long").alias("rows_read"), "bad"))
+    if S.CUSTOMERS in usable:
+        emails = Q.check_unique_email(usable[S.CUSTOMERS]).agg(F.count(F.lit(1)).alias("bad"))
+        parts.append(emails.select(F.lit(S.CUSTOMERS).alias("table_name"), F.lit(0).cast("long").alias("rows_read"), "bad"))
+    fks = tuple(fk for fk in S.FOREIGN_KEYS if fk.child_table in usable and fk.parent_table in usable)
+    if fks:
+        parts.append(Q.check_foreign_keys(usable, fks).select(F.col("child_table").alias("table_name"),
+                                                               F.lit(0).cast("long").alias("rows_read"),
+                                                               F.col("orphan_rows").alias("bad")))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return (merged.groupBy("table_name")
+            .agg(F.sum("rows_read").cast("long").alias("rows_read"), F.sum("bad").alias("bad"))
+            .select("table_name", "rows_read", (F.col("bad") == 0).alias("passed")))
 
 
 def load_tables(frames: Mapping[str, DataFrame], store_root: str, snapshot_id: str) -> DataFrame:

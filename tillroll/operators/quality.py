@@ -148,7 +148,8 @@ def reviews_before_order(reviews: DataFrame, items: DataFrame, orders: DataFrame
     (product, customer, day) and merged with the reviews into one ordered stream per
     (product, customer), latest day first and reviews before lines of their own day. A
     review's number of pairs is then the prefix sum of line counts before it, computed by
-    range-bucketed positions, so a busy (product, customer) pair is split over many tasks.
+    positions over four-week slices of days, so a busy (product, customer) pair is split over
+    many tasks.
     """
     o = distinct_orders(orders, "customer_id", "order_date").where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
@@ -163,7 +164,7 @@ def reviews_before_order(reviews: DataFrame, items: DataFrame, orders: DataFrame
                                           F.lit(0).cast("long").alias("lines"), F.lit(0).alias("kind"), "review_id"))
     events = events.withColumn("neg_day", -F.unix_date("day"))
     counted = positions(events, ["neg_day", "kind", "review_id"], partition_by=["product_id", "customer_id"],
-                        weight="lines", output="later_lines")
+                        weight="lines", output="later_lines", bucket_width=28)
     per_review = counted.where(F.col("review_id").isNotNull())
     return per_review.agg(
         F.coalesce(F.sum("later_lines"), F.lit(0)).cast("long").alias("pair_count"),
@@ -403,11 +404,18 @@ def data_quality_report(frames: Mapping[str, DataFrame]) -> DataFrame:
                 (max_date if max_date is not None else F.lit(None)).cast("date").alias("max_date")]
 
     parts = []
+    dated = dict(S.DATE_COLUMNS)
     for table in S.LOAD_ORDER:
-        parts.append(frames[table].agg(F.count(F.lit(1)).alias("v")).select(*row(f"rows:{table}", "warning", F.col("v"))))
-    for table, column in S.DATE_COLUMNS:
-        stats = frames[table].agg(F.count(column).alias("v"), F.min(column).alias("lo"), F.max(column).alias("hi"))
-        parts.append(stats.select(*row(f"dates:{table}.{column}", "info", F.col("v"), F.col("lo"), F.col("hi"))))
+        # Row count and the table's date range come from one aggregate over one scan.
+        column = dated.get(table)
+        aggs = [F.count(F.lit(1)).alias("v")]
+        if column:
+            aggs += [F.count(column).alias("dv"), F.min(column).alias("lo"), F.max(column).alias("hi")]
+        stats = frames[table].agg(*aggs)
+        rows = [F.struct(*row(f"rows:{table}", "warning", F.col("v")))]
+        if column:
+            rows.append(F.struct(*row(f"dates:{table}.{column}", "info", F.col("dv"), F.col("lo"), F.col("hi"))))
+        parts.append(stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     for fk in S.FOREIGN_KEYS:
         count = _orphan_count(frames[fk.child_table], fk.child_column, frames[fk.parent_table], fk.parent_column)
         parts.append(count.select(*row(f"orphans:{fk.child_table}.{fk.child_column}", "error", F.col("orphan_rows"))))
