@@ -72,9 +72,9 @@ def test_sentiment_meets_quality_bar(spark, mid_dir, scratch):
     assert predicted.count() == usable.count()
 
 
-def test_repeat_purchase_propensity_ranks_active_buyers_higher(spark, small_dir):
+def test_repeat_purchase_propensity_ranks_active_buyers_higher(spark, small_dir, scratch):
     t = read_shop_tables(spark, small_dir)
-    scored = ML.repeat_purchase_propensity(t.customers, t.orders, t.order_items)
+    scored = ML.repeat_purchase_propensity(t.customers, t.orders, t.order_items, os.path.join(scratch, "model"))
     rows = scored.collect()
     assert all(0.0 <= r["repeat_probability"] <= 1.0 for r in rows)
     active = [r["repeat_probability"] for r in rows if r["frequency"] >= 3 and r["recency_days"] <= 60]

@@ -93,13 +93,14 @@ def _customer_features(orders: DataFrame, items: DataFrame, as_of: dt.date) -> D
 FEATURES = ("recency_days", "frequency", "monetary", "avg_order_value", "lines_per_order", "active_days")
 
 
-def repeat_purchase_propensity(customers: DataFrame, orders: DataFrame, items: DataFrame,
+def repeat_purchase_propensity(customers: DataFrame, orders: DataFrame, items: DataFrame, model_path: str,
                                horizon_days: int = 90) -> DataFrame:
     """Chance of another completed order within ``horizon_days`` after the data ends, per customer.
 
     The model learns from history: features as of ``horizon_days`` before the last completed
     order, labelled by whether the customer ordered in the window that followed. It then
-    scores every customer's full history. Logistic regression on log-scaled features."""
+    scores every customer's full history. Logistic regression on log-scaled features; the
+    fitted pipeline is saved to ``model_path`` and scoring uses the saved copy."""
     last = orders.where(F.col("status") == F.lit(S.COMPLETED)).agg(F.max("order_date")).first()[0]
     cutoff = last - dt.timedelta(days=horizon_days)
     train_features = _customer_features(orders, items, cutoff)
@@ -112,7 +113,8 @@ def repeat_purchase_propensity(customers: DataFrame, orders: DataFrame, items: D
                           + " FROM __THIS__")
     assemble = VectorAssembler(inputCols=[f"log_{c}" for c in FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[logs, assemble, lr]).fit(train)
+    Pipeline(stages=[logs, assemble, lr]).fit(train).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     current = _customer_features(orders, items, last)
     known = customers.select("customer_id").distinct()
     scored = model.transform(current.join(known, "customer_id", "left_semi"))
