@@ -525,3 +525,50 @@ def category_monthly_revenue(orders: DataFrame, items: DataFrame, products: Data
         F.sum("units").cast("long").alias("units"),
         F.sum("revenue").cast(MONEY).alias("revenue"))
         .orderBy("category", "month"))
+
+
+def customer_retention_matrix(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per registration cohort and months since registration: customers of the cohort with a
+    completed order in that month, and their share of the cohort.
+
+    Orders are reduced to distinct (customer, order month) pairs before they meet the
+    customers, so a heavy buyer contributes one row per month."""
+    done = distinct_orders(orders, "customer_id", "order_date", completed_only=True).where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    active = done.select("customer_id", F.trunc("order_date", "month").alias("active_month")).distinct()
+    members = customers.where(F.col("registration_date").isNotNull()).select(
+        "customer_id", F.trunc("registration_date", "month").alias("cohort_start"))
+    sizes = members.groupBy("cohort_start").agg(F.count(F.lit(1)).alias("cohort_size"))
+    offsets = (active.join(members, "customer_id")
+               .withColumn("months_since", F.months_between("active_month", "cohort_start").cast("int"))
+               .where(F.col("months_since") >= 0)
+               .groupBy("cohort_start", "months_since").agg(F.count(F.lit(1)).alias("active_customers")))
+    return (offsets.join(sizes, "cohort_start")
+            .select(month_key("cohort_start").alias("cohort_month"), "months_since", "cohort_size",
+                    "active_customers", round_double("100 * active_customers", "cohort_size").alias("retention_pct"))
+            .orderBy("cohort_month", "months_since"))
+
+
+def supplier_performance(products: DataFrame, items: DataFrame, orders: DataFrame,
+                         reviews: DataFrame) -> DataFrame:
+    """Per supplier: catalogue size, products sold, completed revenue, units, gross margin and
+    mean review rating of its products. Sales and reviews are summed per product first."""
+    sales = product_line_totals(completed_lines(items, orders, "product_id", "quantity", "line_total"))
+    rated = _rating_stats(reviews)
+    per_product = (products.select("product_id", "supplier", "cost")
+                   .join(sales, "product_id", "left").join(rated, "product_id", "left"))
+    per_supplier = per_product.groupBy("supplier").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count("revenue").alias("products_sold"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum(F.col("units") * F.col("cost")), F.lit(0)).alias("cogs"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.coalesce(F.sum("n_reviews"), F.lit(0)).alias("reviews"))
+    return per_supplier.select(
+        "supplier", "products", "products_sold",
+        _money("revenue").alias("revenue"), F.col("units").cast("long").alias("units"),
+        round_double("100 * (revenue - cogs)", "revenue", den_scale=2).alias("margin_pct"),
+        F.col("reviews").cast("long").alias("review_count"),
+        ratio("rating_sum", "reviews").alias("avg_rating"),
+    ).orderBy(F.col("revenue").desc(), "supplier")

@@ -489,3 +489,47 @@ SELECT p.product_a, p.product_b, p.orders_together,
        p.orders_together::DOUBLE / sb.with_p AS confidence_b_to_a
 FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b
 """
+
+
+def customer_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_shop_tables(spark, tables_dir)
+    return A.customer_retention_matrix(t.customers, t.orders)
+
+
+CUSTOMER_RETENTION_MATRIX_SQL = f"""
+WITH {_ONCE},
+active AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS active_month FROM completed
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+members AS (SELECT customer_id, date_trunc('month', registration_date) AS cohort_start FROM shop_customers
+            WHERE registration_date IS NOT NULL),
+sizes AS (SELECT cohort_start, count(*) AS cohort_size FROM members GROUP BY 1),
+offs AS (SELECT m.cohort_start, CAST(date_diff('month', m.cohort_start, a.active_month) AS INTEGER) AS months_since,
+                count(*) AS active_customers
+         FROM active a JOIN members m ON m.customer_id = a.customer_id
+         WHERE a.active_month >= m.cohort_start GROUP BY 1, 2)
+SELECT strftime(o.cohort_start, '%Y-%m') AS cohort_month, o.months_since, s.cohort_size, o.active_customers,
+       {rdbl('100 * o.active_customers', 's.cohort_size')} AS retention_pct
+FROM offs o JOIN sizes s ON s.cohort_start = o.cohort_start ORDER BY 1, 2
+"""
+
+
+def supplier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_shop_tables(spark, tables_dir)
+    return A.supplier_performance(t.products, t.order_items, t.orders, t.reviews)
+
+
+SUPPLIER_PERFORMANCE_SQL = f"""
+WITH {_ONCE},
+sales AS (SELECT product_id, sum(quantity) AS units, sum(line_total) AS revenue FROM completed_lines GROUP BY 1),
+rv AS (SELECT product_id, count(*) AS n_reviews, sum(rating) AS rating_sum FROM shop_reviews GROUP BY 1),
+s AS (SELECT p.supplier, count(*) AS products, count(sales.revenue) AS products_sold,
+             coalesce(sum(sales.revenue), 0) AS revenue, coalesce(sum(sales.units), 0) AS units,
+             coalesce(sum(sales.units * p.cost), 0) AS cogs, sum(rv.rating_sum) AS rating_sum,
+             coalesce(sum(rv.n_reviews), 0) AS reviews
+      FROM shop_products p LEFT JOIN sales ON sales.product_id = p.product_id
+      LEFT JOIN rv ON rv.product_id = p.product_id GROUP BY p.supplier)
+SELECT supplier, products, products_sold, CAST(revenue AS DECIMAL(18,2)) AS revenue, CAST(units AS BIGINT) AS units,
+       {rdbl('100 * (revenue - cogs)', 'revenue', 2)} AS margin_pct, CAST(reviews AS BIGINT) AS review_count,
+       CASE WHEN reviews > 0 THEN rating_sum::DOUBLE / reviews END AS avg_rating
+FROM s ORDER BY revenue DESC, supplier
+"""
