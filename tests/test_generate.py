@@ -64,3 +64,10 @@ def test_products_are_repeatable(spark):
     first = sorted(GEN.generate_products(keys, seed=3).collect())
     again = sorted(GEN.generate_products(keys.repartition(3), seed=3).collect())
     assert first == again
+
+
+def test_validation_passes_on_generated_tables(shop):
+    checks = {r["check_name"]: r for r in GEN.validate_dataset(shop, SIZES).collect()}
+    for name in ("rows:shop_orders", "orphans:shop_order_items.product_id", "orders_before_registration",
+                 "margin_violations", "status_share:Completed"):
+        assert checks[name]["passed"], name

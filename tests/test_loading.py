@@ -125,3 +125,44 @@ def test_write_by_month_reads_back_every_row(spark, odd_dir, scratch):
     assert counts.agg(F.sum("rows")).first()[0] == orders.count()
     L.write_by_month(orders, os.path.join(scratch, "by_month"))
     assert spark.read.parquet(os.path.join(scratch, "by_month")).count() == orders.count()
+
+
+def test_delete_with_integrity_follows_declared_rules(spark):
+    from tillroll.sources.tables import shop_tables_from
+
+    tables = {n: spark.createDataFrame([], S.SCHEMAS[n]) for n in S.ALL_TABLES}
+    tables[S.CUSTOMERS] = spark.createDataFrame(
+        [(1, "A", "B", "a@b.test", None, "a", "c", "s", "z", "USA", None),
+         (2, "C", "D", "c@d.test", None, "a", "c", "s", "z", "USA", None)], S.SCHEMAS[S.CUSTOMERS])
+    tables[S.ORDERS] = spark.createDataFrame(
+        [(10, 1, None, "Completed", None, "a", "c", "s", "z", "USA", None)], S.SCHEMAS[S.ORDERS])
+    tables[S.ORDER_ITEMS] = spark.createDataFrame([(100, 10, 7, 1, None, None, None)], S.SCHEMAS[S.ORDER_ITEMS])
+    tables[S.REVIEWS] = spark.createDataFrame([(1, 7, 2, 5, "ok", None), (2, 7, 1, 4, "ok", None)], S.SCHEMAS[S.REVIEWS])
+    shop_tables_from(tables)
+    keys = spark.createDataFrame([(1,), (2,)], "customer_id long")
+    after, outcome = M.delete_with_integrity(tables, S.CUSTOMERS, keys)
+    assert {r["customer_id"]: r["outcome"] for r in outcome.collect()} == {1: "refused", 2: "deleted"}
+    assert [r["customer_id"] for r in after[S.CUSTOMERS].collect()] == [1]
+    assert [r["review_id"] for r in after[S.REVIEWS].collect()] == [2]
+    after, outcome = M.delete_with_integrity(tables, S.ORDERS, spark.createDataFrame([(10,)], "order_id long"))
+    assert after[S.ORDERS].count() == 0 and after[S.ORDER_ITEMS].count() == 0
+
+
+def test_coerce_dates_and_table_writes(spark, scratch):
+    from tillroll.sources.csv_io import coerce_dates
+    from tillroll.sources.layout import write_table
+
+    df = spark.createDataFrame([("2024-02-29", 1), ("2024-02-30", 2), ("", 3)], "d string, k long")
+    got = {r["k"]: r["d"] for r in coerce_dates(df, ["d"]).collect()}
+    assert str(got[1]) == "2024-02-29" and got[2] is None and got[3] is None
+    assert write_table(df, os.path.join(scratch, "t"), partition_by=["k"], sort_within=["d"]) == 3
+    assert write_table(df.limit(0), os.path.join(scratch, "empty"), skip_empty=True) == 0
+    assert not os.path.exists(os.path.join(scratch, "empty"))
+
+
+def test_reload_from_csv_publishes_generated_tables(spark, clean_shop, scratch):
+    from tillroll.sources.csv_io import export_tables_csv
+
+    export_tables_csv(spark, clean_shop, os.path.join(scratch, "csv"))
+    result = L.reload_tables(spark, os.path.join(scratch, "csv"), os.path.join(scratch, "store"), "s1").collect()
+    assert all(r["published"] for r in result)

@@ -285,3 +285,37 @@ def generate_dataset(spark, sizes: dict[str, int] | None = None, seed: int = DEF
     items = items.checkpoint()
     reviews = generate_reviews(orders, items, products, sizes[S.REVIEWS], seed)
     return {S.PRODUCTS: products, S.CUSTOMERS: customers, S.ORDERS: orders, S.ORDER_ITEMS: items, S.REVIEWS: reviews}
+
+
+def validate_dataset(tables: dict[str, DataFrame], sizes: dict[str, int]) -> DataFrame:
+    """Checks a generated shop: exact sizes, no orphans, no order before its customer's
+    registration, margins in band, heavy-buyer revenue concentration, the electronics order
+    value lift and status shares near their weights. One row per check: (check_name, value,
+    passed)."""
+    from tillroll.operators import quality as Q
+
+    def row(name: str, value: F.Column, passed: F.Column) -> list[F.Column]:
+        return [F.lit(name).alias("check_name"), value.cast("double").alias("value"), passed.alias("passed")]
+
+    parts = [Q.check_expected_counts(tables, sizes).select(
+        F.concat(F.lit("rows:"), F.col("table_name")).alias("check_name"),
+        F.col("actual").cast("double").alias("value"), F.col("passed"))]
+    parts.append(Q.check_foreign_keys(tables).select(
+        F.concat(F.lit("orphans:"), F.col("child_table"), F.lit("."), F.col("child_column")).alias("check_name"),
+        F.col("orphan_rows").cast("double").alias("value"), F.col("passed")))
+    early = Q.orders_before_registration(tables[S.ORDERS], tables[S.CUSTOMERS]).agg(F.count(F.lit(1)).alias("n"))
+    parts.append(early.select(*row("orders_before_registration", F.col("n"), F.col("n") == 0)))
+    margins = Q.check_profit_margins(tables[S.PRODUCTS]).agg(F.count(F.lit(1)).alias("n"))
+    parts.append(margins.select(*row("margin_violations", F.col("n"), F.col("n") == 0)))
+    share = Q.revenue_concentration(tables[S.ORDERS], tables[S.ORDER_ITEMS])
+    parts.append(share.select(*row("revenue_concentration", F.col("share"), F.col("passed"))))
+    lift = Q.category_order_value_lift(tables[S.ORDERS], tables[S.ORDER_ITEMS], tables[S.PRODUCTS])
+    parts.append(lift.select(*row("electronics_order_value_lift", F.col("mean_with") - F.col("mean_without"),
+                                  F.col("passed"))))
+    statuses = Q.check_status_distribution(tables[S.ORDERS])
+    parts.append(statuses.select(F.concat(F.lit("status_share:"), F.col("status")).alias("check_name"),
+                                 F.col("observed_share").alias("value"), F.col("passed")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

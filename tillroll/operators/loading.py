@@ -100,6 +100,14 @@ def load_tables(frames: Mapping[str, DataFrame], store_root: str, snapshot_id: s
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, passed boolean, published boolean")
 
 
+def reload_tables(spark: SparkSession, csv_dir: str, store_root: str, snapshot_id: str) -> DataFrame:
+    """Repeatable full refresh from CSV exports: reads the five tables by header name and
+    declared types, then gates and publishes them as one snapshot (see ``load_tables``)."""
+    from tillroll.sources.csv_io import read_csv_tables
+
+    return load_tables(read_csv_tables(spark, csv_dir), store_root, snapshot_id)
+
+
 def row_reasons(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Per table: each distinct row with its multiplicity ``_copies`` and the array ``_reasons``
     of every rule it breaks (NULLs, row rules, orphan keys, a shared e-mail)."""

@@ -106,3 +106,46 @@ def apply_order_status_updates(orders: DataFrame, events: DataFrame) -> tuple[Da
     cols = [F.coalesce(F.col("_new"), F.col("status")).alias("status") if c == "status" else F.col(c)
             for c in S.SCHEMAS[S.ORDERS].fieldNames()]
     return merged.select(*cols, F.col("changed_at").alias("last_changed_at")), ignored
+
+
+def delete_with_integrity(frames: dict[str, DataFrame], table: str,
+                          keys: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Deletes the rows of ``table`` whose key is in ``keys`` (one column named like the key)
+    under the declared rules: a key that a RESTRICT child references is refused; otherwise
+    the row goes, and CASCADE children go with it, level by level.
+
+    Returns the tables after the delete and one row per requested key: (key, outcome,
+    blocking_rows)."""
+    key = S.PRIMARY_KEYS[table]
+    asked = keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
+    blocking = None
+    for fk in S.FOREIGN_KEYS:
+        if fk.parent_table != table or fk.on_delete != "RESTRICT":
+            continue
+        refs = (frames[fk.child_table].select(F.col(fk.child_column).alias(key))
+                .join(asked, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("n")))
+        blocking = refs if blocking is None else blocking.unionByName(refs)
+    if blocking is not None:
+        blocking = blocking.groupBy(key).agg(F.sum("n").alias("blocking_rows"))
+        outcome = asked.join(blocking, key, "left").select(
+            key, F.coalesce(F.col("blocking_rows"), F.lit(0)).cast("long").alias("blocking_rows"))
+    else:
+        outcome = asked.withColumn("blocking_rows", F.lit(0).cast("long"))
+    outcome = outcome.withColumn("outcome", F.when(F.col("blocking_rows") > 0, "refused").otherwise("deleted"))
+    doomed = {table: outcome.where(F.col("outcome") == "deleted").select(key)}
+    after = dict(frames)
+    pending = [table]
+    while pending:
+        parent = pending.pop(0)
+        parent_key = S.PRIMARY_KEYS[parent]
+        gone = doomed[parent]
+        after[parent] = after[parent].join(gone, parent_key, "left_anti")
+        for fk in S.FOREIGN_KEYS:
+            if fk.parent_table != parent or fk.on_delete != "CASCADE":
+                continue
+            child_key = S.PRIMARY_KEYS[fk.child_table]
+            hit = (frames[fk.child_table].join(gone.withColumnRenamed(parent_key, fk.child_column),
+                                               fk.child_column, "left_semi").select(child_key).distinct())
+            doomed[fk.child_table] = hit if fk.child_table not in doomed else doomed[fk.child_table].unionByName(hit)
+            pending.append(fk.child_table)
+    return after, outcome.select(key, "outcome", "blocking_rows")

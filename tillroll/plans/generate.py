@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.operators import generate as GEN
-from tillroll.operators import quality as Q
 from tillroll.operators import sampling as G
 from tillroll.operators.common import distinct_lines, distinct_orders
 from tillroll.sources.tables import read_shop_tables
@@ -70,13 +69,9 @@ def generate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_shop_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A whole generated shop, sized like the given tables, summarised as rows and orphans per table."""
+    """A whole generated shop, sized like the given tables, and its validation: one row per check
+    (sizes, orphans, registration order, margins, concentration, category lift, status shares)."""
     given = read_shop_tables(spark, tables_dir).by_name()
     sizes = {name: given[name].select(S.PRIMARY_KEYS[name]).distinct().count() for name in S.LOAD_ORDER}
     sizes[S.ORDER_ITEMS] = min(max(sizes[S.ORDER_ITEMS], sizes[S.ORDERS]), 5 * sizes[S.ORDERS])
-    tables = GEN.generate_dataset(spark, sizes)
-    counts = Q.table_row_counts(tables, S.LOAD_ORDER).select("table_name", "rows")
-    orphans = (Q.check_foreign_keys(tables).groupBy(F.col("child_table").alias("table_name"))
-               .agg(F.sum("orphan_rows").cast("long").alias("orphan_rows")))
-    return (counts.join(orphans, "table_name", "left")
-            .select("table_name", "rows", F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("long").alias("orphan_rows")))
+    return GEN.validate_dataset(GEN.generate_dataset(spark, sizes), sizes)

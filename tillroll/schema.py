@@ -98,18 +98,21 @@ class ForeignKey:
     child_table: str
     child_column: str
     parent_table: str
+    on_delete: str = "RESTRICT"
 
     @property
     def parent_column(self) -> str:
         return PRIMARY_KEYS[self.parent_table]
 
 
+# Declared relationships with their rule on deleting a parent row: RESTRICT refuses while a
+# child references it, CASCADE deletes the children too.
 FOREIGN_KEYS = (
-    ForeignKey(ORDERS, "customer_id", CUSTOMERS),
-    ForeignKey(ORDER_ITEMS, "order_id", ORDERS),
-    ForeignKey(ORDER_ITEMS, "product_id", PRODUCTS),
-    ForeignKey(REVIEWS, "product_id", PRODUCTS),
-    ForeignKey(REVIEWS, "customer_id", CUSTOMERS),
+    ForeignKey(ORDERS, "customer_id", CUSTOMERS, "RESTRICT"),
+    ForeignKey(ORDER_ITEMS, "order_id", ORDERS, "CASCADE"),
+    ForeignKey(ORDER_ITEMS, "product_id", PRODUCTS, "RESTRICT"),
+    ForeignKey(REVIEWS, "product_id", PRODUCTS, "CASCADE"),
+    ForeignKey(REVIEWS, "customer_id", CUSTOMERS, "CASCADE"),
 )
 
 

@@ -74,3 +74,10 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_csv_tables(spark: SparkSession, csv_dir: str, tables: tuple[str, ...] = S.LOAD_ORDER) -> dict[str, DataFrame]:
     """All given tables from ``<csv_dir>/<table>`` folders (or files)."""
     return {name: read_csv_table(spark, os.path.join(csv_dir, name), name) for name in tables}
+
+
+def coerce_dates(df: DataFrame, columns: list[str], date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Parses text date columns; a value that is not a real date (such as 2024-02-30) becomes NULL,
+    which the load gate's NULL check then rejects."""
+    return df.select(*[F.try_to_timestamp(F.col(c), F.lit(date_format)).cast("date").alias(c)
+                       if c in columns else F.col(c) for c in df.columns])

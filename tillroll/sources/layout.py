@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (),
-                sort_within: Sequence[str] = (), files_per_partition: int | None = None) -> None:
+                sort_within: Sequence[str] = (), files_per_partition: int | None = None,
+                skip_empty: bool = False) -> int:
     """Writes Parquet under ``path``, optionally in ``partition_by`` folders with files sorted by
-    ``sort_within``. ``files_per_partition`` spreads each folder over that many files (hashed on
-    all columns) so a large folder is written by several tasks, not one."""
+    ``sort_within``, and returns the rows written (counted from the files' footers).
+    ``files_per_partition`` spreads each folder over that many files (hashed on all columns)
+    so a large folder is written by several tasks, not one. With ``skip_empty`` an empty
+    input writes nothing and returns 0."""
+    if skip_empty and df.isEmpty():
+        return 0
     out = df
     if partition_by and files_per_partition:
         out = (out.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition)))
@@ -25,6 +30,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def save_bucketed_table(df: DataFrame, table: str, bucket_by: str, buckets: int,
