@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it must return exactly what that SQL returns.
+"""Every job that has equivalent SQL beside it must return exactly what that SQL returns.
 
 Runs on the smallest scale and on the deliberately dirty copy of the tables (nulls,
 repeated rows and repeated keys)."""
@@ -26,6 +26,6 @@ def _cases():
 
 @pytest.mark.parametrize("job, sql", list(_cases()))
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_job_matches_reference_sql(spark, request, folder, job, sql):
+def test_job_matches_equivalent_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_frames_match(job(spark, tables_dir), duck_query(tables_dir, sql))

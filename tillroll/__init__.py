@@ -2,7 +2,7 @@
 generation for a small online shop's tables, written as Spark DataFrame jobs.
 
 Layout:
-  schema      table contracts: declared columns, keys, foreign keys and row rules
+  schema      table definitions: declared columns, keys, foreign keys and row rules
   sources     reading and writing tables (Parquet, CSV, published snapshots)
   functions   column expressions shared by the jobs (rounding, months, hashing, ranking)
   operators   DataFrame -> DataFrame operators (analytics, checks, sampling, generation)

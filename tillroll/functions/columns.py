@@ -55,7 +55,7 @@ def full_name(first: str = "first_name", last: str = "last_name") -> Column:
 
 
 def duckdb_rounded_units(num: str, den: str, places: int = 2, den_scale: int = 0) -> str:
-    """The same rounding as :func:`rounded_units_sql`, written for DuckDB (used by reference SQL)."""
+    """The same rounding as :func:`rounded_units_sql`, written for DuckDB (used by the equivalent SQL of the jobs)."""
     a = f"CAST(({num}) * {10 ** (places + den_scale)} AS HUGEINT)"
     d = f"CAST(({den}) * {10 ** den_scale} AS HUGEINT)"
     return (f"(CASE WHEN {d} = 0 THEN NULL "

@@ -1,6 +1,6 @@
 """Analytics jobs: each reads the shop tables from a folder and returns the report DataFrame.
 
-Beside each job is reference SQL (DuckDB dialect, over the tables registered as views under
+Beside each job is equivalent SQL (DuckDB dialect, over the tables registered as views under
 their own names) that states the same result independently; the test suite compares the two.
 """
 

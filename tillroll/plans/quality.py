@@ -1,7 +1,7 @@
 """Data-quality jobs: each reads the shop tables from a folder and returns its check table.
 
-Reference SQL (DuckDB dialect, tables registered as views under their names) sits beside
-each job; the per-table checks are generated from the same table contracts.
+Equivalent SQL (DuckDB dialect, tables registered as views under their names) sits beside
+each job; the per-table checks are generated from the same table definitions.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Table contracts of the shop: declared columns and types, keys, foreign keys and row rules.
+"""Table definitions of the shop: declared columns and types, keys, foreign keys and row rules.
 
 Parquet enforces none of these, so they are held here and evaluated by the checks in
 ``tillroll.operators.quality``. Row rules are SQL boolean expressions that Spark and
