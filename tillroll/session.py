@@ -19,9 +19,26 @@ RECOMMENDED_SQL_CONF = {
 }
 
 
-def tune_session(spark: SparkSession) -> SparkSession:
-    """Apply the recommended runtime settings to an existing session."""
-    for key, value in RECOMMENDED_SQL_CONF.items():
+# Settings for large inputs: start with many shuffle partitions and let adaptive execution
+# merge them to about the advisory size, split skewed join partitions, and keep streaming
+# de-duplication state in RocksDB (on local disk, checkpointed) rather than the JVM heap.
+LARGE_DATA_SQL_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def tune_session(spark: SparkSession, large_data: bool = False) -> SparkSession:
+    """Apply the recommended runtime settings to an existing session; ``large_data`` adds the
+    partition sizing and state-store settings meant for cluster-scale inputs."""
+    settings = dict(RECOMMENDED_SQL_CONF)
+    if large_data:
+        settings.update(LARGE_DATA_SQL_CONF)
+    for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
 
