@@ -259,7 +259,7 @@ def generate_reviews(orders: DataFrame, items: DataFrame, products: DataFrame, c
              .withColumn("review_text", text)
              .withColumn("review_date", F.date_add(F.col("order_date"), uniform_int(u("delay"), 1, 60).cast("int")))
              .withColumn("_day", F.unix_date("review_date")))
-    numbered = positions(dated, ["_day", "order_item_id"], output="review_id")
+    numbered = positions(dated, ["_day", "order_item_id"], output="review_id", bucket_width=7)
     return numbered.select(*S.SCHEMAS[S.REVIEWS].fieldNames())
 
 

@@ -29,6 +29,8 @@ LINE_COUNT_PROBABILITIES = (0.10, 0.35, 0.30, 0.15, 0.10)
 MONTH_WEIGHTS = (0.85, 0.80, 0.90, 0.95, 1.00, 1.05, 1.10, 1.05, 1.10, 1.20, 1.60, 1.65)
 # Integer scale for pick weights, so cumulative sums are exact and order-independent.
 WEIGHT_SCALE = 1_000_000
+# Width of the ranges that split hashed uniforms for exact-k selections (1024 ranges).
+UNIFORM_RANGE = 1.0 / 1024
 
 
 def assign_weighted_category(df: DataFrame, key: str = "product_id",
@@ -43,7 +45,8 @@ def sample_exact(df: DataFrame, key: str, k: int | Column | None = None, fractio
     """A uniform sample of exactly ``k`` distinct keys (or ``floor(fraction * N)``): the keys with
     the smallest hashed uniforms. Every k-subset is equally likely."""
     keys = df.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_u", uniform(seed, stream, key))
-    ranked = positions(keys, ["_u", key], output="_pos", total="_n")
+    # The hashed uniforms are spread evenly over (0, 1), so equal-width ranges are balanced.
+    ranked = positions(keys, ["_u", key], output="_pos", total="_n", bucket_width=UNIFORM_RANGE)
     limit = F.lit(k) if isinstance(k, int) else k if k is not None else F.floor(F.col("_n") * F.lit(fraction))
     return ranked.where(F.col("_pos") <= limit).select(key)
 
@@ -208,7 +211,8 @@ def allocate_counts(df: DataFrame, key: str, total: int, probabilities: Sequence
     else:
         slots = drawn.where(F.col("_c") > 1).select(key, F.explode(F.sequence(F.lit(2), F.col("_c"))).alias("_slot"))
     slots = slots.withColumn("_u", uniform(seed, "adjust", key, "_slot"))
-    chosen = positions(slots, ["_u", key, "_slot"], output="_pos").where(F.col("_pos") <= abs(gap))
+    chosen = positions(slots, ["_u", key, "_slot"], output="_pos", bucket_width=UNIFORM_RANGE).where(
+        F.col("_pos") <= abs(gap))
     changes = chosen.groupBy(key).agg(F.count(F.lit(1)).alias("_d"))
     sign = 1 if gap > 0 else -1
     adjusted = drawn.join(changes, key, "left").select(
