@@ -24,6 +24,7 @@ completed_lines AS (SELECT l.* FROM lines_once l WHERE l.order_id IN (SELECT ord
 
 
 def high_value_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 customers with the most completed order revenue, with their favourite category."""
     t = read_shop_tables(spark, tables_dir)
     return A.high_value_customers(t.customers, t.orders, t.order_items, t.products)
 
@@ -60,6 +61,7 @@ ORDER BY t.revenue DESC NULLS LAST, t.customer_id
 
 
 def product_performance_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: products sold, completed revenue and units, weighted price and rating."""
     t = read_shop_tables(spark, tables_dir)
     return A.product_performance_by_category(t.orders, t.order_items, t.products, t.reviews)
 
@@ -90,6 +92,7 @@ FROM cat ORDER BY total_revenue DESC, category
 
 
 def monthly_revenue_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue, orders, customers and month-over-month growth for the last twelve months."""
     t = read_shop_tables(spark, tables_dir)
     return A.monthly_revenue_trends(t.orders)
 
@@ -112,6 +115,7 @@ FROM lagged ORDER BY year_month
 
 
 def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registration month: cohort size, purchase rate, and revenue and orders per customer."""
     t = read_shop_tables(spark, tables_dir)
     return A.customer_cohorts(t.customers, t.orders)
 
@@ -137,6 +141,7 @@ FROM cohorts ORDER BY cohort_month
 
 
 def rating_impact_on_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bucketed by mean rating, with completed sales per bucket."""
     t = read_shop_tables(spark, tables_dir)
     return A.rating_impact_on_sales(t.orders, t.order_items, t.products, t.reviews)
 
@@ -165,6 +170,7 @@ FROM g ORDER BY rating_bucket
 
 
 def product_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: orders, units, revenue, mean price and discount over all its lines."""
     t = read_shop_tables(spark, tables_dir)
     return A.product_sales_summary(t.products, t.order_items)
 
@@ -188,6 +194,7 @@ PRODUCT_SALES_SUMMARY_SQL = _product_sales_sql("lines_once")
 
 
 def product_sales_summary_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: orders, units, revenue, mean price and discount over completed lines."""
     t = read_shop_tables(spark, tables_dir)
     return A.product_sales_summary(t.products, t.order_items, t.orders, completed_only=True)
 
@@ -196,6 +203,7 @@ PRODUCT_SALES_SUMMARY_COMPLETED_SQL = _product_sales_sql("completed_lines")
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: orders, completed spend and mean, first and last order date."""
     t = read_shop_tables(spark, tables_dir)
     return A.customer_order_summary(t.customers, t.orders)
 
@@ -218,6 +226,7 @@ FROM shop_customers c LEFT JOIN per_customer pc ON pc.customer_id = c.customer_i
 
 
 def monthly_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: completed orders with lines, customers, line revenue and the line-weighted mean order."""
     t = read_shop_tables(spark, tables_dir)
     return A.monthly_sales_summary(t.orders, t.order_items)
 
@@ -245,6 +254,7 @@ MONTHLY_SALES_SUMMARY_SQL = _monthly_sales_sql(True)
 
 
 def monthly_sales_summary_order_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: completed orders with lines, customers, line revenue and the plain mean order."""
     t = read_shop_tables(spark, tables_dir)
     return A.monthly_sales_summary(t.orders, t.order_items, line_weighted=False)
 
@@ -253,6 +263,7 @@ MONTHLY_SALES_SUMMARY_ORDER_MEAN_SQL = _monthly_sales_sql(False)
 
 
 def top_selling_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most line revenue, with their sales summary."""
     t = read_shop_tables(spark, tables_dir)
     return A.top_selling_products(t.products, t.order_items)
 
@@ -263,6 +274,7 @@ SELECT * FROM ({PRODUCT_SALES_SUMMARY_SQL}) ORDER BY total_revenue DESC NULLS LA
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the largest completed spend, with their order summary."""
     t = read_shop_tables(spark, tables_dir)
     return A.customer_lifetime_value(t.customers, t.orders)
 
@@ -273,6 +285,7 @@ SELECT * FROM ({CUSTOMER_ORDER_SUMMARY_SQL}) ORDER BY total_spent DESC, customer
 
 
 def product_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review count and mean rating per catalogue product."""
     t = read_shop_tables(spark, tables_dir)
     return A.product_review_summary(t.products, t.reviews)
 
@@ -286,6 +299,7 @@ FROM shop_products p LEFT JOIN rv ON rv.product_id = p.product_id
 
 
 def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products with the most completed line revenue in each category."""
     t = read_shop_tables(spark, tables_dir)
     return A.top_products_per_category(t.products, t.order_items, t.orders)
 
@@ -304,6 +318,7 @@ FROM ranked WHERE rank <= 5 ORDER BY category, rank
 
 
 def customer_acquisition_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New registrations and first-time completed buyers per month."""
     t = read_shop_tables(spark, tables_dir)
     return A.customer_acquisition_by_month(t.customers, t.orders)
 
@@ -323,6 +338,7 @@ FROM new FULL OUTER JOIN buyers ON new.month = buyers.month ORDER BY 1
 
 
 def revenue_by_calendar_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed orders and revenue per calendar month, with each month's share."""
     t = read_shop_tables(spark, tables_dir)
     return A.revenue_by_calendar_month(t.orders)
 
@@ -340,6 +356,7 @@ FROM m ORDER BY 1
 
 
 def margin_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue, cost of goods, gross profit and margin per category."""
     t = read_shop_tables(spark, tables_dir)
     return A.margin_by_category(t.products, t.order_items, t.orders)
 
@@ -356,6 +373,7 @@ FROM c ORDER BY category
 
 
 def inventory_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: completed units sold against stock on hand."""
     t = read_shop_tables(spark, tables_dir)
     return A.inventory_turnover(t.products, t.order_items, t.orders)
 
@@ -370,6 +388,7 @@ FROM shop_products p LEFT JOIN s ON s.product_id = p.product_id
 
 
 def rating_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of mean rating with completed units and revenue across products."""
     t = read_shop_tables(spark, tables_dir)
     return A.rating_sales_correlation(t.orders, t.order_items, t.products, t.reviews)
 
@@ -385,6 +404,7 @@ FROM x
 
 
 def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and completed revenue per payment method and month, with the month's order share."""
     t = read_shop_tables(spark, tables_dir)
     return A.payment_method_mix(t.orders)
 
@@ -401,6 +421,7 @@ FROM g ORDER BY 1, 2
 
 
 def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per customer with completed orders."""
     t = read_shop_tables(spark, tables_dir)
     return A.customer_rfm_segments(t.orders)
 
@@ -426,6 +447,7 @@ FROM ranked
 
 
 def rollup_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's total recomputed from its lines."""
     t = read_shop_tables(spark, tables_dir)
     return A.rollup_order_totals(t.orders, t.order_items)
 
@@ -439,6 +461,7 @@ FROM (SELECT DISTINCT order_id FROM orders_once) o LEFT JOIN s ON s.order_id = o
 
 
 def order_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose stored total differs from the sum of their lines."""
     t = read_shop_tables(spark, tables_dir)
     return A.order_total_reconciliation(t.orders, t.order_items)
 
@@ -455,6 +478,7 @@ FROM j WHERE stored_total IS NULL OR stored_total <> line_sum
 
 
 def category_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed line revenue, units and orders per product category and order month."""
     t = read_shop_tables(spark, tables_dir)
     return A.category_monthly_revenue(t.orders, t.order_items, t.products)
 
@@ -471,6 +495,7 @@ GROUP BY 1, 2 ORDER BY 1, 2
 
 
 def frequently_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs bought together in at least five completed orders, with support and confidence."""
     t = read_shop_tables(spark, tables_dir)
     return baskets.frequently_bought_together(t.orders, t.order_items)
 
@@ -492,6 +517,7 @@ FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.p
 
 
 def customer_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registration cohort and months since registration: customers active that month."""
     t = read_shop_tables(spark, tables_dir)
     return A.customer_retention_matrix(t.customers, t.orders)
 
@@ -514,6 +540,7 @@ FROM offs o JOIN sizes s ON s.cohort_start = o.cohort_start ORDER BY 1, 2
 
 
 def supplier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: catalogue size, sales, revenue, units, margin and mean rating."""
     t = read_shop_tables(spark, tables_dir)
     return A.supplier_performance(t.products, t.order_items, t.orders, t.reviews)
 

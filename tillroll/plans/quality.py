@@ -23,6 +23,7 @@ def _frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each table has every required column."""
     return Q.check_required_columns(spark, _frames(spark, tables_dir))
 
 
@@ -36,6 +37,7 @@ FROM req r
 
 
 def check_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated primary-key values per table, with the five smallest as a sample."""
     return Q.check_duplicate_keys(_frames(spark, tables_dir))
 
 
@@ -51,6 +53,7 @@ CHECK_DUPLICATE_KEYS_SQL = "WITH " + ",\n".join(
 
 
 def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count in each required column of each table."""
     return Q.check_nulls(_frames(spark, tables_dir))
 
 
@@ -61,6 +64,7 @@ CHECK_NULLS_SQL = "\nUNION ALL\n".join(
 
 
 def check_unique_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail addresses carried by more than one customer row, with those customers."""
     return Q.check_unique_email(_frames(spark, tables_dir)[S.CUSTOMERS])
 
 
@@ -71,6 +75,7 @@ FROM shop_customers WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of each of the sixteen declared row rules."""
     return Q.check_constraints(_frames(spark, tables_dir))
 
 
@@ -80,6 +85,7 @@ CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan child rows for each declared relationship."""
     return Q.check_foreign_keys(_frames(spark, tables_dir))
 
 
@@ -92,6 +98,7 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
 
 
 def orders_before_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders dated before their customer's registration."""
     t = read_shop_tables(spark, tables_dir)
     return Q.orders_before_registration(t.orders, t.customers)
 
@@ -106,6 +113,7 @@ WHERE o.order_date < c.registration_date
 
 
 def reviews_before_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews written before the same customer's order of that product."""
     t = read_shop_tables(spark, tables_dir)
     return Q.reviews_before_order(t.reviews, t.order_items, t.orders)
 
@@ -123,6 +131,7 @@ FROM pairs
 
 
 def check_profit_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose margin lies outside the 20-50% band."""
     return Q.check_profit_margins(_frames(spark, tables_dir)[S.PRODUCTS])
 
 
@@ -135,6 +144,7 @@ WHERE price IS NOT NULL AND cost IS NOT NULL AND price <> 0
 
 
 def check_line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose stored total is more than a cent from quantity x price x (1 - discount)."""
     return Q.check_line_totals(_frames(spark, tables_dir)[S.ORDER_ITEMS])
 
 
@@ -148,6 +158,7 @@ FROM x WHERE abs(line_total - expected) > 0.01
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct rows and emptiness of each table."""
     return Q.table_row_counts(_frames(spark, tables_dir))
 
 
@@ -158,6 +169,7 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest value and NULL count of each date column."""
     return Q.date_ranges(_frames(spark, tables_dir))
 
 
@@ -167,6 +179,7 @@ DATE_RANGES_SQL = "\nUNION ALL\n".join(
 
 
 def products_without_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue products on no order line."""
     t = read_shop_tables(spark, tables_dir)
     return Q.products_without_sales(t.products, t.order_items)
 
@@ -178,6 +191,7 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_order_items i WHERE i.product_id = p.produc
 
 
 def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with no order of any status."""
     t = read_shop_tables(spark, tables_dir)
     return Q.customers_without_orders(t.customers, t.orders)
 
@@ -189,6 +203,7 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_i
 
 
 def orders_without_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with no order lines."""
     t = read_shop_tables(spark, tables_dir)
     return Q.orders_without_items(t.orders, t.order_items)
 
@@ -201,6 +216,7 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_order_items i WHERE i.order_id = o.order_id
 
 
 def orders_without_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose customer is missing."""
     t = read_shop_tables(spark, tables_dir)
     return Q.orders_without_customer(t.orders, t.customers)
 
@@ -213,6 +229,7 @@ WHERE o.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM shop_customers c WHERE
 
 
 def check_expected_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each table against its configured target."""
     return Q.check_expected_counts(_frames(spark, tables_dir))
 
 
@@ -222,6 +239,7 @@ CHECK_EXPECTED_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of line revenue earned from the top fifth of customers."""
     t = read_shop_tables(spark, tables_dir)
     return Q.revenue_concentration(t.orders, t.order_items)
 
@@ -241,6 +259,7 @@ FROM s
 
 
 def category_order_value_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean order value of orders containing Electronics against all other orders."""
     t = read_shop_tables(spark, tables_dir)
     return Q.category_order_value_lift(t.orders, t.order_items, t.products)
 
@@ -258,6 +277,7 @@ SELECT *, mean_with >= mean_without AS passed FROM s
 
 
 def check_status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order status shares against their expected values."""
     return Q.check_status_distribution(_frames(spark, tables_dir)[S.ORDERS])
 
 
@@ -274,6 +294,7 @@ SELECT status, expected_share, observed_share, abs(observed_share - expected_sha
 
 
 def enrich_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with their product's name and category; fails if a product key repeats."""
     t = read_shop_tables(spark, tables_dir)
     return Q.enrich_order_lines(t.order_items, t.products)
 
@@ -286,6 +307,7 @@ FROM lines_once l LEFT JOIN shop_products p ON p.product_id = l.product_id
 
 
 def column_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the five tables: rows, NULLs, distinct values and extremes."""
     return Q.column_statistics(_frames(spark, tables_dir))
 
 
@@ -297,6 +319,7 @@ COLUMN_STATISTICS_SQL = "\nUNION ALL\n".join(
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long-format audit of row counts, date ranges, orphans, rule violations and anomalies."""
     return Q.data_quality_report(_frames(spark, tables_dir))
 
 

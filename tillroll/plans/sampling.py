@@ -9,15 +9,18 @@ from tillroll.sources.tables import read_shop_tables
 
 
 def assign_weighted_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded category draw per product from the catalogue category weights."""
     products = read_shop_tables(spark, tables_dir).products
     return G.assign_weighted_category(products.select("product_id")).select("product_id", "drawn_category")
 
 
 def sample_whales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly a fifth of the customers, drawn uniformly, as heavy buyers."""
     return G.sample_whales(read_shop_tables(spark, tables_dir).customers)
 
 
 def price_percentile_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's price percentile, ties sharing their average rank."""
     return G.price_percentile_rank(read_shop_tables(spark, tables_dir).products)
 
 
@@ -30,25 +33,30 @@ FROM shop_products WHERE price IS NOT NULL
 
 
 def weighted_pick_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A product drawn per order line by category appeal and price rank."""
     t = read_shop_tables(spark, tables_dir)
     return G.weighted_pick_products(t.order_items, t.products)
 
 
 def weighted_review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines chosen for review: a revenue-weighted sample of 30% without replacement."""
     return G.weighted_review_sample(read_shop_tables(spark, tables_dir).order_items)
 
 
 def seasonal_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seasonal order date per order between registration and the end of 2024."""
     t = read_shop_tables(spark, tables_dir)
     return G.seasonal_order_dates(t.orders, t.customers)
 
 
 def allocate_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line counts of 1 to 5 per order summing exactly to the number of distinct order lines."""
     t = read_shop_tables(spark, tables_dir)
     return G.allocate_line_counts(t.orders, t.order_items)
 
 
 def unique_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mails rebuilt as first.last@domain, numbering collisions in customer id order."""
     return G.unique_emails(read_shop_tables(spark, tables_dir).customers)
 
 

@@ -82,32 +82,41 @@ def valid_events(events: DataFrame) -> DataFrame:
             .where(F.col("status").isNotNull()))
 
 
-def latest_order_status(spark: SparkSession, source: str, work_dir: str, available_now: bool = True) -> DataFrame:
-    """Keeps ``<work_dir>/status`` up to date with each order's latest valid status event and its
-    number of distinct valid events; invalid events go to ``<work_dir>/quarantine``."""
+def start_latest_order_status(spark: SparkSession, source: str, work_dir: str,
+                              available_now: bool = False) -> list[StreamingQuery]:
+    """Starts the two queries that keep ``<work_dir>/status`` current: each order's latest valid
+    status event with its number of distinct valid events, upserted by order; and invalid
+    events appended to ``<work_dir>/quarantine``. Without ``available_now`` they keep running
+    on a 30-second trigger until stopped."""
     events = file_stream(spark, source, S.ORDER_EVENTS)
     latest = valid_events(events).groupBy("order_id").agg(
         F.max(F.struct("changed_at", "event_id", "status")).alias("last"),
         F.count(F.lit(1)).alias("event_count"))
-    status_path = f"{work_dir}/status"
-    q1 = _start(latest, upsert_into(status_path, ["order_id"]), f"{work_dir}/checkpoint/status",
-                "latest_order_status", available_now)
+    status = _start(latest, upsert_into(f"{work_dir}/status", ["order_id"]), f"{work_dir}/checkpoint/status",
+                    "latest_order_status", available_now)
     invalid = (events.dropDuplicates(["event_id"]).where(canonical_status().isNull())
                .withColumn("reason", F.lit("invalid_status")))
     quarantine = (invalid.writeStream.format("parquet").option("path", f"{work_dir}/quarantine")
                   .option("checkpointLocation", f"{work_dir}/checkpoint/quarantine"))
-    if available_now:
-        quarantine = quarantine.trigger(availableNow=True)
-    q2 = quarantine.start()
-    if not available_now:
-        return read_table(spark, status_path)
-    _run(q1)
-    _run(q2)
-    return read_table(spark, status_path).select(
+    quarantine = quarantine.trigger(availableNow=True) if available_now else quarantine.trigger(processingTime="30 seconds")
+    return [status, quarantine.start()]
+
+
+def read_latest_order_status(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The maintained status table: order_id, status, changed_at, event_count."""
+    return read_table(spark, f"{work_dir}/status").select(
         "order_id", F.col("last.status").alias("status"), F.col("last.changed_at").alias("changed_at"),
         "event_count")
 
 
+def latest_order_status(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
+    """Processes every event available in ``source`` (resuming from the checkpoint) and returns
+    the maintained status table."""
+    for query in start_latest_order_status(spark, source, work_dir, available_now=True):
+        _run(query)
+    return read_latest_order_status(spark, work_dir)
+
+
 def status_changes_per_day(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
     """Distinct valid events and orders per UTC day and status, maintained as events arrive.
 

@@ -24,6 +24,7 @@ def _work(spark: SparkSession, name: str, tables_dir: str, table: str) -> str:
 
 
 def stream_latest_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's latest valid status, maintained from the status feed as a stream."""
     work = _work(spark, "stream_latest_order_status", tables_dir, S.ORDER_EVENTS)
     return feeds.latest_order_status(spark, _source(tables_dir, S.ORDER_EVENTS), work)
 
@@ -40,6 +41,7 @@ SELECT order_id, canon AS status, changed_at, event_count FROM k WHERE rn = 1
 
 
 def stream_status_changes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid status changes and orders per day and status, maintained from the feed."""
     work = _work(spark, "stream_status_changes_per_day", tables_dir, S.ORDER_EVENTS)
     return feeds.status_changes_per_day(spark, _source(tables_dir, S.ORDER_EVENTS), work)
 
@@ -55,6 +57,7 @@ FROM v WHERE canon IS NOT NULL GROUP BY 1, 2
 
 
 def stream_monthly_completed_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed orders, revenue and customers per month, maintained as order rows stream in."""
     work = _work(spark, "stream_monthly_completed_revenue", tables_dir, S.ORDERS)
     return feeds.monthly_completed_revenue(spark, _source(tables_dir, S.ORDERS), work)
 
@@ -67,6 +70,7 @@ FROM (SELECT DISTINCT * FROM shop_orders) WHERE status = 'Completed' AND order_d
 
 
 def stream_product_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running lines, units and revenue per product as order lines stream in."""
     work = _work(spark, "stream_product_sales_totals", tables_dir, S.ORDER_ITEMS)
     return feeds.product_sales_totals(spark, _source(tables_dir, S.ORDER_ITEMS), work)
 
