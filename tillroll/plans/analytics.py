@@ -560,3 +560,20 @@ SELECT supplier, products, products_sold, CAST(revenue AS DECIMAL(18,2)) AS reve
        CASE WHEN reviews > 0 THEN rating_sum::DOUBLE / reviews END AS avg_rating
 FROM s ORDER BY revenue DESC, supplier
 """
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed orders, line revenue and revenue share by number of distinct products per order."""
+    t = read_shop_tables(spark, tables_dir)
+    return baskets.basket_size_distribution(t.orders, t.order_items)
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {_ONCE},
+per_order AS (SELECT order_id, count(DISTINCT product_id) AS basket_size, sum(line_total) AS revenue
+              FROM completed_lines GROUP BY order_id),
+sizes AS (SELECT basket_size, count(*) AS orders, sum(revenue) AS revenue FROM per_order GROUP BY 1)
+SELECT CAST(basket_size AS INTEGER) AS basket_size, orders, CAST(revenue AS DECIMAL(18,2)) AS revenue,
+       CASE WHEN sum(revenue) OVER () <> 0 THEN revenue::DOUBLE / (sum(revenue) OVER ())::DOUBLE END AS revenue_share
+FROM sizes ORDER BY 1
+"""
