@@ -166,3 +166,15 @@ def test_reload_from_csv_publishes_generated_tables(spark, clean_shop, scratch):
     export_tables_csv(spark, clean_shop, os.path.join(scratch, "csv"))
     result = L.reload_tables(spark, os.path.join(scratch, "csv"), os.path.join(scratch, "store"), "s1").collect()
     assert all(r["published"] for r in result)
+
+
+def test_generic_uniqueness_emptiness_and_orphans(spark):
+    from tillroll.operators import quality as Q
+
+    df = spark.createDataFrame([(1, "a", "x"), (2, "a", "x"), (3, "a", None), (4, "b", "y")], "id long, p string, q string")
+    got = [tuple(r) for r in Q.check_unique(df, ["p", "q"], "id").collect()]
+    assert got == [("a", "x", 2, [1, 2])]
+    assert Q.check_not_empty(df.limit(0), "t").first()["passed"] is False
+    parent = spark.createDataFrame([(1,)], "id long")
+    child = spark.createDataFrame([(10, 1), (11, 2), (12, None)], "cid long, id long")
+    assert sorted(r["cid"] for r in Q.orphan_rows(child, parent, "id").collect()) == [11, 12]

@@ -137,3 +137,9 @@ def test_allocate_counts_rejects_an_impossible_total(spark):
     except ValueError:
         return
     raise AssertionError("a total below the row count must be rejected")
+
+
+def test_percentile_rank_shares_ties(spark):
+    df = spark.createDataFrame([(1, 10), (2, 20), (3, 20), (4, 30), (5, None)], "k long, v long")
+    got = {r["k"]: r["percentile"] for r in G.percentile_rank(df, "v").collect()}
+    assert got == {1: 0.25, 2: 0.625, 3: 0.625, 4: 1.0}

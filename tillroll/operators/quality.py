@@ -84,6 +84,30 @@ def check_nulls(frames: Mapping[str, DataFrame], columns: Mapping[str, list[str]
     return out.withColumn("passed", F.col("null_count") == 0)
 
 
+def check_unique(df: DataFrame, cols: list[str], key: str) -> DataFrame:
+    """Values of ``cols`` (compared exactly, rows with a NULL among them ignored) shared by two or
+    more rows, with the count and the sorted ``key`` values of those rows."""
+    present = df
+    for c in cols:
+        present = present.where(F.col(c).isNotNull())
+    repeated = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+    owners = present.select(*cols, key).join(repeated.select(*cols), cols, "left_semi")
+    keys = owners.groupBy(*cols).agg(F.sort_array(F.collect_list(key)).alias(f"{key}s"))
+    return repeated.join(keys, cols)
+
+
+def check_not_empty(df: DataFrame, name: str) -> DataFrame:
+    """One row: the table's row count and whether it has any rows (an empty table is a warning)."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).select(
+        _lit_str(name).alias("table_name"), "rows", (F.col("rows") > 0).alias("passed"))
+
+
+def orphan_rows(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
+    """Child rows whose key is NULL or matches no parent key (the row-level form of a foreign-key check)."""
+    parents = parent.select(F.col(parent_key or child_key).alias(child_key)).distinct()
+    return child.join(parents, child_key, "left_anti")
+
+
 def check_unique_email(customers: DataFrame) -> DataFrame:
     """E-mail values (compared exactly) on two or more customer rows, with those rows' ids."""
     repeated = (customers.where(F.col("email").isNotNull()).groupBy("email")
@@ -248,9 +272,7 @@ def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders whose customer id is NULL or matches no customer row."""
-    known = customers.select("customer_id").distinct()
-    return (distinct_orders(orders, "customer_id", "order_date", "status")
-            .join(known, "customer_id", "left_anti")
+    return (orphan_rows(distinct_orders(orders, "customer_id", "order_date", "status"), customers, "customer_id")
             .select("order_id", "customer_id", "order_date", "status"))
 
 

@@ -56,12 +56,18 @@ def sample_whales(customers: DataFrame, fraction: float = 0.2, seed: int = DEFAU
     return sample_exact(customers, "customer_id", fraction=fraction, seed=seed, stream="whale")
 
 
-def price_percentile_rank(products: DataFrame) -> DataFrame:
-    """Each priced product's percentile within the catalogue: (below + (ties + 1) / 2) / n."""
-    priced = products.where(F.col("price").isNotNull()).select("product_id", "price")
-    ranked = positions(priced, ["price"], method="rank", output="_rank", total="_n", ties="_ties")
+def percentile_rank(df: DataFrame, col: str, output: str = "percentile") -> DataFrame:
+    """Adds each row's percentile of ``col`` among the rows with a value: (below + (ties + 1) / 2) / n,
+    so ties share their average rank. Rows with a NULL value are left out."""
+    valued = df.where(F.col(col).isNotNull())
+    ranked = positions(valued, [col], method="rank", output="_rank", total="_n", ties="_ties")
     pct = ((F.col("_rank") - 1) * 2 + F.col("_ties") + 1).cast("double") / (F.col("_n") * 2).cast("double")
-    return ranked.select("product_id", "price", pct.alias("price_percentile"))
+    return ranked.withColumn(output, pct).drop("_rank", "_n", "_ties")
+
+
+def price_percentile_rank(products: DataFrame) -> DataFrame:
+    """Each priced product's percentile within the catalogue."""
+    return percentile_rank(products.select("product_id", "price"), "price", "price_percentile")
 
 
 def weighted_pick(draws: DataFrame, draw_key: str, pool: DataFrame, pool_key: str, weight: str,
