@@ -46,9 +46,14 @@ def tune_session(spark: SparkSession, large_data: bool = False) -> SparkSession:
 def build_session(master: str | None = None, app_name: str = "tillroll",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings and no web UI."""
+    from pyspark import SparkConf
+
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
+    elif not SparkConf().contains("spark.master"):
+        # Run locally on all cores when neither the caller nor spark-submit names a master.
+        builder = builder.master("local[*]")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_SQL_CONF.items():
