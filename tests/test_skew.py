@@ -56,3 +56,19 @@ def test_hot_keys_give_exact_results(spark, skewed_dir, module_name, name):
     module = importlib.import_module(module_name)
     job, sql = getattr(module, name), getattr(module, f"{name.upper()}_SQL")
     assert_frames_match(job(spark, skewed_dir), duck_query(skewed_dir, sql))
+
+
+def test_status_transitions_with_a_hot_order(spark, tmp_path):
+    import datetime as dt
+
+    from tillroll.plans.loading import ORDER_STATUS_TRANSITIONS_SQL, order_status_transitions
+
+    start = dt.datetime(2024, 5, 1)
+    cycle = ["Processing", "Completed", "returned ", "Bogus"]
+    # Invented feed: order 7 carries most events; ids repeat and one status is unknown.
+    rows = [(i, 7, cycle[i % 4], start + dt.timedelta(hours=i), "web") for i in range(1, 400)]
+    rows += [(1000 + i, 8 + i % 5, cycle[i % 2], start + dt.timedelta(days=i % 40), None) for i in range(60)]
+    rows += rows[:10]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, S.SCHEMAS[S.ORDER_EVENTS]).write.parquet(os.path.join(folder, f"{S.ORDER_EVENTS}.parquet"))
+    assert_frames_match(order_status_transitions(spark, folder), duck_query(folder, ORDER_STATUS_TRANSITIONS_SQL))

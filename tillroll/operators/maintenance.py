@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
+from tillroll.functions.columns import month_key
+from tillroll.functions.ranking import positions
 from tillroll.operators.common import distinct_lines, distinct_orders
 
 
@@ -149,3 +151,25 @@ def delete_with_integrity(frames: dict[str, DataFrame], table: str,
             doomed[fk.child_table] = hit if fk.child_table not in doomed else doomed[fk.child_table].unionByName(hit)
             pending.append(fk.child_table)
     return after, outcome.select(key, "outcome", "blocking_rows")
+
+
+def order_status_transitions(events: DataFrame) -> DataFrame:
+    """Status changes between consecutive valid events of an order (by changed_at, then event_id),
+    per month of the later event: transitions and distinct orders per (from, to) pair.
+
+    Each order's events are numbered with range-bucketed positions (day-wide ranges of the
+    change time) and event k is joined to event k + 1 on (order_id, position), a unique key,
+    so even an order with a large share of the feed is never gathered into one task."""
+    valid = (events.dropDuplicates(["event_id"]).withColumn("status", canonical_status())
+             .where(F.col("status").isNotNull())
+             .select("order_id", "event_id", "status", "changed_at", F.unix_micros("changed_at").alias("_t")))
+    numbered = positions(valid, ["_t", "event_id"], partition_by=["order_id"], output="_pos",
+                         bucket_width=86_400_000_000)
+    before = numbered.select("order_id", (F.col("_pos") + 1).alias("_pos"), F.col("status").alias("from_status"))
+    after = numbered.select("order_id", "_pos", F.col("status").alias("to_status"), "changed_at")
+    steps = before.join(after, ["order_id", "_pos"])
+    per_order = steps.groupBy(month_key("changed_at").alias("month"), "from_status", "to_status", "order_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return (per_order.groupBy("month", "from_status", "to_status")
+            .agg(F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).alias("orders"))
+            .orderBy("month", "from_status", "to_status"))

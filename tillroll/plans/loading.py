@@ -20,7 +20,7 @@ from tillroll.plans import analytics as analytics_jobs
 from tillroll.session import job_dir
 from tillroll.sources import csv_io, files
 from tillroll.sources.snapshots import SnapshotStore
-from tillroll.sources.tables import read_shop_tables, table_path
+from tillroll.sources.tables import read_shop_tables, read_table, table_path
 
 
 def _input_id(spark: SparkSession, tables_dir: str, *params: object) -> str:
@@ -199,3 +199,21 @@ k AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at DES
 SELECT o.order_id, coalesce(k.canon, o.status) AS status, k.changed_at AS last_changed_at
 FROM o LEFT JOIN k ON k.order_id = o.order_id AND k.rn = 1
 """
+
+
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transitions between consecutive valid statuses of each order, per month and status pair."""
+    return M.order_status_transitions(read_table(spark, tables_dir, S.ORDER_EVENTS))
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH v AS (SELECT *, CASE lower(trim(status)) WHEN 'completed' THEN 'Completed' WHEN 'processing' THEN 'Processing'
+                     WHEN 'cancelled' THEN 'Cancelled' WHEN 'returned' THEN 'Returned' END AS canon
+           FROM (SELECT DISTINCT * FROM shop_order_events)),
+s AS (SELECT order_id, changed_at, canon AS to_status,
+             lag(canon) OVER (PARTITION BY order_id ORDER BY changed_at, event_id) AS from_status
+      FROM v WHERE canon IS NOT NULL)
+SELECT strftime(changed_at, '%Y-%m') AS month, from_status, to_status, count(*) AS transitions,
+       count(DISTINCT order_id) AS orders
+FROM s WHERE from_status IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
