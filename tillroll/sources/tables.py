@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,39 +24,52 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*S.SCHEMAS[name].fieldNames())
 
 
-@dataclass(frozen=True)
+class TableSet(Mapping[str, DataFrame]):
+    """The shop tables by name, each opened on first use, so a job lists and reads only the
+    tables it touches."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame | None], names: tuple[str, ...] = S.ALL_TABLES):
+        self._open = open_table
+        self._names = names
+        self._opened: dict[str, DataFrame | None] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 class ShopTables:
-    """The six shop tables as lazy DataFrames."""
-
-    products: DataFrame
-    customers: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    reviews: DataFrame
-    order_events: DataFrame
-
-    def by_name(self) -> dict[str, DataFrame]:
-        return {
-            S.PRODUCTS: self.products,
-            S.CUSTOMERS: self.customers,
-            S.ORDERS: self.orders,
-            S.ORDER_ITEMS: self.order_items,
-            S.REVIEWS: self.reviews,
-            S.ORDER_EVENTS: self.order_events,
-        }
+    """The six shop tables as lazy DataFrames, opened on first use."""
 
+    def __init__(self, tables: TableSet):
+        self._tables = tables
 
-def read_shop_tables(spark: SparkSession, tables_dir: str) -> ShopTables:
-    def read(name: str) -> DataFrame:
-        return read_table(spark, tables_dir, name)
+    products = property(lambda self: self._tables[S.PRODUCTS])
+    customers = property(lambda self: self._tables[S.CUSTOMERS])
+    orders = property(lambda self: self._tables[S.ORDERS])
+    order_items = property(lambda self: self._tables[S.ORDER_ITEMS])
+    reviews = property(lambda self: self._tables[S.REVIEWS])
+    order_events = property(lambda self: self._tables[S.ORDER_EVENTS])
+
+    def by_name(self) -> TableSet:
+        return self._tables
 
-    return ShopTables(read(S.PRODUCTS), read(S.CUSTOMERS), read(S.ORDERS),
-                      read(S.ORDER_ITEMS), read(S.REVIEWS), read(S.ORDER_EVENTS))
+
+def read_shop_tables(spark: SparkSession, tables_dir: str) -> ShopTables:
+    return ShopTables(TableSet(lambda name: read_table(spark, tables_dir, name)))
 
 
-def shop_tables_from(frames: dict[str, DataFrame]) -> ShopTables:
-    return ShopTables(frames[S.PRODUCTS], frames[S.CUSTOMERS], frames[S.ORDERS],
-                      frames[S.ORDER_ITEMS], frames[S.REVIEWS], frames.get(S.ORDER_EVENTS))
+def shop_tables_from(frames: Mapping[str, DataFrame]) -> ShopTables:
+    return ShopTables(TableSet(lambda name: frames.get(name)))
 
 
 def register_shop_views(spark: SparkSession, tables: ShopTables) -> list[str]:
@@ -64,7 +77,7 @@ def register_shop_views(spark: SparkSession, tables: ShopTables) -> list[str]:
     ``product_sales_summary``, ``customer_order_summary`` and ``monthly_sales_summary``."""
     from tillroll.operators import analytics
 
-    views = dict(tables.by_name())
+    views = {name: tables.by_name()[name] for name in S.ALL_TABLES}
     views["product_sales_summary"] = analytics.product_sales_summary(tables.products, tables.order_items)
     views["customer_order_summary"] = analytics.customer_order_summary(tables.customers, tables.orders)
     views["monthly_sales_summary"] = analytics.monthly_sales_summary(tables.orders, tables.order_items)
