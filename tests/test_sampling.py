@@ -5,10 +5,8 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import math
-import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import positions
 from tillroll.operators import sampling as G

@@ -7,10 +7,8 @@ derived from the inputs, so a rerun after a stop rewrites the same place.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.operators import analytics as A
