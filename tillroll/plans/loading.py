@@ -7,7 +7,6 @@ derived from the inputs, so a rerun after a stop rewrites the same place.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
