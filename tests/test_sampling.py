@@ -7,7 +7,6 @@ import datetime as dt
 import math
 from collections import Counter
 
-
 from tillroll.functions.ranking import positions
 from tillroll.operators import sampling as G
 from tillroll.sources.tables import read_shop_tables
