@@ -267,12 +267,13 @@ DEFAULT_SIZES = {S.PRODUCTS: 200, S.CUSTOMERS: 1000, S.ORDERS: 3000, S.ORDER_ITE
 
 
 def generate_dataset(spark, sizes: dict[str, int] | None = None, seed: int = DEFAULT_SEED,
-                     whale_fraction: float = 0.2) -> dict[str, DataFrame]:
+                     whale_fraction: float = 0.2, export_dir: str | None = None) -> dict[str, DataFrame]:
     """The five related shop tables at the given sizes, generated in dependency order.
 
     Each table is checkpointed to the session's checkpoint folder as soon as it exists, which
     cuts the lineage: a lost executor recomputes from there rather than from the first table,
-    and later plans stay small."""
+    and later plans stay small. With ``export_dir`` the tables are also written there as CSV.
+    ``validate_dataset`` checks the result."""
     sizes = {**DEFAULT_SIZES, **(sizes or {})}
     products = generate_products(spark.range(1, sizes[S.PRODUCTS] + 1).withColumnRenamed("id", "product_id"),
                                  seed).checkpoint()
@@ -284,7 +285,12 @@ def generate_dataset(spark, sizes: dict[str, int] | None = None, seed: int = DEF
     items, orders = generate_order_items(orders, products, whales, sizes[S.ORDER_ITEMS], seed)
     items = items.checkpoint()
     reviews = generate_reviews(orders, items, products, sizes[S.REVIEWS], seed)
-    return {S.PRODUCTS: products, S.CUSTOMERS: customers, S.ORDERS: orders, S.ORDER_ITEMS: items, S.REVIEWS: reviews}
+    tables = {S.PRODUCTS: products, S.CUSTOMERS: customers, S.ORDERS: orders, S.ORDER_ITEMS: items, S.REVIEWS: reviews}
+    if export_dir:
+        from tillroll.sources.csv_io import export_tables_csv
+
+        export_tables_csv(spark, tables, export_dir)
+    return tables
 
 
 def validate_dataset(tables: dict[str, DataFrame], sizes: dict[str, int]) -> DataFrame:

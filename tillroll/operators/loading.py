@@ -21,7 +21,7 @@ from tillroll.sources import files
 from tillroll.sources.snapshots import SnapshotStore
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform_table(df: DataFrame, table: str) -> DataFrame:
     """The table's declared columns in declared order and types; an absent optional column
     takes its default; a missing required column raises."""
     declared = S.SCHEMAS[table]
@@ -44,7 +44,7 @@ def gate(frames: Mapping[str, DataFrame]) -> DataFrame:
     All row-level rules of a table (NULLs and the declared rules) are one aggregate over
     one scan; key-level rules group the key column only."""
     present = {t: all(c in frames[t].columns for c in S.REQUIRED_COLUMNS[t]) for t in S.LOAD_ORDER}
-    usable = {t: conform(frames[t], t) for t in S.LOAD_ORDER if present[t]}
+    usable = {t: conform_table(frames[t], t) for t in S.LOAD_ORDER if present[t]}
     parts: list[DataFrame] = []
     for table in S.LOAD_ORDER:
         df = frames[table]
@@ -89,7 +89,7 @@ def load_tables(frames: Mapping[str, DataFrame], store_root: str, snapshot_id: s
     ok = all(r["passed"] for r in results)
     store = SnapshotStore(spark, store_root)
     if ok:
-        conformed = {t: conform(frames[t], t) for t in S.LOAD_ORDER}
+        conformed = {t: conform_table(frames[t], t) for t in S.LOAD_ORDER}
         store.write(snapshot_id, conformed)
         loaded = {t: store.spark.read.parquet(store.path(snapshot_id, t)) for t in S.LOAD_ORDER}
         Q.data_quality_report(loaded).write.mode("overwrite").parquet(store.path(snapshot_id, "_quality_report"))
