@@ -71,3 +71,16 @@ def test_validation_passes_on_generated_tables(shop):
     for name in ("rows:shop_orders", "orphans:shop_order_items.product_id", "orders_before_registration",
                  "margin_violations", "status_share:Completed"):
         assert checks[name]["passed"], name
+
+
+def test_generated_tables_pass_the_gate_and_feed_the_reports(shop):
+    from tillroll.operators import analytics as A
+    from tillroll.operators import loading as L
+
+    assert all(r["passed"] for r in L.gate(shop).collect())
+    p, c, o, i, r = (shop[S.PRODUCTS], shop[S.CUSTOMERS], shop[S.ORDERS], shop[S.ORDER_ITEMS], shop[S.REVIEWS])
+    reports = [A.high_value_customers(c, o, i, p), A.product_performance_by_category(o, i, p, r),
+               A.monthly_revenue_trends(o), A.customer_cohorts(c, o), A.rating_impact_on_sales(o, i, p, r),
+               A.product_sales_summary(p, i), A.customer_order_summary(c, o), A.monthly_sales_summary(o, i),
+               A.top_selling_products(p, i), A.customer_lifetime_value(c, o), A.product_review_summary(p, r)]
+    assert all(report.count() > 0 for report in reports)
