@@ -67,7 +67,8 @@ def test_failed_named_query_saves_nothing(spark, clean_shop, scratch):
     with pytest.raises(Exception):
         L.run_named_queries(spark, {"ok": "SELECT 1 AS x", "broken": "SELECT no_such_column FROM shop_orders"},
                             scratch, "run3")
-    assert not os.path.exists(os.path.join(scratch, "run3"))
+    assert not os.path.exists(os.path.join(scratch, "run3", "ok"))
+    assert not os.path.exists(os.path.join(scratch, "run3", "_PUBLISHED"))
 
 
 def test_delete_cascade_and_restrict(spark):

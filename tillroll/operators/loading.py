@@ -200,17 +200,19 @@ def run_named_queries(spark: SparkSession, queries: Mapping[str, Callable[[], Da
     queries = {name: (lambda text=q: spark.sql(text)) if isinstance(q, str) else q for name, q in queries.items()}
     run_dir = os.path.join(dest, run_id)
     store_marker = os.path.join(run_dir, "_PUBLISHED")
-    rows = []
+    published = files.exists(spark, store_marker)
+    rows, written = [], []
     try:
         for name, build in queries.items():
             path = os.path.join(run_dir, name)
-            if not files.exists(spark, store_marker):
+            if not published:
                 build().write.mode("overwrite").parquet(path)
+                written.append(path)
             rows.append((name, spark.read.parquet(path).count()))
     except Exception:
-        if not files.exists(spark, store_marker):
-            files.delete_own(spark, run_dir)
+        # Remove only the results this run wrote; an unpublished run leaves nothing behind.
+        for path in written:
+            files.delete_own(spark, path)
         raise
     files.write_text(spark, store_marker, run_id)
-    files.write_text(spark, os.path.join(dest, "_CURRENT"), run_id)
     return spark.createDataFrame(rows, "query_name string, row_count bigint")

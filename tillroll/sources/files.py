@@ -17,19 +17,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes ``text`` to a sibling temporary file, then renames it into place."""
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Creates ``path`` holding ``text``, written to a sibling temporary file and renamed into
+    place, so readers never see a partial file. An existing file is left as it is (the call
+    returns False), which makes publishing a marker idempotent."""
     p, fs = _path(spark, path)
+    if fs.exists(p):
+        return False
     tmp, _ = _path(spark, path + ".tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
     if not fs.rename(tmp, p):
         raise OSError(f"could not move {path}.tmp into place")
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

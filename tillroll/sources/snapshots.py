@@ -1,14 +1,15 @@
 """Published snapshots: several tables written together and made visible at once.
 
 Parquet has no transaction across tables, so a snapshot is a folder of table folders that
-readers ignore until its ``_PUBLISHED`` marker exists; the store's ``_CURRENT`` file then
-names it. Snapshot ids are derived from the inputs, so a rerun after a stop rewrites the
-same folder rather than leaving a second, partial one; a failed run never publishes, and
-the previous snapshot stays current.
+readers ignore until its ``_PUBLISHED`` marker exists; the marker holds the publication
+time and the newest published snapshot is the current one. Snapshot ids are derived from
+the inputs, so a rerun after a stop rewrites the same folder rather than leaving a second,
+partial one; a failed run never publishes, and the previous snapshot stays current.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources import files
 
 PUBLISHED = "_PUBLISHED"
-CURRENT = "_CURRENT"
 
 
 class SnapshotStore:
@@ -32,10 +32,13 @@ class SnapshotStore:
         return files.exists(self.spark, os.path.join(self.path(snapshot_id), PUBLISHED))
 
     def current(self) -> str | None:
-        snapshot_id = files.read_text(self.spark, os.path.join(self.root, CURRENT))
-        if snapshot_id and self.is_published(snapshot_id.strip()):
-            return snapshot_id.strip()
-        return None
+        """The most recently published snapshot, or None."""
+        newest = None
+        for snapshot_id in files.list_dirs(self.spark, os.path.join(self.root, "snapshots")):
+            stamp = files.read_text(self.spark, os.path.join(self.path(snapshot_id), PUBLISHED))
+            if stamp is not None and (newest is None or (stamp.strip(), snapshot_id) > newest):
+                newest = (stamp.strip(), snapshot_id)
+        return newest[1] if newest else None
 
     def write(self, snapshot_id: str, frames: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
         """Writes every table of ``frames`` into the (unpublished) snapshot folder, replacing any partial attempt."""
@@ -48,9 +51,9 @@ class SnapshotStore:
             writer.parquet(self.path(snapshot_id, name))
 
     def publish(self, snapshot_id: str) -> None:
-        """Marks the snapshot complete, then points the store at it."""
-        files.write_text(self.spark, os.path.join(self.path(snapshot_id), PUBLISHED), snapshot_id)
-        files.write_text(self.spark, os.path.join(self.root, CURRENT), snapshot_id)
+        """Marks the snapshot complete with its publication time; publishing again changes nothing."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        files.write_text(self.spark, os.path.join(self.path(snapshot_id), PUBLISHED), stamp)
 
     def read(self, table: str, snapshot_id: str | None = None) -> DataFrame:
         snapshot_id = snapshot_id or self.current()
