@@ -470,7 +470,9 @@ def customer_rfm_segments(orders: DataFrame) -> DataFrame:
         values = scored.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
         if bounded:
             below = Window.orderBy(measure).rowsBetween(Window.unboundedPreceding, -1)
-            return values.select(measure, F.coalesce(F.sum("_n").over(below), F.lit(0)).alias(out))
+            # Small by the bound below, so it is broadcast: a value most customers share (one
+            # order, say) then never lands in a single join task.
+            return F.broadcast(values.select(measure, F.coalesce(F.sum("_n").over(below), F.lit(0)).alias(out)))
         return positions(values, [measure], weight="_n", output=out).drop("_n")
 
     # Distinct recency values are bounded by the days in the data's date span, and distinct
