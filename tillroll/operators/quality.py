@@ -301,8 +301,13 @@ def revenue_concentration(orders: DataFrame, items: DataFrame, fraction: float =
     buyers = distinct_orders(orders, "customer_id").where(F.col("customer_id").isNotNull())
     revenue = (lines.join(buyers, "order_id").groupBy("customer_id")
                .agg(F.sum("line_total").alias("revenue"))
-               .withColumn("_neg_revenue", -F.col("revenue")))
-    ranked = positions(revenue, ["_neg_revenue", "customer_id"], output="_pos", total="_n")
+               .withColumn("_neg_revenue", -F.col("revenue"))
+               .withColumn("_neg_log", -F.signum("revenue") * F.log1p(F.abs(F.col("revenue").cast("double")))))
+    # Ranges are fixed-width slices of a signed log of revenue (monotone, few ranges), so the
+    # per-customer revenue is not computed an extra time to find bounds; exact revenue and the
+    # customer id order rows inside a range.
+    ranked = positions(revenue, ["_neg_log", "_neg_revenue", "customer_id"], output="_pos", total="_n",
+                       bucket_width=0.05)
     k = F.ceil(F.col("_n") * F.lit(fraction))
     stats = ranked.agg(
         F.count(F.lit(1)).alias("customer_count"),

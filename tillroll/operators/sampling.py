@@ -31,6 +31,8 @@ MONTH_WEIGHTS = (0.85, 0.80, 0.90, 0.95, 1.00, 1.05, 1.10, 1.05, 1.10, 1.20, 1.6
 WEIGHT_SCALE = 1_000_000
 # Width of the ranges that split hashed uniforms for exact-k selections (1024 ranges).
 UNIFORM_RANGE = 1.0 / 1024
+# Width of the ranges that split keys on a logarithmic scale (about 5% steps).
+LOG_RANGE = 0.05
 
 
 def assign_weighted_category(df: DataFrame, key: str = "product_id",
@@ -125,10 +127,12 @@ def weighted_sample(df: DataFrame, key: str, weight: str, k: int | None = None,
     the distribution of successive weighted draws. Weights at or below 0 count as ``floor_weight``.
     """
     w = F.when(F.col(weight) > 0, F.col(weight).cast("double")).otherwise(F.lit(floor_weight))
-    keyed = df.withColumn("_es", -F.log(uniform(seed, stream, key)) / w)
-    ranked = positions(keyed, ["_es", key], output="_pos", total="_n")
+    keyed = df.withColumn("_es", -F.log(uniform(seed, stream, key)) / w).withColumn("_log_es", F.log("_es"))
+    # Ranges are fixed-width slices of log(key): monotone in the key and few in number, so no
+    # extra pass over the input is needed to find bounds; the full key breaks ties exactly.
+    ranked = positions(keyed, ["_log_es", "_es", key], output="_pos", total="_n", bucket_width=LOG_RANGE)
     limit = F.lit(k) if k is not None else F.floor(F.col("_n") * F.lit(fraction))
-    return ranked.where(F.col("_pos") <= limit).drop("_es", "_pos", "_n")
+    return ranked.where(F.col("_pos") <= limit).drop("_es", "_log_es", "_pos", "_n")
 
 
 def weighted_review_sample(items: DataFrame, fraction: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
