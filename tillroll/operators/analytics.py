@@ -473,7 +473,9 @@ def customer_rfm_segments(orders: DataFrame) -> DataFrame:
             # Small by the bound below, so it is broadcast: a value most customers share (one
             # order, say) then never lands in a single join task.
             return F.broadcast(values.select(measure, F.coalesce(F.sum("_n").over(below), F.lit(0)).alias(out)))
-        return positions(values, [measure], weight="_n", output=out).drop("_n")
+        # Spend: fixed 5% ranges of a signed log (monotone, few ranges) with exact spend inside.
+        scaled = values.withColumn("_log", F.signum(measure) * F.log1p(F.abs(F.col(measure).cast("double"))))
+        return positions(scaled, ["_log", measure], weight="_n", output=out, bucket_width=0.05).drop("_n", "_log")
 
     # Distinct recency values are bounded by the days in the data's date span, and distinct
     # order counts by sqrt(2 * orders), so those prefix sums fit one small window; distinct
