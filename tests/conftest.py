@@ -30,11 +30,10 @@ def spark() -> SparkSession:
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "4g")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-test-"))
                .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tillroll-warehouse-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-test-"))
     yield session
 
 

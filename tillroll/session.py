@@ -62,11 +62,15 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
     return spark
 
 
+# The folder made for a local session without a configured one, kept for later calls.
+_LOCAL_DIR: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write snapshots, streaming checkpoints and lineage cuts below it. On a local
-    master with the setting absent, a fresh local folder is created and registered;
+    master with the setting absent, one local folder is created and kept for the process;
     on a cluster the setting must be configured, because a machine-local folder would
     not survive the loss of an executor.
     """
@@ -77,8 +81,8 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tillroll jobs")
-        path = tempfile.mkdtemp(prefix="tillroll-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        path = _LOCAL_DIR.get("path") or tempfile.mkdtemp(prefix="tillroll-")
+        _LOCAL_DIR["path"] = path
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
