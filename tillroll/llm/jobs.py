@@ -6,10 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import benchmark_leaks, exact_duplicates, language, language_model, licences, near_duplicates, packing, personal_data, quality
+from tillroll.llm import benchmark_leaks, exact_duplicates, language, language_model, licences, near_duplicates, packing, personal_data, quality, repeated_text
 from tillroll.llm.corpus import read
 
 
+def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    return repeated_text.remove_repeats(read(spark, tables_dir, "documents"))
+
+
 def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that documents state, by their sentences."""
     return licences.find_licences(read(spark, tables_dir, "documents"))
