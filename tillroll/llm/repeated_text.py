@@ -2,8 +2,9 @@
 
 A byte goes if a string of 50 bytes that covers it also starts in a document with a smaller doc_id. Strings are matched
 through suffix arrays of shards. All strings whose smallest hash of 20 bytes is the same belong to one shard, so equal
-strings always meet. Only strings whose smallest hash occurs more than once in the corpus are sent there, and of equal
-stretches within a block of documents only the first.
+strings always meet. Only strings whose smallest hash occurs more than once in the corpus are sent there. Stretches that
+are equal as a whole count as one, within a block of documents before they are sent and within a shard before its suffix
+array is made.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from tillroll.llm.corpus import texts_of
 from tillroll.llm.suffix_array import common_prefixes, suffix_array
 
 STRING_BYTES, HASHED_BYTES = 50, 20
-BLOCK_ROWS, SHARD_ROWS = 8192, 4096  # documents of the corpus per block and per shard
+BLOCK_ROWS, SHARD_ROWS = 4096, 4096  # documents of the corpus per block and per shard
 _STRETCH = 64  # string starts that travel together at most
 _AT_ONCE = 1 << 18
-_SORTED_BYTES = 1 << 21
+_SORTED_BYTES = 1 << 20
+_PLACE = np.dtype([("row", "<i4"), ("start", "<i4"), ("size", "u1"), ("hash", "<u4"), ("id", "<i8")])
 _NO_ID = np.iinfo(np.int64).max
 _VALUES = np.random.default_rng(50).integers(0, 2**64, 256, dtype=np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -103,7 +105,9 @@ class _Block:
         order = np.argsort(shard, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []:
             i = index[part]
-            places = np.column_stack([self.places[:, i].T, self.ids[self.places[0, i]], self.smallest[i].view(np.int64)])
+            places = np.empty(len(i), dtype=_PLACE)
+            places["row"], places["start"], end = self.places[:, i]
+            places["size"], places["hash"], places["id"] = end - places["start"], self.smallest[i] & np.uint64(0xFFFFFFFF), self.ids[places["row"]]
             out.append((shard[part[0]], block, b"".join(sent[k][1] for k in part.tolist()), places.tobytes()))
         return _rows(out)
 
@@ -167,43 +171,57 @@ def _joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
 def _match(shard: pd.DataFrame) -> pd.DataFrame:
     """The runs, by block, of the bytes that an earlier document of the shard has too."""
     done = shard[shard["shard"] < 0]
-    out = [done[["block"]].assign(runs=done["places"])]
     rest = shard[shard["shard"] >= 0]
-    if len(rest):
-        places = [np.frombuffer(p, np.int64).reshape(-1, 5) for p in rest["places"]]
-        block = np.repeat(rest["block"].to_numpy(), [len(p) for p in places])
-        places, text = np.concatenate(places), np.frombuffer(b"".join(rest["text"]), np.uint8)
-        length = places[:, 2] - places[:, 1]
-        at = np.cumsum(length) - length
-        parts = -(-len(text) // _SORTED_BYTES)  # strings of one hash stay together
-        part = (places[:, 4].view(np.uint64) * np.uint64(_FACTOR) >> np.uint64(17)) % np.uint64(parts)
-        for k in range(parts):
-            i = np.flatnonzero(part == k)
-            if len(i):
-                out.append(_match_part(text, at[i], length[i], places[i], block[i]))
-    return pd.concat(out, ignore_index=True)
-
-
-def _match_part(text: np.ndarray, at: np.ndarray, length: np.ndarray, places: np.ndarray, block: np.ndarray) -> pd.DataFrame:
-    begins = np.cumsum(length + 1) - length - 1
-    which = np.repeat(np.arange(len(length)), length + 1)
+    if not len(rest):
+        return done[["block"]].assign(runs=done["places"])
+    places = [np.frombuffer(p, _PLACE) for p in rest["places"]]
+    block = np.repeat(rest["block"].to_numpy(), [len(p) for p in places])
+    places, text = np.concatenate(places), b"".join(rest["text"])
+    ends = np.cumsum(places["size"], dtype=np.int64)
+    known: dict[bytes, int] = {}
+    which = np.array([known.setdefault(text[e - n:e], len(known)) for e, n in zip(ends.tolist(), places["size"].tolist())])
+    contents, first = list(known), np.full(len(known), _NO_ID)
+    np.minimum.at(first, which, places["id"])
+    found = [np.column_stack([places["row"], places["start"], places["start"] + places["size"].astype(np.int64)])[places["id"] > first[which]]]
+    blocks = [block[places["id"] > first[which]]]
+    # Only different contents with one smallest hash can share strings. Those of one hash are sorted together.
+    hashes = np.empty(len(known), dtype=np.uint32)
+    hashes[which] = places["hash"]
+    order = np.argsort(hashes, kind="stable")
+    new = np.append(True, np.diff(hashes[order]) != 0)
+    alone = new & np.append(new[1:], True)
+    order, new = order[~alone], new[~alone]
+    size = np.cumsum([len(contents[i]) for i in order], dtype=np.int64)
+    part = np.maximum.accumulate(np.where(new, size // _SORTED_BYTES, 0))
+    runs = [_common_runs([contents[i] for i in own], first[own], own) for own in np.split(order, np.flatnonzero(np.diff(part)) + 1) if len(own)]
+    if runs:
+        owners = np.flatnonzero(places["id"] == first[which])
+        pairs = pd.DataFrame({"content": which[owners], "at": owners}).merge(pd.DataFrame(np.concatenate(runs), columns=["content", "start", "end"]))
+        at = pairs["at"].to_numpy()
+        found.append(np.column_stack([places["row"][at], places["start"][at] + pairs["start"], places["start"][at] + pairs["end"]]))
+        blocks.append(block[at])
+    found, blocks = np.concatenate(found).astype(np.int64), np.concatenate(blocks)
+    return pd.DataFrame([(b, found[i].tobytes()) for b, i in pd.Series(blocks).groupby(blocks).indices.items()], columns=["block", "runs"])
+
+
+def _common_runs(contents: list[bytes], ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Rows of number, start and end of the runs that a content shares with one of a smaller id."""
+    length = np.array([len(c) + 1 for c in contents])
+    begins = np.cumsum(length) - length
+    which = np.repeat(np.arange(len(length)), length)
     offset = np.arange(len(which)) - begins[which]
-    values = np.where(offset < length[which], text[np.minimum(at[which] + offset, len(text) - 1)] + 1, 0).astype(np.uint8)
+    values = np.frombuffer(b"\xff".join([*contents, b""]), np.uint8) + np.uint8(1)  # no text has the byte that becomes 0
     order = suffix_array(values)
     group = np.cumsum(common_prefixes(values, order)[order] < STRING_BYTES) - 1
-    string = offset[order] + STRING_BYTES <= length[which[order]]
-    ids = np.where(string, places[which[order], 3], _NO_ID)
-    first = np.full(group[-1] + 1, _NO_ID)
-    np.minimum.at(first, group, ids)
-    hits = order[string & (first[group] < ids)]
-    repeated = np.zeros(len(values), dtype=bool)
-    repeated[hits] = True
-    edges = np.diff(np.concatenate([[0], repeated.view(np.int8), [0]]))
+    string = (offset + STRING_BYTES < length[which])[order]
+    own = np.where(string, ids[which[order]], _NO_ID)
+    first = np.minimum.reduceat(own, np.flatnonzero(np.diff(group, prepend=-1)))
+    repeated = np.zeros(len(values) + 1, dtype=np.int8)
+    repeated[order[string & (first[group] < own)]] = 1
+    edges = np.diff(repeated, prepend=0)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     i = which[starts]
-    shift = places[i, 1] - begins[i]
-    runs = pd.DataFrame({"block": block[i], "row": places[i, 0], "start": starts + shift, "end": ends + shift + STRING_BYTES - 1})
-    return pd.DataFrame([(b, r[["row", "start", "end"]].to_numpy(dtype=np.int64).tobytes()) for b, r in runs.groupby("block")], columns=["block", "runs"])
+    return np.column_stack([numbers[i], starts - begins[i], ends - begins[i] + STRING_BYTES - 1])
 
 
 def _cut(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:

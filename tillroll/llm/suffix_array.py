@@ -121,10 +121,10 @@ def _sorted_by_names(names: np.ndarray, reach: int = 1) -> np.ndarray:
     """The order of the suffixes of ``names``, which are ranked by ``reach`` names so far: joins each with the rank that
     begins where it ends, and goes on with these."""
     if names.max() == len(names) or reach >= len(names):
-        return np.argsort(names, kind="stable")
+        return np.argsort(names)
     following = np.append(names[reach:], np.zeros(reach, dtype=np.int64))
     joined = names * (len(names) + 1) + following
-    order = np.argsort(joined, kind="stable")
+    order = np.argsort(joined)
     ranks = np.empty(len(names), dtype=np.int64)
     ranks[order] = np.cumsum(np.append(True, np.diff(joined[order]) != 0))
     return _sorted_by_names(ranks, 2 * reach)
