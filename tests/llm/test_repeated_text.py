@@ -49,6 +49,12 @@ def test_removes_what_an_earlier_document_has(spark, monkeypatch):
     assert sorted(map(tuple, remove_repeats(documents.repartition(3)).collect())) == _expected(rows)
 
 
+def test_equal_stretches_have_equal_hashes_wherever_they_are():
+    text = b" ".join(b"%d" % (i * i) for i in range(80))
+    found = [{tuple(c[:2]): None for c in repeated_text._stretches(texts, 0).T.tolist()} for texts in ([text], [b"some other text, longer than a string of fifty bytes", b"x", text])]
+    assert len(found[0]) > 5 and found[0].keys() <= found[1].keys()
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
