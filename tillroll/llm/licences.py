@@ -88,7 +88,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
     rules = F.array(*(F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, ids)).alias("ids")) for name, ids in sorted(RULES, key=lambda r: -len(r[1]))))
 
     def fitting(_, i):
-        return F.filter(rules, lambda rule: F.slice("found.id", i + 1, F.size(rule["ids"])) == rule["ids"])[0]
+        return F.get(F.filter(rules, lambda rule: F.slice("found.id", i + 1, F.size(rule["ids"])) == rule["ids"]), F.lit(0))
 
     placed = ordered.select("doc_id", "found", F.posexplode(F.transform("found", fitting)).alias("i", "rule")).where("rule is not null")
     return placed.select("doc_id", F.col("rule.licence").alias("licence"), F.col("found")[F.col("i")]["at"].alias("first_sentence"), F.size("rule.ids").alias("sentences"))
