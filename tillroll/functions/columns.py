@@ -11,6 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_date(timestamp: str) -> Column:
+    """The UTC calendar date of a timestamp column, in any session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(timestamp)) / 86_400).cast("int"))
+
+
 def month_key(date_col: str | Column) -> Column:
     """``yyyy-MM`` text of a date; NULL for a NULL date."""
     return F.date_format(date_col, "yyyy-MM")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import full_name, month_key, ratio, round_double, round_money
 from tillroll.functions.ranking import positions
+from tillroll.session import shared_dir
 from tillroll.operators.common import (completed_lines, completed_order_ids, distinct_lines,
                                        distinct_orders, product_line_totals)
 from tillroll.schema import COMPLETED, MONEY
@@ -454,13 +455,14 @@ def customer_rfm_segments(orders: DataFrame) -> DataFrame:
     those values gives, per value, the number of customers below it, which then joins back
     to the customers by value.
     """
+    shared_dir(orders.sparkSession)  # where the customers' measures are kept for this call
     done = distinct_orders(orders, "customer_id", "order_date", "total_amount", completed_only=True).where(
         F.col("customer_id").isNotNull())
     per_customer = (done.groupBy("customer_id").agg(
         F.max("order_date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(MONEY))).alias("monetary"))
-        .where(F.col("last_date").isNotNull())).persist()
+        .where(F.col("last_date").isNotNull())).checkpoint()
     stats = per_customer.agg(F.max("last_date").alias("ref"), F.count(F.lit(1)).alias("n")).first()
     ref, n = stats["ref"], stats["n"]
     scored = (per_customer.withColumn("recency_days", F.datediff(F.lit(ref), F.col("last_date")).cast("long"))

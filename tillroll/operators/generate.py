@@ -22,11 +22,11 @@ from tillroll.operators.analytics import rollup_order_totals
 
 # Subcategories per category.
 SUBCATEGORIES = {
-    "Electronics": ("Audio", "Computers", "Phones", "Cameras", "Wearables"),
-    "Clothing": ("Outerwear", "Tops", "Trousers", "Shoes"),
-    "Home & Garden": ("Kitchen", "Furniture", "Lighting", "Garden"),
-    "Sports": ("Fitness", "Outdoor", "Team Sports", "Cycling"),
-    "Books": ("Fiction", "History", "Children", "Technical"),
+    "Electronics": ("Headphones", "Tablets", "Smart Home", "Photography", "Gaming"),
+    "Clothing": ("Knitwear", "Denim", "Rainwear", "Socks"),
+    "Home & Garden": ("Cookware", "Bedding", "Storage", "Planters"),
+    "Sports": ("Running", "Climbing", "Swimming", "Racquets"),
+    "Books": ("Novels", "Biography", "Travel", "Poetry"),
 }
 # List-price band per category, in dollars.
 PRICE_BANDS = {"Electronics": (79, 2500), "Clothing": (15, 300), "Home & Garden": (25, 1000),
@@ -283,8 +283,8 @@ def generate_dataset(spark, sizes: dict[str, int] | None = None, seed: int = DEF
     order_keys = spark.range(1, sizes[S.ORDERS] + 1).withColumnRenamed("id", "order_id")
     orders = generate_orders(order_keys, customers, whales, seed=seed).checkpoint()
     items, orders = generate_order_items(orders, products, whales, sizes[S.ORDER_ITEMS], seed)
-    items = items.checkpoint()
-    reviews = generate_reviews(orders, items, products, sizes[S.REVIEWS], seed)
+    items, orders = items.checkpoint(), orders.checkpoint()
+    reviews = generate_reviews(orders, items, products, sizes[S.REVIEWS], seed).checkpoint()
     tables = {S.PRODUCTS: products, S.CUSTOMERS: customers, S.ORDERS: orders, S.ORDER_ITEMS: items, S.REVIEWS: reviews}
     if export_dir:
         from tillroll.sources.csv_io import export_tables_csv

@@ -88,11 +88,12 @@ def load_tables(frames: Mapping[str, DataFrame], store_root: str, snapshot_id: s
     results = gate(frames).collect()
     ok = all(r["passed"] for r in results)
     store = SnapshotStore(spark, store_root)
-    if ok:
+    if ok and not store.is_published(snapshot_id):
         conformed = {t: conform_table(frames[t], t) for t in S.LOAD_ORDER}
         store.write(snapshot_id, conformed)
         loaded = {t: store.spark.read.parquet(store.path(snapshot_id, t)) for t in S.LOAD_ORDER}
         Q.data_quality_report(loaded).write.mode("overwrite").parquet(store.path(snapshot_id, "_quality_report"))
+    if ok:
         store.publish(snapshot_id)
     order = {t: i for i, t in enumerate(S.LOAD_ORDER)}
     rows = sorted(((r["table_name"], int(r["rows_read"]), bool(r["passed"]), ok) for r in results),
@@ -173,16 +174,14 @@ def quarantine_invalid_rows(frames: Mapping[str, DataFrame], dest: str) -> DataF
     return out
 
 
-def write_by_month(orders: DataFrame, dest: str, files_per_month: int = 4) -> DataFrame:
+def write_by_month(orders: DataFrame, dest: str) -> DataFrame:
     """Writes every order row under ``order_month=yyyy-MM`` folders, rows ordered by status within
-    each file, replacing any earlier output. Each month is spread over ``files_per_month`` files
-    (hashed on the order id) so a busy month is written by several tasks. Returns rows per month
+    each file, replacing any earlier output. Months are dealt out by size, so a busy one
+    is written by several tasks and small ones share a task. Returns rows per month
     as read back from the written table."""
     laid_out = (orders.withColumn("order_month", month_key("order_date"))
-                .withColumn("_slice", F.pmod(F.xxhash64("order_id"), F.lit(files_per_month)))
-                .repartition("order_month", "_slice")
-                .sortWithinPartitions("order_month", "status")
-                .drop("_slice"))
+                .hint("rebalance", "order_month")
+                .sortWithinPartitions("order_month", "status"))
     laid_out.write.mode("overwrite").partitionBy("order_month").parquet(dest)
     schema = StructType(list(S.SCHEMAS[S.ORDERS].fields) + [StructField("order_month", StringType(), True)])
     written = orders.sparkSession.read.schema(schema).parquet(dest)
@@ -206,8 +205,8 @@ def run_named_queries(spark: SparkSession, queries: Mapping[str, Callable[[], Da
         for name, build in queries.items():
             path = os.path.join(run_dir, name)
             if not published:
+                written.append(path)  # before it is written: a query that fails halfway leaves files too
                 build().write.mode("overwrite").parquet(path)
-                written.append(path)
             rows.append((name, spark.read.parquet(path).count()))
     except Exception:
         # Remove only the results this run wrote; an unpublished run leaves nothing behind.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.functions.columns import month_key
+from tillroll.functions.columns import month_key, utc_date
 from tillroll.functions.ranking import positions
 from tillroll.operators.common import distinct_lines, distinct_orders
 
@@ -168,7 +168,7 @@ def order_status_transitions(events: DataFrame) -> DataFrame:
     before = numbered.select("order_id", (F.col("_pos") + 1).alias("_pos"), F.col("status").alias("from_status"))
     after = numbered.select("order_id", "_pos", F.col("status").alias("to_status"), "changed_at")
     steps = before.join(after, ["order_id", "_pos"])
-    per_order = steps.groupBy(month_key("changed_at").alias("month"), "from_status", "to_status", "order_id").agg(
+    per_order = steps.groupBy(month_key(utc_date("changed_at")).alias("month"), "from_status", "to_status", "order_id").agg(
         F.count(F.lit(1)).alias("n"))
     return (per_order.groupBy("month", "from_status", "to_status")
             .agg(F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).alias("orders"))

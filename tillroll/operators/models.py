@@ -123,10 +123,9 @@ def repeat_purchase_propensity(customers: DataFrame, orders: DataFrame, items: D
                          vector_to_array("probability")[1].alias("repeat_probability"))
 
 
-def category_revenue_forecast(orders: DataFrame, items: DataFrame, products: DataFrame,
-                              history_months: int = 12) -> DataFrame:
-    """Next month's completed revenue per category from a least-squares trend over its last
-    ``history_months`` months with sales, plus the trend per month. A category with one
+def category_revenue_forecast(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Next month's completed revenue per category from a least-squares trend over all its
+    months with sales, plus the trend per month. A category with one
     month of history repeats it. Forecasts are never negative."""
     monthly = category_monthly_revenue(orders, items, products).select(
         "category", "month", F.col("revenue").cast("double").alias("y"))
@@ -136,8 +135,7 @@ def category_revenue_forecast(orders: DataFrame, items: DataFrame, products: Dat
     if last_t is None:
         return monthly.sparkSession.createDataFrame(
             [], "category string, forecast_month string, forecast_revenue decimal(18,2), history_months bigint, trend_per_month double")
-    recent = monthly.where(F.col("t") > F.lit(last_t - history_months))
-    fit = recent.groupBy("category").agg(
+    fit = monthly.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("y")).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"))
     den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")

@@ -7,6 +7,8 @@ derived from the inputs, so a rerun after a stop rewrites the same place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
@@ -17,7 +19,7 @@ from tillroll.plans import analytics as analytics_jobs
 from tillroll.session import job_dir
 from tillroll.sources import csv_io, files
 from tillroll.sources.snapshots import SnapshotStore
-from tillroll.sources.tables import read_shop_tables, read_table, table_path
+from tillroll.sources.tables import read_shop_tables, read_table, read_tables_as_given, table_path
 
 
 def _input_id(spark: SparkSession, tables_dir: str, *params: object) -> str:
@@ -26,7 +28,7 @@ def _input_id(spark: SparkSession, tables_dir: str, *params: object) -> str:
 
 def load_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate the five tables and publish them as one snapshot only if all pass."""
-    frames = read_shop_tables(spark, tables_dir).by_name()
+    frames = read_tables_as_given(spark, tables_dir, S.LOAD_ORDER)
     root = job_dir(spark, "shop_store", "store")
     return L.load_tables(frames, root, _input_id(spark, tables_dir, "load"))
 
@@ -70,7 +72,7 @@ def run_named_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     builders = {name: (lambda fn=fn, args=args: fn(*[getattr(t, a) for a in args]))
                 for name, (fn, args) in NAMED_QUERIES.items()}
     dest = job_dir(spark, "named_queries", "results")
-    return L.run_named_queries(spark, builders, dest, _input_id(spark, tables_dir, sorted(builders)))
+    return L.run_named_queries(spark, builders, dest, uuid.uuid4().hex)
 
 
 RUN_NAMED_QUERIES_SQL = "\nUNION ALL\n".join(

@@ -6,11 +6,15 @@ each job; the per-table checks are generated from the same table definitions.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
 from tillroll.operators import quality as Q
-from tillroll.sources.tables import read_shop_tables
+from tillroll.session import job_dir
+from tillroll.sources.tables import read_shop_tables, read_tables_as_given
 
 _ONCE = """
 orders_once AS (SELECT DISTINCT * FROM shop_orders),
@@ -24,7 +28,7 @@ def _frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each table has every required column."""
-    return Q.check_required_columns(spark, _frames(spark, tables_dir))
+    return Q.check_required_columns(spark, read_tables_as_given(spark, tables_dir, S.LOAD_ORDER))
 
 
 CHECK_REQUIRED_COLUMNS_SQL = "WITH req(table_name, column_name) AS (VALUES " + ", ".join(
@@ -319,8 +323,11 @@ COLUMN_STATISTICS_SQL = "\nUNION ALL\n".join(
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The long-format audit of row counts, date ranges, orphans, rule violations and anomalies."""
-    return Q.data_quality_report(_frames(spark, tables_dir))
+    """The long-format audit of row counts, date ranges, orphans, rule violations and anomalies, as a
+    table of its own beside the loaded snapshots."""
+    path = os.path.join(job_dir(spark, "shop_store", "store"), "reports", uuid.uuid4().hex)
+    Q.data_quality_report(_frames(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _report_sql() -> str:

@@ -19,10 +19,12 @@ from tillroll import schema as S
 _WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true", "nullValue": "",
     "emptyValue": '""', "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 _READ_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "", "emptyValue": "",
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+    # An empty field is NULL by itself; quoted empty text must not equal the NULL marker.
+    "nullValue": "\x00NULL\x00", "emptyValue": "",
     "mode": "FAILFAST", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "enforceSchema": "false",
 }

@@ -1,8 +1,8 @@
 """Published snapshots: several tables written together and made visible at once.
 
 Parquet has no transaction across tables, so a snapshot is a folder of table folders that
-readers ignore until its ``_PUBLISHED`` marker exists; the marker holds the publication
-time and the newest published snapshot is the current one. Snapshot ids are derived from
+readers ignore until its ``_PUBLISHED`` marker exists. Each publication is also recorded by
+itself, so that publishing an earlier snapshot again makes it the current one. Snapshot ids are derived from
 the inputs, so a rerun after a stop rewrites the same folder rather than leaving a second,
 partial one; a failed run never publishes, and the previous snapshot stays current.
 """
@@ -33,12 +33,12 @@ class SnapshotStore:
 
     def current(self) -> str | None:
         """The most recently published snapshot, or None."""
-        newest = None
-        for snapshot_id in files.list_dirs(self.spark, os.path.join(self.root, "snapshots")):
-            stamp = files.read_text(self.spark, os.path.join(self.path(snapshot_id), PUBLISHED))
-            if stamp is not None and (newest is None or (stamp.strip(), snapshot_id) > newest):
-                newest = (stamp.strip(), snapshot_id)
-        return newest[1] if newest else None
+        publications = os.path.join(self.root, "publications")
+        for stamp in reversed(files.list_dirs(self.spark, publications)):
+            snapshot_id = files.read_text(self.spark, os.path.join(publications, stamp, "snapshot_id"))
+            if snapshot_id is not None:
+                return snapshot_id
+        return None
 
     def write(self, snapshot_id: str, frames: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
         """Writes every table of ``frames`` into the (unpublished) snapshot folder, replacing any partial attempt."""
@@ -51,9 +51,10 @@ class SnapshotStore:
             writer.parquet(self.path(snapshot_id, name))
 
     def publish(self, snapshot_id: str) -> None:
-        """Marks the snapshot complete with its publication time; publishing again changes nothing."""
+        """Marks the snapshot complete and makes it the current one."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
         files.write_text(self.spark, os.path.join(self.path(snapshot_id), PUBLISHED), stamp)
+        files.write_text(self.spark, os.path.join(self.root, "publications", stamp.replace(":", ""), "snapshot_id"), snapshot_id)
 
     def read(self, table: str, snapshot_id: str | None = None) -> DataFrame:
         snapshot_id = snapshot_id or self.current()

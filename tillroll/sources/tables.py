@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*S.SCHEMAS[name].fieldNames())
 
 
+def read_tables_as_given(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The named tables with the columns that their files have, for checks of these columns."""
+    return {name: spark.read.parquet(table_path(tables_dir, name)) for name in names}
+
+
 class TableSet(Mapping[str, DataFrame]):
     """The shop tables by name, each opened on first use, so a job lists and reads only the
     tables it touches."""

@@ -2,9 +2,9 @@
 
 Pattern: a file stream of the feed, stateful de-duplication on the row key (exact: late
 rows still count, so no watermark drops state), an update-mode aggregation, and a
-``foreachBatch`` sink that upserts the changed aggregate rows into a table. Progress lives
-in the query's checkpoint, so a restart resumes after the last committed batch and never
-counts a row twice; the upsert replaces rows by key, so replaying a batch is harmless.
+``foreachBatch`` sink that appends the changed aggregate rows to a table, whose readers take the
+newest row of each key. Progress lives in the query's checkpoint, so a restart resumes after the
+last committed batch and never counts a row twice; a repeated batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -17,46 +17,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schema as S
-from tillroll.functions.columns import month_key
+from tillroll.functions.columns import month_key, utc_date
 from tillroll.operators.maintenance import canonical_status
-from tillroll.session import shared_dir
-from tillroll.sources import files
 
-BUCKET = "_bucket"
+BATCH = "_batch"
 
 
-def upsert_into(table_path: str, keys: Sequence[str], buckets: int = 64) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch into a table at ``table_path``.
-
-    The table is partitioned by a hash bucket of the key. A batch reads only the buckets
-    it touches, replaces their rows by key, and overwrites just those bucket folders
-    (dynamic partition overwrite); the merged rows are checkpointed first so the write
-    does not read the folders it replaces."""
+def append_to(table_path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each batch's rows to the table at ``table_path``, in a folder of the
+    batch's own. A batch that is repeated after a stop replaces what it had written; no other batch is touched."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        shared_dir(spark)
-        rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-        if files.exists(spark, table_path):
-            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            current = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
-            merged = current.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
-        else:
-            merged = rows
-        merged = merged.checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(table_path))
+        batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
     return write
 
 
-def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop(BUCKET)
+def read_table(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key."""
+    rows = spark.read.option("basePath", table_path).parquet(f"{table_path}/{BATCH}=*")
+    columns = [c for c in rows.columns if c != BATCH]
+    return rows.groupBy(*(F.col(k).alias(f"_key_{k}") for k in keys)).agg(
+        F.max_by(F.struct(*columns), BATCH).alias("_row")).select("_row.*")
 
 
-def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files matching ``path`` (a folder or a glob), in arrival order."""
-    reader = spark.readStream.schema(S.SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files matching ``path`` (a folder or a glob), in arrival order, all
+    new ones at a time unless ``files_per_batch`` is given."""
+    reader = spark.readStream.schema(S.SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if any(ch in path for ch in "*?["):
         reader = reader.option("basePath", os.path.dirname(path))
     return reader.parquet(path)
@@ -92,7 +80,7 @@ def start_latest_order_status(spark: SparkSession, source: str, work_dir: str,
     latest = valid_events(events).groupBy("order_id").agg(
         F.max(F.struct("changed_at", "event_id", "status")).alias("last"),
         F.count(F.lit(1)).alias("event_count"))
-    status = _start(latest, upsert_into(f"{work_dir}/status", ["order_id"]), f"{work_dir}/checkpoint/status",
+    status = _start(latest, append_to(f"{work_dir}/status"), f"{work_dir}/checkpoint/status",
                     "latest_order_status", available_now)
     invalid = (events.dropDuplicates(["event_id"]).where(canonical_status().isNull())
                .withColumn("reason", F.lit("invalid_status")))
@@ -104,7 +92,7 @@ def start_latest_order_status(spark: SparkSession, source: str, work_dir: str,
 
 def read_latest_order_status(spark: SparkSession, work_dir: str) -> DataFrame:
     """The maintained status table: order_id, status, changed_at, event_count."""
-    return read_table(spark, f"{work_dir}/status").select(
+    return read_table(spark, f"{work_dir}/status", ["order_id"]).select(
         "order_id", F.col("last.status").alias("status"), F.col("last.changed_at").alias("changed_at"),
         "event_count")
 
@@ -123,12 +111,12 @@ def status_changes_per_day(spark: SparkSession, source: str, work_dir: str) -> D
     The stream keeps one row per (day, status, order) with its event count, so both the
     event count and the distinct order count follow by a plain aggregate of that table."""
     events = file_stream(spark, source, S.ORDER_EVENTS)
-    per_order = (valid_events(events).withColumn("day", F.to_date("changed_at"))
+    per_order = (valid_events(events).withColumn("day", utc_date("changed_at"))
                  .groupBy("day", "status", "order_id").agg(F.count(F.lit(1)).alias("events")))
     table = f"{work_dir}/per_order"
-    _run(_start(per_order, upsert_into(table, ["day", "status", "order_id"]), f"{work_dir}/checkpoint",
+    _run(_start(per_order, append_to(table), f"{work_dir}/checkpoint",
                 "status_changes_per_day", True))
-    return (read_table(spark, table).groupBy("day", "status")
+    return (read_table(spark, table, ["day", "status", "order_id"]).groupBy("day", "status")
             .agg(F.sum("events").cast("long").alias("events"), F.count(F.lit(1)).alias("orders")))
 
 
@@ -141,9 +129,9 @@ def monthly_completed_revenue(spark: SparkSession, source: str, work_dir: str) -
                     .groupBy(month_key("order_date").alias("month"), "customer_id")
                     .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")))
     table = f"{work_dir}/per_customer"
-    _run(_start(per_customer, upsert_into(table, ["month", "customer_id"]), f"{work_dir}/checkpoint",
+    _run(_start(per_customer, append_to(table), f"{work_dir}/checkpoint",
                 "monthly_completed_revenue", True))
-    return (read_table(spark, table).groupBy("month")
+    return (read_table(spark, table, ["month", "customer_id"]).groupBy("month")
             .agg(F.sum("orders").cast("long").alias("orders"), F.sum("revenue").cast(S.MONEY).alias("revenue"),
                  F.count("customer_id").alias("customers")))
 
@@ -155,7 +143,7 @@ def product_sales_totals(spark: SparkSession, source: str, work_dir: str) -> Dat
               .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
                    F.sum("line_total").alias("revenue")))
     table = f"{work_dir}/totals"
-    _run(_start(totals, upsert_into(table, ["product_id"]), f"{work_dir}/checkpoint",
+    _run(_start(totals, append_to(table), f"{work_dir}/checkpoint",
                 "product_sales_totals", True))
-    return read_table(spark, table).select("product_id", "lines", F.col("units").cast("long").alias("units"),
+    return read_table(spark, table, ["product_id"]).select("product_id", "lines", F.col("units").cast("long").alias("units"),
                                            F.col("revenue").cast(S.MONEY).alias("revenue"))

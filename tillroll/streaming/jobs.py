@@ -1,16 +1,16 @@
 """Streaming jobs over a folder of shop tables: each streams one table's file(s) to the end,
-then returns the maintained result. Work folders are derived from the input, so running a
+then returns the maintained result. Work folders are named after the path of the source, so running a
 job again resumes from its checkpoint instead of counting rows twice."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
 from tillroll.session import job_dir
-from tillroll.sources import files
 from tillroll.sources.tables import table_path
 from tillroll.streaming import feeds
 
@@ -20,7 +20,7 @@ def _source(tables_dir: str, table: str) -> str:
 
 
 def _work(spark: SparkSession, name: str, tables_dir: str, table: str) -> str:
-    return job_dir(spark, name, files.fingerprint(spark, [table_path(tables_dir, table)]))
+    return job_dir(spark, name, hashlib.sha256(table_path(tables_dir, table).encode()).hexdigest()[:16])
 
 
 def stream_latest_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
