@@ -56,7 +56,7 @@ def test_licences_by_notice_and_by_their_sentences(spark):
            "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
            "subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or "
            "substantial portions of the Software.")
-    rows = [(1, "Some words. Licensed under CC BY-NC 4.0."), (2, mit), (3, "This work is licensed under the GNU General Public License, version 3."),
+    rows = [(1, "Some words. Licensed under CC BY-NC 4.0."), (2, mit.replace("to deal in", "to deal\nin")), (3, "This work is licensed under the GNU General Public License, version 3."),
             (4, "He lost his driving license."), (5, None), (6, "SPDX-License-Identifier: MIT\ncode\nReleased under the MIT License.")]
     found = sorted((r.doc_id, r.licence) for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert found == [(1, "CC-BY-NC-4.0"), (2, "MIT"), (3, "GPL-3.0"), (6, "MIT"), (6, "MIT")]

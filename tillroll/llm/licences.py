@@ -6,6 +6,8 @@ of the text, are then matched against rules: ordered sequences of identifiers th
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ NAMES = {
     for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd") for version in ("3.0", "4.0")
 }
 
-# Sentences of licence texts, each with its identifier.
+# Sentences of licence texts, in lower case and without marks, each with its identifier.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files software "
     "to deal in software without restriction including without limitation rights to use copy modify merge publish distribute sublicense "
@@ -57,7 +59,8 @@ RULES = [
     *((name, [f"notice:{name}"]) for name in NAMES),
 ]
 _MENTIONS = r"(?i)licen[sc]e|spdx|permission|redistribut|public domain"
-_SENTENCE_END = r"(?<=[.;:!?])\s+(?=\S)|\n+"
+# A line that goes on in lower case belongs to the sentence before it.
+_SENTENCE_END = r"(?<=[.;!?])\s+(?=\S)|\s*\n\s*(?![a-z\s])"
 
 
 def normalised_sentence(sentence: Column) -> Column:
@@ -79,7 +82,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
 
     Documents without one have no row. A licence that occurs twice in a document has a row for each place.
     """
-    known = {s: i for s, i in SENTENCES.items()} | {f"notice {n}": f"notice:{licence}" for licence, names in NAMES.items() for n in names} | {"bsd-endorse": "bsd-endorse"}
+    known = {re.sub(r"\b(the|a|an) ", "", s): i for s, i in SENTENCES.items()} | {f"notice {n}": f"notice:{licence}" for licence, names in NAMES.items() for n in names} | {"bsd-endorse": "bsd-endorse"}
     identifiers = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     sentences = texts_of(documents).where(F.col("text").rlike(_MENTIONS)).select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("text", _SENTENCE_END)).alias("at", "sentence"))
     named = sentences.where(F.col("sentence").rlike(_MENTIONS + "|copyright|source code|binary form")).select(
