@@ -69,7 +69,7 @@ def normalised_sentence(sentence: Column) -> Column:
         (r"[\"'“”‘’*#|/]{2,}|[\"“”‘’*#|]", " "), (r"[,()\[\]]|[.;:!?]+(?=\s|$)", " "), (r"\b(the|a|an) ", " "), (r"\s+", " "),
         (r"^ ?(\d+ |- |[a-z] )?", ""), (r"^neither name of .* nor names of (its|their) contributors may be used to endorse .*", "bsd-endorse"),
         (r"^.*\b(licensed|released|distributed|available|published) (under|according to) (terms of )?", "notice "),
-        (r"^spdx-license-identifier ", "notice "), (r" $", ""),
+        (r"^spdx-license-identifier (\S+).*", "notice $1"), (r" $", ""),
     ]
     text = F.concat(F.lower(sentence), F.lit(" "))
     for pattern, by in steps:
@@ -84,7 +84,8 @@ def find_licences(documents: DataFrame) -> DataFrame:
     """
     known = {re.sub(r"\b(the|a|an) ", "", s): i for s, i in SENTENCES.items()} | {f"notice {n}": f"notice:{licence}" for licence, names in NAMES.items() for n in names} | {"bsd-endorse": "bsd-endorse"}
     identifiers = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    sentences = texts_of(documents).where(F.col("text").rlike(_MENTIONS)).select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("text", _SENTENCE_END)).alias("at", "sentence"))
+    sentences = texts_of(documents).where(F.col("text").rlike(_MENTIONS)).withColumn("row", F.monotonically_increasing_id()).select(
+        "doc_id", "row", F.posexplode(F.split("text", _SENTENCE_END)).alias("at", "sentence"))
     named = sentences.where(F.col("sentence").rlike(_MENTIONS + "|copyright|source code|binary form")).select(
         "doc_id", "row", "at", identifiers[normalised_sentence(F.col("sentence"))].alias("id")).where("id is not null")
     ordered = named.groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(F.struct("at", "id"))).alias("found"))
