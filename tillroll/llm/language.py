@@ -17,7 +17,7 @@ from pyspark.sql.types import BinaryType
 
 from tillroll.llm.corpus import held_out, texts_of
 
-MAX_ROWS_PER_LANGUAGE, MAX_TRAINING_ROWS = 500, 5_000
+MAX_ROWS_PER_LANGUAGE, MAX_TRAINING_ROWS = 500, 2_000
 LANDMARKS, RIDGE = 200, 1.0
 SLOTS = 1 << 15  # n-grams are told apart by a hash of 15 bits
 _LETTER = re.compile(r"[^\W\d_]")
@@ -52,7 +52,7 @@ def identify_language(documents: DataFrame, per_language: int = MAX_ROWS_PER_LAN
     if not len(languages):
         return texts_of(documents).select("doc_id", held_out(4, 2).alias("held_out"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     grams = np.unpackbits(np.array([np.frombuffer(g, np.uint8) for g in rows["ngrams"]]), axis=1)
-    weights = fit(grams.astype(np.float32), np.searchsorted(languages, rows["lang"].to_numpy(dtype=object)), len(languages))
+    weights = fit(grams, np.searchsorted(languages, rows["lang"].to_numpy(dtype=object)), len(languages))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -72,7 +72,8 @@ def fit(grams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
 
     The similarity of texts x and y is |x and y| / sqrt(|x| |y|); rows of ``grams`` are 0 or 1.
     """
-    scaled = grams / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
+    scaled = grams.astype(np.float32)
+    scaled /= np.sqrt(np.maximum(scaled.sum(axis=1, keepdims=True), 1))
     turn = np.argsort([(classes[:i] == c).sum() for i, c in enumerate(classes)], kind="stable")  # languages take turns
     landmarks = scaled[turn[:LANDMARKS]]
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
