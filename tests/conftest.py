@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from tillroll.schema import ALL_TABLES
+from tillroll.schema import ALL_TABLES, EVENT_RECEIPTS
 
 
 def data_root() -> str:
@@ -56,7 +56,7 @@ def duck_query(tables_dir: str, sql: str):
     """Runs ``sql`` in DuckDB with each shop table registered as a view under its own name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ALL_TABLES:
+    for name in (*ALL_TABLES, EVENT_RECEIPTS):
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -51,6 +51,17 @@ def test_missing_column_fails_the_gate_without_error(spark, clean_shop):
     assert result[S.REVIEWS] is False and result[S.CUSTOMERS] is True
 
 
+def test_a_refusal_is_explained(spark, clean_shop, scratch):
+    assert L.save_refusal(clean_shop, f"{scratch}/clean").count() == 0
+    bad = dict(clean_shop)
+    bad[S.REVIEWS] = clean_shop[S.REVIEWS].drop("rating")
+    bad[S.ORDERS] = clean_shop[S.ORDERS].unionByName(clean_shop[S.ORDERS].where("order_id IN (3, 7)"))
+    L.load_tables(bad, scratch, "bad")
+    reasons = {tuple(r) for r in spark.read.parquet(f"{scratch}/refused/bad/reasons").selectExpr(
+        "table_name", "check_name", "failing_rows", "array_join(sample_keys, ' ')").collect()}
+    assert reasons == {(S.REVIEWS, "missing:rating", None, ""), (S.ORDERS, "duplicate_key", 4, "3 7")}
+
+
 def test_named_sql_queries_over_views(spark, clean_shop, scratch):
     register_shop_views(spark, shop_tables_from(clean_shop))
     out = L.run_named_queries(spark, {

@@ -8,9 +8,10 @@ then decides whether to write and publish.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
@@ -82,8 +83,8 @@ def gate(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def load_tables(frames: Mapping[str, DataFrame], store_root: str, snapshot_id: str) -> DataFrame:
     """Full refresh of the five tables as one new snapshot, published only if every table passes
-    the gate; the quality report is written beside it. Returns (table_name, rows_read, passed,
-    published)."""
+    the gate; the quality report is written beside it. The reasons of a refusal are saved below
+    ``refused``. Returns (table_name, rows_read, passed, published)."""
     spark = next(iter(frames.values())).sparkSession
     results = gate(frames).collect()
     ok = all(r["passed"] for r in results)
@@ -95,12 +96,71 @@ def load_tables(frames: Mapping[str, DataFrame], store_root: str, snapshot_id: s
         Q.data_quality_report(loaded).write.mode("overwrite").parquet(store.path(snapshot_id, "_quality_report"))
     if ok:
         store.publish(snapshot_id)
+    else:
+        save_refusal(frames, os.path.join(store_root, "refused", snapshot_id))
     order = {t: i for i, t in enumerate(S.LOAD_ORDER)}
     rows = sorted(((r["table_name"], int(r["rows_read"]), bool(r["passed"]), ok) for r in results),
                   key=lambda r: order[r[0]])
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, passed boolean, published boolean")
 
 
+def _faults(frames: Mapping[str, DataFrame], table: str) -> DataFrame:
+    """(check_name, key, rows) for the faults that the gate finds in a table. Checks that need an absent column are left out."""
+    df, present = frames[table], {t: set(f.columns) for t, f in frames.items()}
+    has, key = present[table], S.PRIMARY_KEYS[table]
+    key_value = F.col(key) if key in has else F.lit(None).cast("long")
+    checks = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in S.NOT_NULL_COLUMNS[table] if c in has]
+    for rule in S.rules_for(table):
+        if has.issuperset(c for c in S.SCHEMAS[table].fieldNames() if re.search(rf"\b{c}\b", rule.sql)):
+            checks.append(F.when(~F.expr(rule.sql), F.lit(f"rule:{rule.name}")))
+    one = F.lit(1).cast("long").alias("rows")
+    faults = df.select(F.explode(F.array_compact(F.array(*checks))).alias("check_name"), key_value.alias("key"), one)
+    if key in has:
+        repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        faults = faults.union(repeated.select(F.lit("duplicate_key"), key, "rows"))
+    if table == S.CUSTOMERS and "email" in has:
+        shared = df.where("email IS NOT NULL").groupBy("email").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        faults = faults.union(df.join(shared, "email", "left_semi").select(F.lit("duplicate_email"), key_value, one))
+    for fk in S.FOREIGN_KEYS:
+        if fk.child_table == table and fk.child_column in has and fk.parent_column in present[fk.parent_table]:
+            parents = frames[fk.parent_table].select(F.col(fk.parent_column).alias("parent")).distinct()
+            orphans = df.join(parents, F.col(fk.child_column) == F.col("parent"), "left_anti")
+            faults = faults.union(orphans.select(F.lit(f"orphan:{fk.child_column}"), key_value, one))
+    return faults.select(F.lit(table).alias("table_name"), "*")
+
+
+def refusal_report(frames: Mapping[str, DataFrame], samples: int = 5) -> DataFrame:
+    """Per table and failed check of the gate: the faulty rows and the smallest keys among them.
+
+    An absent column has no count and no keys. Returns (table_name, check_name, failing_rows, sample_keys)."""
+    spark = next(iter(frames.values())).sparkSession
+    absent = [(t, f"missing:{c}", None, []) for t in S.LOAD_ORDER for c in S.REQUIRED_COLUMNS[t] if c not in frames[t].columns]
+    check = ["table_name", "check_name"]
+    faults = None
+    for table in S.LOAD_ORDER:
+        found = _faults(frames, table)
+        faults = found if faults is None else faults.union(found)
+    per_key = faults.groupBy(*check, "key").agg(F.sum("rows").alias("rows"))
+    first = F.row_number().over(Window.partitionBy(*check).orderBy("key"))
+    keys = per_key.where("key IS NOT NULL").select(*check, "key", first.alias("nth")).where(F.col("nth") <= samples).groupBy(*check).agg(
+        F.array_sort(F.collect_list("key")).alias("sample_keys"))
+    failed = per_key.groupBy(*check).agg(F.sum("rows").alias("failing_rows")).join(keys, check, "left").select(
+        *check, "failing_rows", F.coalesce("sample_keys", F.array().cast("array<bigint>")).alias("sample_keys"))
+    return failed.union(spark.createDataFrame(absent, "table_name string, check_name string, failing_rows bigint, sample_keys array<bigint>"))
+
+
+def save_refusal(frames: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Saves why the gate refuses these tables (``reasons``) and, if no column is absent, their ``quality_report``.
+    Returns the saved reasons; there are none, and no quality report, for tables that pass."""
+    spark = next(iter(frames.values())).sparkSession
+    refusal_report(frames).write.mode("overwrite").parquet(os.path.join(folder, "reasons"))
+    reasons = spark.read.parquet(os.path.join(folder, "reasons"))
+    if not reasons.isEmpty() and reasons.where("check_name LIKE 'missing:%'").isEmpty():
+        conformed = {t: conform_table(frames[t], t) for t in S.LOAD_ORDER}
+        Q.data_quality_report(conformed).write.mode("overwrite").parquet(os.path.join(folder, "quality_report"))
+    return reasons
+
+
 def reload_tables(spark: SparkSession, csv_dir: str, store_root: str, snapshot_id: str) -> DataFrame:
     """Repeatable full refresh from CSV exports: reads the five tables by header name and
     declared types, then gates and publishes them as one snapshot (see ``load_tables``)."""

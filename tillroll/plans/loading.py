@@ -33,6 +33,32 @@ def load_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.load_tables(frames, root, _input_id(spark, tables_dir, "load"))
 
 
+def load_refusal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every failed gate check per table, with the number of faulty rows and sample keys."""
+    return L.save_refusal(read_tables_as_given(spark, tables_dir, S.LOAD_ORDER), job_dir(spark, "load_refusal"))
+
+
+def _refusal_sql() -> str:
+    """A query for each check of each table."""
+    parts = []
+    for t in S.LOAD_ORDER:
+        k = S.PRIMARY_KEYS[t]
+        checks = {f"null:{c}": f"{c} IS NULL" for c in S.NOT_NULL_COLUMNS[t]}
+        checks |= {f"rule:{r.name}": f"NOT ({r.sql})" for r in S.rules_for(t)}
+        checks["duplicate_key"] = f"{k} IN (SELECT {k} FROM {t} GROUP BY 1 HAVING count(*) > 1)"
+        if t == S.CUSTOMERS:
+            checks["duplicate_email"] = f"email IN (SELECT email FROM {t} GROUP BY 1 HAVING count(*) > 1)"
+        checks |= {f"orphan:{fk.child_column}": f"{fk.child_column} IS NULL OR {fk.child_column} NOT IN (SELECT {fk.parent_column} "
+                   f"FROM {fk.parent_table} WHERE {fk.parent_column} IS NOT NULL)" for fk in S.FOREIGN_KEYS if fk.child_table == t}
+        parts += [f"SELECT '{t}' AS table_name, '{name}' AS check_name, count(*) AS failing_rows, "
+                  f"coalesce(list_sort(list(DISTINCT {k}) FILTER (WHERE {k} IS NOT NULL))[1:5], []) AS sample_keys "
+                  f"FROM {t} WHERE {where} HAVING count(*) > 0" for name, where in checks.items()]
+    return "\nUNION ALL ".join(parts)
+
+
+LOAD_REFUSAL_REPORT_SQL = _refusal_sql()
+
+
 def _load_gate_sql() -> str:
     bad = {t: [] for t in S.LOAD_ORDER}
     for t in S.LOAD_ORDER:

@@ -21,6 +21,7 @@ ORDERS = "shop_orders"
 ORDER_ITEMS = "shop_order_items"
 REVIEWS = "shop_reviews"
 ORDER_EVENTS = "shop_order_events"
+EVENT_RECEIPTS = "shop_event_receipts"
 
 # The five tables of a load, parents before children.
 LOAD_ORDER = (PRODUCTS, CUSTOMERS, ORDERS, ORDER_ITEMS, REVIEWS)
@@ -57,6 +58,7 @@ SCHEMAS: dict[str, StructType] = {
     ORDER_EVENTS: _struct(
         ("event_id", LongType()), ("order_id", LongType()), ("status", StringType()),
         ("changed_at", TimestampType()), ("channel", StringType())),
+    EVENT_RECEIPTS: _struct(("receipt_id", LongType()), ("event_id", LongType()), ("received_at", TimestampType())),
 }
 
 # Primary key: the first column of every table.
