@@ -52,8 +52,8 @@ def high_value_customers(customers: DataFrame, orders: DataFrame, items: DataFra
 
     their_orders = distinct_orders(orders.where(F.col("customer_id").isin(ids)), "customer_id",
                                    completed_only=True)
-    lines = distinct_lines(items, "order_id", "product_id", "line_total")
-    per_product = (lines.join(their_orders, "order_id")
+    lines = items.select("order_item_id", "order_id", "product_id", "line_total")
+    per_product = (lines.join(their_orders, "order_id").dropDuplicates(["order_id", "order_item_id"])
                    .groupBy("customer_id", "product_id").agg(F.sum("line_total").alias("spent")))
     per_category = (per_product.join(products.select("product_id", "category"), "product_id")
                     .groupBy("customer_id", "category").agg(F.sum("spent").alias("spent")))

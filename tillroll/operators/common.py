@@ -34,9 +34,12 @@ def distinct_lines(items: DataFrame, *cols: str) -> DataFrame:
 
 
 def completed_lines(items: DataFrame, orders: DataFrame, *cols: str) -> DataFrame:
-    """Distinct lines whose order is a completed order."""
-    lines = distinct_lines(items, "order_id", *cols)
-    return lines.join(completed_order_ids(orders), "order_id", "left_semi")
+    """Distinct lines whose order is a completed order.
+
+    Copies of a line share its order, so they can go after the join: the lines are shuffled once, by order."""
+    keep = dict.fromkeys(["order_id", "order_item_id", *cols])
+    done = items.select(*keep).join(completed_order_ids(orders), "order_id", "left_semi")
+    return done.dropDuplicates(["order_id", "order_item_id"])
 
 
 def product_line_totals(lines: DataFrame) -> DataFrame:

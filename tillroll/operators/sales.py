@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_key, ratio, round_double
-from tillroll.operators.common import completed_lines, distinct_lines, distinct_orders
+from tillroll.operators.common import completed_lines, distinct_orders
 from tillroll.schema import COMPLETED, MONEY
 
 RETURNED = "Returned"
@@ -36,7 +36,8 @@ def returns_by_product(products: DataFrame, orders: DataFrame, items: DataFrame)
     """Per product with completed or returned lines: units sold and returned, return rate and refunded revenue."""
     final = distinct_orders(orders.where(F.col("status").isin(COMPLETED, RETURNED)), "status").select(
         "order_id", (F.col("status") == RETURNED).alias("returned"))
-    lines = distinct_lines(items, "order_id", "product_id", "quantity", "line_total").join(final, "order_id")
+    lines = items.select("order_item_id", "order_id", "product_id", "quantity", "line_total").join(final, "order_id").dropDuplicates(
+        ["order_id", "order_item_id"])
     sold = lines.groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"),
         F.coalesce(F.sum(F.when(F.col("returned"), F.col("quantity"))), F.lit(0)).alias("units_returned"),
@@ -52,7 +53,7 @@ def dashboard_sales_cube(orders: DataFrame, items: DataFrame, products: DataFram
     Lines are first summed per order and category, and these per order. Each order then has one row at any level, so
     that orders are counted plainly and only customers need a distinct count."""
     done = distinct_orders(orders, "customer_id", "order_date", "shipping_state", completed_only=True).where(F.col("order_date").isNotNull())
-    lines = distinct_lines(items, "order_id", "product_id", "quantity", "line_total").join(products.select("product_id", "category"), "product_id")
+    lines = completed_lines(items, orders, "product_id", "quantity", "line_total").join(products.select("product_id", "category"), "product_id")
 
     def summed(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy("order_id", *keys).agg(F.sum("quantity").alias("quantity"), F.sum("line_total").alias("line_total"))
