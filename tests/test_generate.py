@@ -84,3 +84,13 @@ def test_generated_tables_pass_the_gate_and_feed_the_reports(shop):
                A.product_sales_summary(p, i), A.customer_order_summary(c, o), A.monthly_sales_summary(o, i),
                A.top_selling_products(p, i), A.customer_lifetime_value(c, o), A.product_review_summary(p, r)]
     assert all(report.count() > 0 for report in reports)
+
+
+def test_the_generated_shop_can_be_read_back_and_loaded(spark, small_dir, scratch):
+    from tillroll.operators import loading as L
+    from tillroll.plans.generate import generate_shop_dataset
+
+    rows = {r["table_name"]: r for r in generate_shop_dataset(spark, small_dir).collect()}
+    tables = {name: spark.read.parquet(rows[name]["folder"]) for name in S.LOAD_ORDER}
+    assert {name: df.count() for name, df in tables.items()} == {name: r["row_count"] for name, r in rows.items()}
+    assert all(r["published"] for r in L.load_tables(tables, scratch, "generated").collect())

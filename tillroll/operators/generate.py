@@ -9,9 +9,10 @@ suppliers and review phrases are this library's own invented word lists.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import os
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
@@ -19,10 +20,11 @@ from tillroll.functions.random import DEFAULT_SEED, uniform, uniform_int, weight
 from tillroll.functions.ranking import positions
 from tillroll.operators import sampling as G
 from tillroll.operators.analytics import rollup_order_totals
+from tillroll.session import job_dir
 
 # Subcategories per category.
 SUBCATEGORIES = {
-    "Electronics": ("Headphones", "Tablets", "Smart Home", "Photography", "Gaming"),
+    "Electronics": ("Headphones", "Tablets", "Smart Home", "Photography", "Routers"),
     "Clothing": ("Knitwear", "Denim", "Rainwear", "Socks"),
     "Home & Garden": ("Cookware", "Bedding", "Storage", "Planters"),
     "Sports": ("Running", "Climbing", "Swimming", "Racquets"),
@@ -220,9 +222,13 @@ def generate_order_items(orders: DataFrame, products: DataFrame, whales: DataFra
              .withColumn("line_total", F.round(F.col("quantity") * F.col("unit_price") * (F.lit(1) - F.col("discount")), 2)
                          .cast(S.MONEY))
              .select(*S.SCHEMAS[S.ORDER_ITEMS].fieldNames()))
+    return items, with_order_totals(orders, items)
+
+
+def with_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The orders with their totals summed from the lines."""
     totals = rollup_order_totals(orders.select("order_id"), items)
-    rolled = orders.drop("total_amount").join(totals, "order_id").select(*S.SCHEMAS[S.ORDERS].fieldNames())
-    return items, rolled
+    return orders.drop("total_amount").join(totals, "order_id").select(*S.SCHEMAS[S.ORDERS].fieldNames())
 
 
 def generate_reviews(orders: DataFrame, items: DataFrame, products: DataFrame, count: int,
@@ -266,31 +272,32 @@ def generate_reviews(orders: DataFrame, items: DataFrame, products: DataFrame, c
 DEFAULT_SIZES = {S.PRODUCTS: 200, S.CUSTOMERS: 1000, S.ORDERS: 3000, S.ORDER_ITEMS: 8000, S.REVIEWS: 2500}
 
 
-def generate_dataset(spark, sizes: dict[str, int] | None = None, seed: int = DEFAULT_SEED,
-                     whale_fraction: float = 0.2, export_dir: str | None = None) -> dict[str, DataFrame]:
+def generate_dataset(spark: SparkSession, sizes: Mapping[str, int] | None = None, seed: int = DEFAULT_SEED,
+                     whale_fraction: float = 0.2, folder: str | None = None) -> dict[str, DataFrame]:
     """The five related shop tables at the given sizes, generated in dependency order.
 
-    Each table is checkpointed to the session's checkpoint folder as soon as it exists, which
-    cuts the lineage: a lost executor recomputes from there rather than from the first table,
-    and later plans stay small. With ``export_dir`` the tables are also written there as CSV.
-    ``validate_dataset`` checks the result."""
+    Each table is written to ``<folder>/<table>`` as Parquet (by default a new folder below the session's
+    shared one) and read back before the next one uses it. So each is computed once, and a lost executor
+    costs only the work on the table at hand. ``validate_dataset`` checks the result."""
     sizes = {**DEFAULT_SIZES, **(sizes or {})}
-    products = generate_products(spark.range(1, sizes[S.PRODUCTS] + 1).withColumnRenamed("id", "product_id"),
-                                 seed).checkpoint()
-    customers = generate_customers(spark.range(1, sizes[S.CUSTOMERS] + 1).withColumnRenamed("id", "customer_id"),
-                                   seed).checkpoint()
-    whales = G.sample_whales(customers, whale_fraction, seed).checkpoint()
-    order_keys = spark.range(1, sizes[S.ORDERS] + 1).withColumnRenamed("id", "order_id")
-    orders = generate_orders(order_keys, customers, whales, seed=seed).checkpoint()
-    items, orders = generate_order_items(orders, products, whales, sizes[S.ORDER_ITEMS], seed)
-    items, orders = items.checkpoint(), orders.checkpoint()
-    reviews = generate_reviews(orders, items, products, sizes[S.REVIEWS], seed).checkpoint()
-    tables = {S.PRODUCTS: products, S.CUSTOMERS: customers, S.ORDERS: orders, S.ORDER_ITEMS: items, S.REVIEWS: reviews}
-    if export_dir:
-        from tillroll.sources.csv_io import export_tables_csv
-
-        export_tables_csv(spark, tables, export_dir)
-    return tables
+    folder = folder or job_dir(spark, "generated_shop")
+
+    def keys(table: str) -> DataFrame:
+        return spark.range(1, sizes[table] + 1).withColumnRenamed("id", S.PRIMARY_KEYS[table])
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(folder, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    products = stored(generate_products(keys(S.PRODUCTS), seed), S.PRODUCTS)
+    customers = stored(generate_customers(keys(S.CUSTOMERS), seed), S.CUSTOMERS)
+    whales = stored(G.sample_whales(customers, whale_fraction, seed), "_heavy_buyers")
+    placed = stored(generate_orders(keys(S.ORDERS), customers, whales, seed=seed), "_orders_without_totals")
+    items = stored(generate_order_items(placed, products, whales, sizes[S.ORDER_ITEMS], seed)[0], S.ORDER_ITEMS)
+    orders = stored(with_order_totals(placed, items), S.ORDERS)
+    reviews = stored(generate_reviews(orders, items, products, sizes[S.REVIEWS], seed), S.REVIEWS)
+    return {S.PRODUCTS: products, S.CUSTOMERS: customers, S.ORDERS: orders, S.ORDER_ITEMS: items, S.REVIEWS: reviews}
 
 
 def validate_dataset(tables: dict[str, DataFrame], sizes: dict[str, int]) -> DataFrame:

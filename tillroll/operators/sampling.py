@@ -169,22 +169,24 @@ def seasonal_dates(df: DataFrame, key: str, not_before: str, end: str, weights:
         before.append(before[-1] + w)
     lo = _cumulative_day_weight(F.col(not_before), weights)
     hi = _cumulative_day_weight(F.date_add(F.lit(end).cast("date"), 1), weights)
-    target = lo + uniform(seed, stream, key) * (hi - lo)
-    years = F.floor(target / F.lit(year_total))
-    rest = target - years * F.lit(year_total)
+    # One column for each step: later steps use the earlier ones many times, and one nested expression would repeat them all.
+    df = df.withColumns({"_lo": lo, "_hi": hi})
+    df = df.withColumn("_target", F.col("_lo") + uniform(seed, stream, key) * (F.col("_hi") - F.col("_lo")))
+    df = df.withColumn("_years", F.floor(F.col("_target") / F.lit(year_total)))
+    df = df.withColumn("_rest", F.col("_target") - F.col("_years") * F.lit(year_total))
     month = F.lit(1)
     for m in range(1, 12):
-        month = month + F.when(rest >= F.lit(before[m]), F.lit(1)).otherwise(F.lit(0))
-    year = (years + 1970).cast("int")
-    first = F.make_date(year, month.cast("int"), F.lit(1))
-    month_len = F.dayofmonth(F.last_day(first))
-    month_start = F.element_at(F.array(*[F.lit(x) for x in before[:12]]), month)
-    month_weight = F.element_at(F.array(*[F.lit(float(x)) for x in weights]), month)
-    day = F.floor((rest - month_start) / (month_weight / month_len)) + 1
-    day = F.least(F.greatest(day, F.lit(1)), month_len).cast("int")
-    drawn = F.make_date(year, month.cast("int"), day)
-    drawn = F.least(F.greatest(drawn, F.col(not_before)), F.lit(end).cast("date"))
-    return df.withColumn(output, drawn)
+        month = month + F.when(F.col("_rest") >= F.lit(before[m]), F.lit(1)).otherwise(F.lit(0))
+    df = df.withColumn("_month", month.cast("int"))
+    df = df.withColumn("_first", F.make_date((F.col("_years") + 1970).cast("int"), F.col("_month"), F.lit(1)))
+    month_len = F.dayofmonth(F.last_day("_first"))
+    month_start = F.element_at(F.array(*[F.lit(x) for x in before[:12]]), F.col("_month"))
+    month_weight = F.element_at(F.array(*[F.lit(float(x)) for x in weights]), F.col("_month"))
+    day = F.floor((F.col("_rest") - month_start) / (month_weight / month_len)) + 1
+    df = df.withColumn("_day", F.least(F.greatest(day, F.lit(1)), month_len).cast("int"))
+    drawn = F.greatest(F.date_add("_first", F.col("_day") - 1), F.col(not_before))
+    return df.withColumn(output, F.least(drawn, F.lit(end).cast("date"))).drop(
+        "_lo", "_hi", "_target", "_years", "_rest", "_month", "_first", "_day")
 
 
 def seasonal_order_dates(orders: DataFrame, customers: DataFrame, end: str = "2024-12-31",

@@ -6,6 +6,7 @@ Each job takes its row keys or sizes from the given tables, so its work grows wi
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from tillroll import schema as S
 from tillroll.operators import generate as GEN
 from tillroll.operators import sampling as G
 from tillroll.operators.common import distinct_lines, distinct_orders
+from tillroll.operators.loading import gate
+from tillroll.session import job_dir
+from tillroll.sources.snapshots import SnapshotStore
 from tillroll.sources.tables import read_shop_tables
 
 # Rows per order line, order and review at the default proportions (8000 lines, 3000 orders,
@@ -69,9 +73,21 @@ def generate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_shop_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A whole generated shop, sized like the given tables, and its validation: one row per check
-    (sizes, orphans, registration order, margins, concentration, category lift, status shares)."""
+    """A whole generated shop, sized like the given tables, published as a snapshot that can be read or loaded.
+
+    The written tables go through the load gate, and the snapshot is published if all pass. Further checks
+    (sizes, concentration, category lift, status shares) are saved beside them as ``_checks``. Returns, per
+    table, its rows, whether it passed and the folder that holds it."""
     given = read_shop_tables(spark, tables_dir).by_name()
     sizes = {name: given[name].select(S.PRIMARY_KEYS[name]).distinct().count() for name in S.LOAD_ORDER}
     sizes[S.ORDER_ITEMS] = min(max(sizes[S.ORDER_ITEMS], sizes[S.ORDERS]), 5 * sizes[S.ORDERS])
-    return GEN.validate_dataset(GEN.generate_dataset(spark, sizes), sizes)
+    sizes[S.REVIEWS] = min(sizes[S.REVIEWS], sizes[S.ORDER_ITEMS])
+    store, snapshot_id = SnapshotStore(spark, job_dir(spark, "generated_shops", "store")), uuid.uuid4().hex
+    tables = GEN.generate_dataset(spark, sizes, folder=store.path(snapshot_id))
+    GEN.validate_dataset(tables, sizes).write.parquet(store.path(snapshot_id, "_checks"))
+    gate(tables).write.parquet(store.path(snapshot_id, "_gate"))
+    gated = spark.read.parquet(store.path(snapshot_id, "_gate"))
+    if gated.where(~F.col("passed")).isEmpty():
+        store.publish(snapshot_id)
+    return gated.select("table_name", F.col("rows_read").alias("row_count"), "passed",
+                        F.concat(F.lit(store.path(snapshot_id) + "/"), "table_name").alias("folder"))
