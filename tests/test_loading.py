@@ -62,6 +62,27 @@ def test_a_refusal_is_explained(spark, clean_shop, scratch):
     assert reasons == {(S.REVIEWS, "missing:rating", None, ""), (S.ORDERS, "duplicate_key", 4, "3 7")}
 
 
+def test_dirty_tables_are_repaired_and_loaded(spark, clean_shop, scratch):
+    from tillroll.operators.repair import load_repaired
+
+    dirty = dict(clean_shop)
+    one, two = F.col("order_id") == 1, F.col("order_id") == 2
+    spoiled = clean_shop[S.ORDERS].withColumn("status", F.when(one, " completed ").when(two, "lost").otherwise(F.col("status")))
+    dirty[S.ORDERS] = spoiled.union(spoiled.where("order_id = 3"))
+    lines = {r["order_id"]: r["n"] for r in clean_shop[S.ORDER_ITEMS].groupBy("order_id").agg(F.count("*").alias("n")).collect()}
+    dirty[S.ORDER_ITEMS] = clean_shop[S.ORDER_ITEMS].withColumn(
+        "line_total", F.when(one, F.col("line_total") + 5).otherwise(F.col("line_total")).cast(S.MONEY))
+    got = {r["table_name"]: tuple(r)[1:] for r in load_repaired(dirty, scratch, "mended").collect()}
+    assert got[S.ORDERS] == (151, 1, 1, 149, 1)
+    assert got[S.ORDER_ITEMS] == (400, 0, lines[2], 400 - lines[2], lines[1])
+    store = SnapshotStore(spark, scratch)
+    assert store.current() == "mended"
+    assert store.read(S.ORDERS).where("order_id = 1").first()["status"] == "Completed"
+    assert store.read(S.ORDER_ITEMS).exceptAll(clean_shop[S.ORDER_ITEMS]).isEmpty()
+    rejected = spark.read.parquet(f"{scratch}/rejected/mended/{S.ORDERS}").first()
+    assert rejected["order_id"] == 2 and rejected["reasons"] == ["rule:status_valid"]
+
+
 def test_named_sql_queries_over_views(spark, clean_shop, scratch):
     register_shop_views(spark, shop_tables_from(clean_shop))
     out = L.run_named_queries(spark, {

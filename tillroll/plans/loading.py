@@ -15,6 +15,7 @@ from tillroll import schema as S
 from tillroll.operators import analytics as A
 from tillroll.operators import loading as L
 from tillroll.operators import maintenance as M
+from tillroll.operators.repair import load_repaired
 from tillroll.plans import analytics as analytics_jobs
 from tillroll.session import job_dir
 from tillroll.sources import csv_io, files
@@ -38,6 +39,44 @@ def load_refusal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.save_refusal(read_tables_as_given(spark, tables_dir, S.LOAD_ORDER), job_dir(spark, "load_refusal"))
 
 
+def load_repaired_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repairs the five tables, sets unsound rows aside and publishes the rest as one snapshot."""
+    frames = read_tables_as_given(spark, tables_dir, S.LOAD_ORDER)
+    return load_repaired(frames, job_dir(spark, "repaired_shop", "store"), uuid.uuid4().hex)
+
+
+def _repaired_sql() -> str:
+    """For each table, its distinct rows after repairs, then those without a fault, parents first."""
+    def spelling(column: str, known: tuple[str, ...]) -> str:
+        cases = " ".join(f"WHEN '{k.lower()}' THEN '{k}'" for k in known)
+        return f"CASE lower(trim({column})) {cases} ELSE {column} END"
+
+    matches = next(r.sql for r in S.RULES if r.name == "line_total_matches")
+    fixed = {S.ORDERS: {"status": spelling("status", S.ORDER_STATUSES), "payment_method": spelling("payment_method", S.PAYMENT_METHODS)},
+             S.ORDER_ITEMS: {"line_total": f"CASE WHEN NOT ({matches}) THEN CAST(round(quantity * unit_price * (1 - discount), 2) "
+                                           "AS DECIMAL(18,2)) ELSE line_total END"}}
+    steps, results = [], []
+    for t in S.LOAD_ORDER:
+        repair = fixed.get(t, {})
+        values = ", ".join(f"{repair.get(c, c)} AS {c}" for c in S.SCHEMAS[t].fieldNames())
+        changed = " OR ".join(f"({v}) IS DISTINCT FROM {c}" for c, v in repair.items()) or "false"
+        faults = [f"{c} IS NULL" for c in S.NOT_NULL_COLUMNS[t]] + [f"coalesce(NOT ({r.sql}), false)" for r in S.rules_for(t)]
+        faults += [f"{fk.child_column} NOT IN (SELECT {fk.parent_column} FROM sound_{fk.parent_table})"
+                   for fk in S.FOREIGN_KEYS if fk.child_table == t]
+        if t == S.CUSTOMERS:
+            faults.append(f"email IN (SELECT email FROM fixed_{t} WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+        steps += [f"fixed_{t} AS (SELECT {values}, {changed} AS repaired FROM (SELECT DISTINCT * FROM {t}))",
+                  f"sound_{t} AS (SELECT * FROM fixed_{t} WHERE NOT ({' OR '.join(faults)}))"]
+        results.append(f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+                       f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM fixed_{t}) AS copies_dropped, "
+                       f"(SELECT count(*) FROM fixed_{t}) - count(*) AS rows_rejected, count(*) AS rows_loaded, "
+                       f"count(*) FILTER (WHERE repaired) AS rows_repaired FROM sound_{t}")
+    return "WITH " + ",\n".join(steps) + "\n" + "\nUNION ALL ".join(results)
+
+
+LOAD_REPAIRED_SHOP_SQL = _repaired_sql()
+
+
 def _refusal_sql() -> str:
     """A query for each check of each table."""
     parts = []
