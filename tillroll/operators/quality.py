@@ -177,9 +177,12 @@ def reviews_before_order(reviews: DataFrame, items: DataFrame, orders: DataFrame
     """
     o = distinct_orders(orders, "customer_id", "order_date").where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    bought = (distinct_lines(items, "order_id", "product_id").join(o, "order_id")
+    reviewed = reviews.select("product_id", "customer_id").distinct()
+    bought = (items.select("order_item_id", "order_id", "product_id").join(o, "order_id")
+              .dropDuplicates(["order_id", "order_item_id"])  # copies share their order, so this needs no further shuffle
               .groupBy("product_id", "customer_id", F.col("order_date").alias("day"))
-              .agg(F.count(F.lit(1)).alias("lines")))
+              .agg(F.count(F.lit(1)).alias("lines"))
+              .join(reviewed, ["product_id", "customer_id"], "left_semi"))
     events = bought.select("product_id", "customer_id", "day", "lines", F.lit(1).alias("kind"),
                            F.lit(None).cast("long").alias("review_id"))
     rv = reviews.where(F.col("review_date").isNotNull() & F.col("product_id").isNotNull()
@@ -417,6 +420,19 @@ def column_statistics(frames: Mapping[str, DataFrame], tables: tuple[str, ...] =
     return out
 
 
+def _matched_keys(frames: Mapping[str, DataFrame], fk: S.ForeignKey) -> DataFrame:
+    """Per key of a relationship: its child ``rows`` and its ``parents``, NULL where there are none; for orders as
+    children also the ``orders`` without repeats."""
+    children, one = frames[fk.child_table], F.count(F.lit(1))
+    if fk.child_table == S.ORDERS:
+        children = (children.groupBy(fk.child_column, "order_id").agg(one.alias("copies"))
+                    .groupBy(fk.child_column).agg(F.sum("copies").alias("rows"), one.alias("orders")))
+    else:
+        children = children.groupBy(fk.child_column).agg(one.alias("rows"))
+    parents = frames[fk.parent_table].groupBy(F.col(fk.parent_column).alias(fk.child_column)).agg(one.alias("parents"))
+    return children.join(parents, fk.child_column, "full")
+
+
 def data_quality_report(frames: Mapping[str, DataFrame]) -> DataFrame:
     """One long table of the audit after a load: row counts, date ranges, orphans, business-rule
     violations and anomalies, each with a severity and a pass flag; every check is always present."""
@@ -443,9 +459,21 @@ def data_quality_report(frames: Mapping[str, DataFrame]) -> DataFrame:
         if column:
             rows.append(F.struct(*row(f"dates:{table}.{column}", "info", F.col("dv"), F.col("lo"), F.col("hi"))))
         parts.append(stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
+    # Missing parents and parents without children come from one join of row counts per key.
+    childless = {(S.ORDER_ITEMS, "product_id"): ("products_without_sales", F.sum(F.when(F.col("rows").isNull(), F.col("parents")))),
+                 (S.ORDERS, "customer_id"): ("customers_without_orders", F.sum(F.when(F.col("rows").isNull(), F.col("parents")))),
+                 (S.ORDER_ITEMS, "order_id"): ("orders_without_items", F.count_if(F.col("rows").isNull()))}
     for fk in S.FOREIGN_KEYS:
-        count = _orphan_count(frames[fk.child_table], fk.child_column, frames[fk.parent_table], fk.parent_column)
-        parts.append(count.select(*row(f"orphans:{fk.child_table}.{fk.child_column}", "error", F.col("orphan_rows"))))
+        orphan = F.col("parents").isNull()
+        checks = {f"orphans:{fk.child_table}.{fk.child_column}": ("error", F.sum(F.when(orphan, F.col("rows"))))}
+        if (fk.child_table, fk.child_column) in childless:
+            name, value = childless[fk.child_table, fk.child_column]
+            checks[name] = ("anomaly", value)
+        if fk.child_table == S.ORDERS:
+            checks["orders_without_customer"] = ("anomaly", F.sum(F.when(orphan, F.col("orders"))))
+        totals = _matched_keys(frames, fk).agg(*[value.alias(name) for name, (_, value) in checks.items()])
+        rows = [F.struct(*row(name, severity, F.coalesce(F.col(f"`{name}`"), F.lit(0)))) for name, (severity, _) in checks.items()]
+        parts.append(totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
 
     def counted(name: str, severity: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("v")).select(*row(name, severity, F.col("v")))
@@ -454,10 +482,6 @@ def data_quality_report(frames: Mapping[str, DataFrame]) -> DataFrame:
     parts.append(counted("margin_violations", "error", check_profit_margins(products)))
     parts.append(counted("line_total_violations", "error", check_line_totals(items)))
     parts.append(reviews_before_order(reviews, items, orders).select(*row("reviews_before_order", "warning", F.col("pair_count"))))
-    parts.append(counted("products_without_sales", "anomaly", products_without_sales(products, items)))
-    parts.append(counted("customers_without_orders", "anomaly", customers_without_orders(customers, orders)))
-    parts.append(counted("orders_without_items", "anomaly", orders_without_items(orders, items)))
-    parts.append(counted("orders_without_customer", "anomaly", orders_without_customer(orders, customers)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
