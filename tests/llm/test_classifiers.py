@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from math import isclose, log10
 
+from tillroll.llm import language_model
 from tillroll.llm.language import identify_language
 from tillroll.llm.language_model import score_documents
 from tillroll.llm.quality import drop_poor_documents, score_quality
@@ -65,3 +66,22 @@ def test_word_model_against_plain_sums(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), n)
         assert isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
+
+
+def test_word_model_has_the_pairs_of_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 1 << 12)
+    texts = {i: t for i, t, _ in _texts(60)} | {200 + i: f"rare{i % 40} pair{i % 40} word{i}" for i in range(80)}
+    tokens = {i: [*t.encode().lower().split(), b" "] for i, t in texts.items()}
+    learned = [ws for i, ws in tokens.items() if not _held_out(i, 7, 2)]
+    counts, pairs = Counter(w for ws in learned for w in ws), Counter(p for ws in learned for p in zip(ws, ws[1:]))
+    followers, n = Counter(a for a, _ in pairs), sum(counts.values())
+
+    def chance(a, b):
+        alone = (counts[b] + 1) / (n + len(counts) + 1)
+        return (max(pairs[a, b] - 0.75, 0) + 0.75 * followers[a] * alone) / counts[a] if counts[a] else alone
+
+    found = score_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own = tokens[r.doc_id]
+        assert isclose(r.score, sum(log10(chance(a, b)) for a, b in zip([None, *own], own)), rel_tol=1e-9)

@@ -1,106 +1,173 @@
 """Scores texts with a smoothed word bigram model that all training documents contribute to.
 
-The model is a weighted automaton. A word that often stands before others is a state with an arc for each follower it
-has more than by chance; a failure arc leads from it, at the cost of its backoff weight, to the root, whose arcs hold
-every word. A text is scored in one pass from left to right. Documents are dealt into blocks, and each block gets only
-the root arcs of its own words, so no task holds the whole vocabulary. The other arcs join words that each make up a
-set share of all tokens, which bounds their number at any corpus size.
+The model is a weighted automaton. Every word is a state with an arc for each word that follows it in a training
+document; a failure arc leads from it, at the cost of its backoff weight, to the root, whose arcs hold every word. A text
+is scored in one pass from left to right. Documents are packed into blocks, and each block gets only the states and arcs
+of its own words and pairs, so no task holds the whole model.
+
+Pairs are counted in shards. A pair is told by 64 bits of a hash, and its shard by 64 others, so that the pairs of one
+shard, whose number does not grow with the corpus, practically never share a key.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from math import log10
+from itertools import chain, count
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import held_out, stored, texts_of
 
-BLOCK_ROWS = 1 << 13
-STATE_SHARE = 1e-3  # of all tokens; at most 1,000 words reach it, and a million pairs of them
+BLOCK_BYTES, SHARD_BYTES = 1 << 23, 1 << 24  # of text per block and, on average, per shard
 DISCOUNT = 0.75
-END = b" "  # no word contains a space
-_NONE: dict = {}
-
-
-def tokens_of(text: str) -> list[bytes]:
-    """The words of a text, A to Z in lower case, and one end."""
-    return [*text.encode().lower().split(), END]
+END = b"\xff"  # no text contains this byte
+_NO_ID = np.iinfo(np.int64).max
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (add-one
     smoothed words) and ``score`` (the automaton's log10 probability of the text). A null text is empty: its end alone.
     Documents held out, a seventh of all, and those without an id are scored but not learned from."""
-    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_ROWS.bit_length() - 1)
-    texts = stored(texts_of(documents).select("doc_id", "text", held_out(7, 2).alias("held_out"), block.alias("block")), "texts")
-    same_word = Window.partitionBy("word")
-    words = stored(texts.select("text", "held_out", "block").mapInPandas(_count_words, "word binary, block long, n long").select(
-        "word", "block", F.sum("n").over(same_word).alias("n"), (F.row_number().over(same_word.orderBy("block")) == 1).alias("first")), "words")
-    tokens, types = words.where("first and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = {bytes(r.word): r.n for r in words.where(F.col("first") & (F.col("n") > 0) & (F.col("n") >= STATE_SHARE * tokens)).collect()}
-    pairs = texts.where("not held_out").select("text").mapInPandas(_pair_counter(set(common)), "a binary, b binary, n long")
-    states = _states([(bytes(a), bytes(b), n) for a, b, n in pairs.groupBy("a", "b").agg(F.sum("n")).collect()], common, tokens, types)
-
-    def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        root = {w: (log10((n + 1) / (tokens + types + 1)), n > 0, *states.get(w, (_NONE, 0.0))) for w, n in zip(words["word"], words["n"])}
-        rows = [_traverse(tokens_of(t), root) for t in texts["text"]]
-        found = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"], index=texts.index)
-        return pd.concat([texts[["doc_id", "held_out"]], found], axis=1).assign(train_tokens=tokens)[_COLUMNS]
+    texts = texts_of(documents).select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("doc_id"), "text", held_out(7, 2).alias("held_out"))
+    blocks = stored(texts.mapInPandas(_packed, "ids binary, held_out binary, n_bytes long, text binary").withColumn(
+        "block", F.monotonically_increasing_id()), "texts")
+    shards = max(1, (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // SHARD_BYTES)
+    by_block = blocks.groupBy("block")
 
-    return texts.groupBy("block").cogroup(words.select("block", "word", "n").groupBy("block")).applyInPandas(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield _Block(row).pairs(shards)
 
+    def words_of(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        return _Block(next(rows.itertuples())).word_counts(shards, totals)
 
-_COLUMNS = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    def score(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        return _Block(next(rows.itertuples())).scores(shards, found, tokens, types)
 
+    pairs = blocks.mapInPandas(pairs_of, "shard long, block long, keys binary, n binary")
+    totals = stored(pairs.groupBy("shard").applyInPandas(_totals, "shard long, block long, totals binary, own binary"), "pairs")
+    same_word = Window.partitionBy("word")
+    words = stored(by_block.cogroup(totals.groupBy("block")).applyInPandas(words_of, "word binary, block long, n long, followers long").select(
+        "word", "block", F.sum("n").over(same_word).alias("n"), F.sum("followers").over(same_word).alias("followers"),
+        (F.row_number().over(same_word.orderBy("block")) == 1).alias("first")), "words")
+    tokens, types = words.where("first and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    found = words.select("block", "word", "n", "followers").unionByName(totals.select("block", "shard", "totals"), allowMissingColumns=True)
+    scored = by_block.cogroup(found.groupBy("block")).applyInPandas(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumn("doc_id", F.expr(f"nullif(doc_id, {_NO_ID})"))
 
-def _traverse(tokens: list[str], root: dict) -> tuple[int, int, float, float]:
-    known, base, score = 0, 0.0, 0.0
-    arcs, backoff = _NONE, 0.0
-    for token in tokens:
-        weight, seen, next_arcs, next_backoff = root[token]
-        known += seen
-        base += weight
-        score += arcs[token] if token in arcs else backoff + weight
-        arcs, backoff = next_arcs, next_backoff
-    return len(tokens), known, base, score
 
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts in lower case, each with its end, joined and compressed to one row per block."""
+    def block() -> pd.DataFrame:
+        text = b"".join(texts)
+        return pd.DataFrame([(np.array(ids, np.int64).tobytes(), np.array(out, bool).tobytes(), len(text), pa.compress(text, "zstd", asbytes=True))],
+                            columns=["ids", "held_out", "n_bytes", "text"])
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every word of each block, with its count in training documents."""
+    ids, out, texts, size = [], [], [], 0
     for batch in batches:
-        for block, rows in batch.groupby("block"):
-            counts: Counter[bytes] = Counter()
-            for text, out in zip(rows["text"], rows["held_out"]):
-                counts.update(dict.fromkeys(tokens_of(text), 0) if out else tokens_of(text))
-            yield pd.DataFrame({"word": list(counts), "block": block, "n": list(counts.values())})
-
-
-def _pair_counter(common: set[bytes]):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs: Counter[tuple[bytes | None, bytes | None]] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                tokens = [t if t in common else None for t in tokens_of(text)]
-                pairs.update(zip(tokens, tokens[1:]))
-        rows = [(a, b, n) for (a, b), n in pairs.items() if a and b]
-        yield pd.DataFrame(rows, columns=["a", "b", "n"]).astype({"a": object, "b": object, "n": "int64"})
-
-    return count
-
-
-def _states(pairs: list[tuple[bytes, bytes, int]], counts: dict[bytes, int], tokens: int, types: int) -> dict[bytes, tuple[dict[bytes, float], float]]:
-    """The arcs and the backoff weight of each state, by absolute discounting; a state's chances add up to one."""
-    followers: dict[bytes, dict[bytes, int]] = defaultdict(dict)
-    for a, b, n in pairs:
-        followers[a][b] = n
-    states = {}
-    for word, after in followers.items():
-        left = 1 - sum(n - DISCOUNT for n in after.values()) / counts[word]
-        arcs = {b: log10((n - DISCOUNT) / counts[word] + left * (counts[b] + 1) / (tokens + types + 1)) for b, n in after.items()}
-        states[word] = arcs, log10(left)
-    return states
+        for doc_id, held, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
+            ids.append(doc_id)
+            out.append(held)
+            texts.append(text.encode().lower() + END)
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES:
+                yield block()
+                ids, out, texts, size = [], [], [], 0
+    if ids:
+        yield block()
+
+
+class _Block:
+    """The words of a block and its pairs of neighbours, each numbered; the end of a text is word 0 and starts no pair."""
+
+    def __init__(self, row):
+        self.block, self.ids, self.held_out = row.block, np.frombuffer(row.ids, np.int64), np.frombuffer(row.held_out, bool)
+        texts = pa.decompress(row.text, row.n_bytes, "zstd", asbytes=True).split(END)[:-1]
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
+        numbers[END]
+        words = chain.from_iterable((*text.split(), END) for text in texts)  # never all at once
+        self.tokens = np.fromiter(map(numbers.__getitem__, words), np.int64)
+        self.words = list(numbers)
+        ends = np.flatnonzero(self.tokens == 0)
+        self.starts = np.append(0, ends[:-1] + 1)
+        self.lengths = ends + 1 - self.starts
+        self.learned = np.repeat(~self.held_out, self.lengths)
+        self.second = np.flatnonzero(self.tokens[:-1]) + 1  # where the second word of each pair stands
+        pairs, self.pair = np.unique(self.tokens[self.second - 1] * len(self.words) + self.tokens[self.second], return_inverse=True)
+        self.left, self.right = np.divmod(pairs, len(self.words))
+
+    def by_shard(self, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs in the order of shard and key, with both."""
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, self.words)), np.uint64).reshape(-1, 2)
+        key, other = (hashes[self.left] * _FACTOR + hashes[self.right]).T
+        shard = ((other >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+        order = np.lexsort((key, shard))
+        return order, shard[order], key[order]
+
+    def pairs(self, shards: int) -> pd.DataFrame:
+        order, shard, key = self.by_shard(shards)
+        n = np.bincount(self.pair[self.learned[self.second]], minlength=len(order))[order]
+        bounds = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(order)] if len(order) else [0]
+        rows = [(shard[a], self.block, _to_bytes(np.diff(key[a:b], prepend=np.uint64(0))), _to_bytes(n[a:b])) for a, b in zip(bounds, bounds[1:])]
+        return pd.DataFrame(rows, columns=["shard", "block", "keys", "n"])
+
+    def word_counts(self, shards: int, totals: pd.DataFrame) -> pd.DataFrame:
+        """The count in training of each word, and how many of its followers are counted in this block."""
+        order, *_ = self.by_shard(shards)
+        own = [np.frombuffer(o, bool) for o in totals.sort_values("shard")["own"]]
+        followers = np.bincount(self.left[order[np.concatenate([np.empty(0, bool), *own])]], minlength=len(self.words))
+        n = np.bincount(self.tokens[self.learned], minlength=len(self.words))
+        return pd.DataFrame({"word": self.words, "block": self.block, "n": n, "followers": followers})
+
+    def scores(self, shards: int, found: pd.DataFrame, tokens: int, types: int) -> pd.DataFrame:
+        """By absolute discounting; the chances of what follows a word add up to one."""
+        totals, words = found[found["word"].isna()].sort_values("shard"), found[found["word"].notna()]
+        at = dict(zip(words["word"], range(len(words))))
+        at = np.fromiter(map(at.__getitem__, self.words), np.int64, len(self.words))
+        n, followers = (words[c].to_numpy(np.int64)[at] for c in ("n", "followers"))
+        together = np.empty(len(self.left), np.int64)
+        together[self.by_shard(shards)[0]] = np.concatenate([np.empty(0, np.int64), *(_from_bytes(t).view(np.int64) for t in totals["totals"])])
+        chance = (n + 1) / (tokens + types + 1)
+        seen = np.maximum(n, 1)
+        left = np.where(n > 0, DISCOUNT * followers / seen, 1.0)  # for words that have not followed
+        arcs = np.log10(np.maximum(together - DISCOUNT, 0) / seen[self.left] + left[self.left] * chance[self.right])
+        base = np.log10(chance)[self.tokens]
+        score = base.copy()
+        score[self.second] = arcs[self.pair]
+        known, base, score = (np.add.reduceat(v, self.starts) for v in ((n > 0)[self.tokens].astype(np.int64), base, score))
+        return pd.DataFrame({"doc_id": self.ids, "held_out": self.held_out, "n_tokens": self.lengths, "n_known": known,
+                             "train_tokens": tokens, "base_score": base, "score": score})
+
+
+def _totals(shard: pd.DataFrame) -> pd.DataFrame:
+    """For each block, the counts of its pairs in all blocks, and which of the pairs that were learned are its own: each
+    belongs to one block."""
+    keys = [np.cumsum(_from_bytes(k)) for k in shard["keys"]]
+    bounds = np.cumsum([len(k) for k in keys])[:-1]
+    keys, n = np.concatenate(keys), np.concatenate([_from_bytes(c).view(np.int64) for c in shard["n"]])
+    order = np.argsort(keys, kind="stable")
+    new = np.append(True, np.diff(keys[order]) > 0)
+    totals, own = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
+    totals[order] = np.add.reduceat(n[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    own[order] = new
+    own &= totals > 0
+    return shard[["shard", "block"]].assign(
+        totals=[_to_bytes(t) for t in np.split(totals, bounds)], own=[o.tobytes() for o in np.split(own, bounds)])
+
+
+def _to_bytes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: the high bytes, mostly zero, compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
