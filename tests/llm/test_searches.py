@@ -62,6 +62,24 @@ def test_licences_by_notice_and_by_their_sentences(spark):
     assert found == [(1, "CC-BY-NC-4.0"), (2, "MIT"), (3, "GPL-3.0"), (6, "MIT"), (6, "MIT")]
 
 
+def test_licences_by_standard_headers_and_full_texts(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify\n{0}it under the terms of the GNU {1}General Public License as published by\n{0}the Free Software Foundation{2} either version {3} of the License, or\n{0}(at your option) any later version."
+    texts = {
+        "Apache-2.0": ['# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.',
+                       '"License" shall mean the terms and conditions for use, reproduction,\n      and distribution as defined by Sections 1 through 9 of this document.'],
+        "GPL-2.0": [gnu.format(" * ", "", ";", 2), "0. This License applies to any program or other work which contains\na notice placed by the copyright holder saying it may be distributed\nunder the terms of this General Public License."],
+        "GPL-3.0": [gnu.format("", "", ",", 3), '"This License" refers to version 3 of the GNU General Public License.'],
+        "LGPL-2.1": [gnu.format("", "Lesser ", ";", 2.1)],
+        "AGPL-3.0": [gnu.format("", "Affero ", ",", 3), '"This License" refers to version 3 of the GNU Affero General Public License.'],
+        "MIT": ["This project is licensed under the MIT License - see the LICENSE file for details."],
+        "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.".replace("\nL", " L"), '1.5. "Incompatible With Secondary Licenses"\n    means'],
+        "CC-BY-SA-4.0": ["Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Creative Commons Attribution-ShareAlike 4.0 International Public\nLicense"],
+    }
+    rows = [(i, text, licence) for i, (licence, text) in enumerate((k, t) for k, ts in texts.items() for t in ts)]
+    found = {(r.doc_id, r.licence) for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string, expected string")).collect()}
+    assert found == {(i, licence) for i, _, licence in rows}
+
+
 def test_leaks_with_other_names_and_numbers(spark):
     item = "In the morning Anna buys 12 red apples and then Anna gives 5 of the apples to a friend who lives near the old mill."
     benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")

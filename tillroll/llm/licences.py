@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import texts_of
 
+_CC_KINDS = {
+    "by": "attribution", "by-sa": "attribution-sharealike", "by-nd": "attribution-noderivatives", "by-nc": "attribution-noncommercial",
+    "by-nc-sa": "attribution-noncommercial-sharealike", "by-nc-nd": "attribution-noncommercial-noderivatives",
+}
 # Licences by the names that a short notice gives them, in normalised form.
 NAMES = {
     "Apache-2.0": ["apache license version 2.0", "apache license 2.0", "apache 2.0 license", "apache-2.0"],
@@ -20,16 +24,17 @@ NAMES = {
     "BSD-2-Clause": ["bsd 2-clause license", "simplified bsd license", "bsd-2-clause"],
     "BSD-3-Clause": ["bsd 3-clause license", "new bsd license", "modified bsd license", "bsd-3-clause"],
     "ISC": ["isc license", "isc"],
-    "GPL-2.0": ["gnu general public license version 2", "gnu gpl version 2", "gpl-2.0", "gplv2", "gpl-2.0-only", "gpl-2.0-or-later"],
-    "GPL-3.0": ["gnu general public license version 3", "gnu gpl version 3", "gpl-3.0", "gplv3", "gpl-3.0-only", "gpl-3.0-or-later"],
-    "LGPL-3.0": ["gnu lesser general public license version 3", "lgpl-3.0", "lgplv3"],
-    "AGPL-3.0": ["gnu affero general public license version 3", "agpl-3.0", "agplv3"],
+    "GPL-2.0": ["gnu general public license version 2", "gnu general public license version 2.0", "gnu general public license v2", "gnu general public license v2.0", "gnu gpl version 2", "gpl-2.0", "gplv2", "gpl-2.0-only", "gpl-2.0-or-later"],
+    "GPL-3.0": ["gnu general public license version 3", "gnu general public license version 3.0", "gnu general public license v3", "gnu general public license v3.0", "gnu gpl version 3", "gpl-3.0", "gplv3", "gpl-3.0-only", "gpl-3.0-or-later"],
+    "LGPL-2.1": ["gnu lesser general public license version 2.1", "lgpl-2.1", "lgplv2.1", "lgpl-2.1-only", "lgpl-2.1-or-later"],
+    "LGPL-3.0": ["lgpl-3.0-only", "lgpl-3.0-or-later", "gnu lesser general public license version 3", "lgpl-3.0", "lgplv3"],
+    "AGPL-3.0": ["agpl-3.0-only", "agpl-3.0-or-later", "gnu affero general public license version 3", "agpl-3.0", "agplv3"],
     "MPL-2.0": ["mozilla public license version 2.0", "mozilla public license 2.0", "mpl-2.0"],
     "Unlicense": ["unlicense"],
     "CC0-1.0": ["cc0 1.0", "cc0-1.0", "cc0"],
 } | {
-    f"CC-{kind.upper()}-{version}": [f"cc {kind} {version}", f"cc-{kind}-{version}", f"creative commons {kind} {version} license"]
-    for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd") for version in ("3.0", "4.0")
+    f"CC-{kind.upper()}-{version}": [f"cc {kind} {version}", f"cc-{kind}-{version}", f"creative commons {kind} {version}", f"creative commons {words} {version}"]
+    for kind, words in _CC_KINDS.items() for version in ("3.0", "4.0")
 }
 
 # Sentences of licence texts, in lower case and without marks, each with its identifier.
@@ -48,6 +53,22 @@ SENTENCES = {
     "this is free and unencumbered software released into public domain": "public-domain",
 }
 
+# What only the full text of a licence says, in the same form; a sentence that begins so stands for the text.
+FULL_TEXTS = {
+    "license shall mean terms and conditions for use reproduction": "Apache-2.0",
+    "this license applies to any program or other work which contains notice placed by": "GPL-2.0",
+    "this license refers to version 3 of gnu general public license": "GPL-3.0",
+    "this license agreement applies to any software library or other program which contains notice placed by": "LGPL-2.1",
+    "as used herein this license refers to version 3 of gnu lesser general public license": "LGPL-3.0",
+    "this license refers to version 3 of gnu affero general public license": "AGPL-3.0",
+    "incompatible with secondary licenses means": "MPL-2.0",
+    "this source code form is subject to terms of mozilla public": "MPL-2.0",
+    "cc0 1.0 universal": "CC0-1.0",
+} | {
+    f"{start}{words} {version}": f"CC-{kind.upper()}-{number}" for kind, words in _CC_KINDS.items()
+    for start, version, number in (("creative commons ", "4.0 international", "4.0"), ("", "3.0 unported", "3.0"))
+}
+
 # Each rule names the licence that a sequence of identifiers stands for. The longest rule that fits counts.
 RULES = [
     ("MIT", ["grant-free", "keep-notice"]),
@@ -56,11 +77,19 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["notice:Apache-2.0", "apache-comply"]),
     ("Unlicense", ["public-domain"]),
+    # The header of GNU licences often gives the version in a sentence of its own.
+    *((f"{short}-{version if '.' in version else version + '.0'}", [f"gnu:{kind}", f"version:{version}"])
+      for short, kind, version in (("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "lesser", "2.1"), ("LGPL", "lesser", "3"), ("AGPL", "affero", "3"))),
     *((name, [f"notice:{name}"]) for name in NAMES),
+    *((name, [f"text:{name}"]) for name in sorted(set(FULL_TEXTS.values()))),
 ]
 _MENTIONS = r"(?i)licen[sc]e|spdx|permission|redistribut|public domain"
-# A line that goes on in lower case belongs to the sentence before it.
-_SENTENCE_END = r"(?<=[.;!?])\s+(?=\S)|\s*\n\s*(?![a-z\s])"
+# A line that goes on in lower case, also after the mark of a comment, belongs to the sentence before it.
+_SENTENCE_END = r"(?<=[.;!?])\s+(?=\S)|\s*\n\s*(?!([*#/]+ +)?[a-z\s])"
+
+
+def _any_of(phrases) -> str:
+    return "|".join(map(re.escape, sorted(phrases, key=len, reverse=True)))
 
 
 def normalised_sentence(sentence: Column) -> Column:
@@ -68,8 +97,13 @@ def normalised_sentence(sentence: Column) -> Column:
     steps = [
         (r"[\"'“”‘’*#|/]{2,}|[\"“”‘’*#|]", " "), (r"[,()\[\]]|[.;:!?]+(?=\s|$)", " "), (r"\b(the|a|an) ", " "), (r"\s+", " "),
         (r"^ ?(\d+ |- |[a-z] )?", ""), (r"^neither name of .* nor names of (its|their) contributors may be used to endorse .*", "bsd-endorse"),
-        (r"^.*\b(licensed|released|distributed|available|published) (under|according to) (terms of )?", "notice "),
-        (r"^spdx-license-identifier (\S+).*", "notice $1"), (r" $", ""),
+        (rf"^({_any_of(FULL_TEXTS)})\b.*", "text $1"),
+        (r"^.*\b(licensed|released|distributed|available|published|modify it) (under|according to) (terms of )?", "notice "),
+        (r"^spdx-license-identifier (\S+).*", "notice $1"),
+        (r"^notice (gnu (lesser |affero )?general public license) as published by .*\b(version \d(\.\d)?) .*", "notice $1 $3"),
+        (r"^notice gnu (lesser |affero |)general public license as published by .*", "gnu:$1"),
+        (r"^(free software foundation )?(either )?version (\d(\.\d)?) of license .*", "version:$3"),
+        (rf"^notice ({_any_of(n for names in NAMES.values() for n in names)}) .*", "notice $1"), (r" $", ""),
     ]
     text = F.concat(F.lower(sentence), F.lit(" "))
     for pattern, by in steps:
@@ -82,11 +116,12 @@ def find_licences(documents: DataFrame) -> DataFrame:
 
     Documents without one have no row. A licence that occurs twice in a document has a row for each place.
     """
-    known = {re.sub(r"\b(the|a|an) ", "", s): i for s, i in SENTENCES.items()} | {f"notice {n}": f"notice:{licence}" for licence, names in NAMES.items() for n in names} | {"bsd-endorse": "bsd-endorse"}
+    known = {re.sub(r"\b(the|a|an) ", "", s): i for s, i in SENTENCES.items()} | {f"notice {n}": f"notice:{licence}" for licence, names in NAMES.items() for n in names}
+    known |= {f"text {s}": f"text:{licence}" for s, licence in FULL_TEXTS.items()} | {i: i for _, ids in RULES for i in ids if i.startswith(("bsd-endorse", "gnu:", "version:"))}
     identifiers = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     sentences = texts_of(documents).where(F.col("text").rlike(_MENTIONS)).withColumn("row", F.monotonically_increasing_id()).select(
         "doc_id", "row", F.posexplode(F.split("text", _SENTENCE_END)).alias("at", "sentence"))
-    named = sentences.where(F.col("sentence").rlike(_MENTIONS + "|copyright|source code|binary form")).select(
+    named = sentences.where(F.col("sentence").rlike(_MENTIONS + "|copyright|source code|binary form|creative commons|cc0|attribution")).select(
         "doc_id", "row", "at", identifiers[normalised_sentence(F.col("sentence"))].alias("id")).where("id is not null")
     ordered = named.groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(F.struct("at", "id"))).alias("found"))
     rules = F.array(*(F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, ids)).alias("ids")) for name, ids in sorted(RULES, key=lambda r: -len(r[1]))))
