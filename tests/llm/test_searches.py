@@ -91,6 +91,13 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    item = "Anna buys 12 apples at the market. Anna gives 5 of them away to her friends. Anna then eats one more on the way home. How many are left in the end?"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    documents = spark.createDataFrame([(1, "A question. " + item.replace("Anna", "Omar"))], "doc_id long, text string")
+    assert [r.share for r in find_leaks(documents, benchmark).collect()] == [1.0]
+
+
 def test_packed_pieces_hold_the_tokens_of_the_documents(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["One two, three.", None, "", "It's <|endoftext|> İI x\x1cy\xa0z 漢字 é é", "long text again " * 300, "long text again " * 300]

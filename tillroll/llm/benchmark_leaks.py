@@ -48,15 +48,18 @@ class _Codes(dict):
 _codes = _Codes()
 
 
-def template_windows(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+def template_windows(text: str, names_at_start: bool = False) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """The words of a text, which of them are placeholders, the hash of each window, and whether it has enough words.
 
-    A capital letter makes a name, except at the start of a sentence; a unit counts as one after a number.
+    A capital letter makes a name, at the start of a sentence only if ``names_at_start``; a unit counts as one after a
+    number.
     """
     words = text.split()
     codes = np.fromiter(map(_codes.__getitem__, words), dtype=np.uint64, count=len(words))
     kind, ends = codes & np.uint64(3), codes & np.uint64(_ENDS) > 0
     slot = kind == _NUM
+    if names_at_start:
+        slot |= kind == _CAPITAL
     slot[1:] |= (kind[1:] == _CAPITAL) & ~ends[:-1] | (kind[1:] == _UNIT) & (kind[:-1] == _NUM)
     codes = np.where(slot, kind, codes | np.uint64(7))
     n = max(0, len(words) - WINDOW_WORDS + 1)
@@ -105,17 +108,20 @@ def _bitmap(items: DataFrame) -> np.ndarray:
 
 
 def _windows_in(bitmap: np.ndarray | None):
+    """Each window, and once more with the capitalised words at sentence starts as names if it has any."""
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                words, slot, hashes, usable = template_windows(text)
-                if bitmap is not None:
-                    bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    usable = usable & (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0)
-                for at in usable.nonzero()[0].tolist():
-                    values = [words[k].strip(_EDGES).lower() for k in range(at, at + WINDOW_WORDS) if slot[k]]
-                    rows.append((doc_id, at, int(hashes[at].view(np.int64)), values))
+                plain = template_windows(text)
+                words, slot, hashes, usable = template_windows(text, names_at_start=True)
+                for words, slot, hashes, usable in (plain, (words, slot, hashes, usable & (hashes != plain[2]))):
+                    if bitmap is not None:
+                        bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                        usable = usable & (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0)
+                    for at in usable.nonzero()[0].tolist():
+                        values = [words[k].strip(_EDGES).lower() for k in range(at, at + WINDOW_WORDS) if slot[k]]
+                        rows.append((doc_id, at, int(hashes[at].view(np.int64)), values))
             yield pd.DataFrame(rows, columns=["doc_id", "at", "window", "slots"]).astype({"doc_id": batch["doc_id"].dtype})
 
     return windows
