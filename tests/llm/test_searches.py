@@ -98,6 +98,15 @@ def test_leaks_with_other_names_at_sentence_starts(spark):
     assert [r.share for r in find_leaks(documents, benchmark).collect()] == [1.0]
 
 
+def test_leaks_with_equal_numbers_changed_apart_and_one_name_edited(spark):
+    pets = "there are 3 cats and 3 dogs in the yard behind the house and all of them want to be fed"
+    story = "in the morning Anna goes to the market " + "and buys a lot of bread and milk for the whole family " * 3 + "before Anna walks home again with all of it in a large bag"
+    benchmark = spark.createDataFrame([(1, pets), (2, story)], "item_id long, text string")
+    rows = [(1, pets.replace("3 cats", "4 cats").replace("3 dogs", "5 dogs")), (2, story.replace("before Anna", "before Omar"))]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2)]
+
+
 def test_packed_pieces_hold_the_tokens_of_the_documents(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["One two, three.", None, "", "It's <|endoftext|> İI x\x1cy\xa0z 漢字 é é", "long text again " * 300, "long text again " * 300]

@@ -1,12 +1,14 @@
 """Finds benchmark items in documents, also when their numbers, names or units were changed.
 
 Texts become templates: numbers, names and units are replaced by typed placeholders. Windows of five words are matched
-by hash, and a match counts if each value of the item is replaced by one and the same value all along the passage.
+by hash. A match counts if its names and units are those of the item, or the ones that mostly replace them in the passage.
+Numbers may differ freely, as equal ones can have different roles.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,14 +83,28 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
         "window", F.col("doc_id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots")).distinct()
     hits = texts_of(documents).mapInPandas(_windows_in(_bitmap(items)), _WINDOWS)
     matches = hits.join(items, "window").withColumn("shift", F.col("at") - F.col("item_at"))
-    aligned = matches.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"))
-    consistent = F.size("values") == F.size(F.array_distinct(F.col("values.item_slots")))
-    found = aligned.where(consistent).select("doc_id", "item_id", F.explode("found").alias("at")).groupBy("doc_id", "item_id").agg(F.count_distinct("at").alias("found"))
+    aligned = matches.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_at", "item_slots", "slots")).alias("windows"))
+    found = aligned.select("doc_id", "item_id", F.explode(F.udf(_consistent, "array<int>")("windows")).alias("at")).groupBy("doc_id", "item_id").agg(F.count_distinct("at").alias("found"))
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
     return found.join(sizes, "item_id").select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share")).where(F.col("share") >= min_share)
 
 
+def _consistent(windows: list) -> list[int]:
+    """Where the windows begin that don't contradict the most frequent replacement of a name or unit."""
+    changed = [[(a, b) for a, b in zip(w.item_slots, w.slots) if a != b and not _NUMBER.fullmatch(a)] for w in windows]
+    if not any(changed):
+        return [w.item_at for w in windows]
+    counts = Counter(p for w in windows for p in zip(w.item_slots, w.slots))
+    for a, b in counts:
+        if a == b:  # a value at the edge is in fewer windows; one that is kept as often as replaced counts as kept
+            counts[a, b] += WINDOW_WORDS - 1
+    most: dict[str, int] = {}
+    for (value, _), n in counts.items():
+        most[value] = max(n, most.get(value, 0))
+    usual = {value: min(b for (a, b), n in counts.items() if a == value and n == most[value]) for value in {a for pairs in changed for a, _ in pairs}}
+    return [w.item_at for w, pairs in zip(windows, changed) if all(usual[a] == b for a, b in pairs)]
+
+
 def drop_leaking_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     return documents.join(find_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
