@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import benchmark_leaks, exact_duplicates, language, language_model, licences, near_duplicates, packing, personal_data, quality, repeated_text
+from tillroll.llm import (benchmark_leaks, exact_duplicates, language, language_model, licences, near_duplicates, packing,
+                          personal_data, quality, repeated_lines, repeated_text, source_divergence, vector_clusters)
 from tillroll.llm.corpus import read
 
 
@@ -58,3 +60,20 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identify_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, as learned from those that state theirs."""
     return language.identify_language(read(spark, tables_dir, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because other documents have them too, and a digest of what is left."""
+    kept = repeated_lines.drop_repeated_lines(read(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding and how close together the clusters are."""
+    found = vector_clusters.cluster(read(spark, tables_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", vector_clusters.centroid_digest()).drop("centroid")
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence.audit_sources(read(spark, tables_dir, "documents"))
