@@ -11,7 +11,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +27,11 @@ _TO_TERMS = bytes(c if c in _LETTERS else 32 for c in range(256)).lower()
 def term_counts(documents: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, ``n`` (occurrences) and ``documents`` that have it. Terms are runs of letters and of
     any characters beyond ASCII; only A to Z are made lower case."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict = defaultdict(lambda: (Counter(), Counter()))
         size = 0
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
                 terms = text.translate(_TO_TERMS).split()
                 occurrences, holders = groups[lang, source]
                 size -= len(holders)
@@ -45,14 +45,15 @@ def term_counts(documents: DataFrame) -> DataFrame:
         yield from _rows(groups)
 
     texts = _with_groups(documents).select("lang", "source", F.col("text").cast("binary").alias("text"))
-    return texts.mapInPandas(count, "lang string, source string, term binary, n long, documents long").groupBy(
+    return texts.mapInArrow(count, "lang string, source string, term binary, n long, documents long").groupBy(
         "lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
-def _rows(groups: dict) -> Iterator[pd.DataFrame]:
+def _rows(groups: dict) -> Iterator[pa.RecordBatch]:
     for (lang, source), (occurrences, holders) in groups.items():
-        yield pd.DataFrame({"lang": lang, "source": source, "term": list(occurrences), "n": list(occurrences.values()),
-                            "documents": [holders[t] for t in occurrences]})
+        columns = [pa.repeat(pa.scalar(lang), len(occurrences)), pa.repeat(pa.scalar(source), len(occurrences)), pa.array(list(occurrences), pa.binary()),
+                   pa.array(list(occurrences.values()), pa.int64()), pa.array([holders[t] for t in occurrences], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "documents"])
 
 
 def _with_groups(documents: DataFrame) -> DataFrame:
