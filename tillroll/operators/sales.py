@@ -123,7 +123,7 @@ def business_report_metrics(monthly: DataFrame, top_customers: DataFrame, orders
 
     money = "double(total_revenue)"
     months = monthly.agg(F.sum("total_revenue").alias("revenue"),
-                         F.expr("min(struct(-total_revenue AS lost, year_month))").alias("peak"),
+                         F.expr("min(struct(-total_revenue AS lost, year_month)) FILTER (WHERE total_revenue IS NOT NULL)").alias("peak"),
                          F.expr("max(struct(year_month, month_over_month_growth AS growth))").alias("last"))
     completed = distinct_orders(orders, "total_amount", completed_only=True).agg(F.sum("total_amount")).scalar()
     top = top_customers.agg(F.sum("total_revenue").alias("revenue")).withColumn("everyone", completed)

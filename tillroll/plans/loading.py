@@ -45,8 +45,9 @@ def load_repaired_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_repaired(frames, job_dir(spark, "repaired_shop", "store"), uuid.uuid4().hex)
 
 
-def _repaired_sql() -> str:
-    """For each table, its distinct rows after repairs, then those without a fault, parents first."""
+def _repaired_sql() -> tuple[str, str]:
+    """For each table, its distinct rows after repairs (``fixed_``), then those without a fault (``sound_``), parents
+    first; and the counts of both."""
     def spelling(column: str, known: tuple[str, ...]) -> str:
         cases = " ".join(f"WHEN '{k.lower()}' THEN '{k}'" for k in known)
         return f"CASE lower(trim({column})) {cases} ELSE {column} END"
@@ -71,10 +72,11 @@ def _repaired_sql() -> str:
                        f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM fixed_{t}) AS copies_dropped, "
                        f"(SELECT count(*) FROM fixed_{t}) - count(*) AS rows_rejected, count(*) AS rows_loaded, "
                        f"count(*) FILTER (WHERE repaired) AS rows_repaired FROM sound_{t}")
-    return "WITH " + ",\n".join(steps) + "\n" + "\nUNION ALL ".join(results)
+    return "WITH " + ",\n".join(steps), "\nUNION ALL ".join(results)
 
 
-LOAD_REPAIRED_SHOP_SQL = _repaired_sql()
+REPAIRED_TABLES_SQL, _REPAIRED_COUNTS_SQL = _repaired_sql()
+LOAD_REPAIRED_SHOP_SQL = f"{REPAIRED_TABLES_SQL}\n{_REPAIRED_COUNTS_SQL}"
 
 
 def _refusal_sql() -> str:

@@ -50,10 +50,10 @@ SELECT '{t}' AS table_name, '{k}' AS key_column, count(*) AS duplicate_keys,
        CAST(coalesce(sum(n), 0) AS BIGINT) AS duplicate_rows,
        (SELECT coalesce(list(k ORDER BY k), []::BIGINT[]) FROM (SELECT k FROM d_{t} ORDER BY k LIMIT 5)) AS sample_keys,
        count(*) = 0 AS passed
-FROM d_{t}""" for t, k in S.PRIMARY_KEYS.items())
+FROM d_{t}""" for t, k in S.PRIMARY_KEYS.items() if t in S.ALL_TABLES)
 CHECK_DUPLICATE_KEYS_SQL = "WITH " + ",\n".join(
     f"d_{t} AS (SELECT {k} AS k, count(*) AS n FROM {t} WHERE {k} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
-    for t, k in S.PRIMARY_KEYS.items()) + CHECK_DUPLICATE_KEYS_SQL
+    for t, k in S.PRIMARY_KEYS.items() if t in S.ALL_TABLES) + CHECK_DUPLICATE_KEYS_SQL
 
 
 def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:

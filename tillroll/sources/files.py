@@ -60,6 +60,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def listing(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The size and time of every file that matches ``pattern`` or lies below a folder that does."""
+    p, fs = _path(spark, pattern)
+    found = {}
+    for match in fs.globStatus(p) or ():
+        below = fs.listFiles(match.getPath(), True)
+        while below.hasNext():
+            status = below.next()
+            found[str(status.getPath())] = f"{status.getLen()}:{status.getModificationTime()}"
+    return found
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Deletes a folder this process created in the same run (never an input path)."""
     p, fs = _path(spark, path)

@@ -1,16 +1,18 @@
 """Streaming jobs over a folder of shop tables: each streams one table's file(s) to the end,
-then returns the maintained result. Work folders are named after the path of the source, so running a
-job again resumes from its checkpoint instead of counting rows twice."""
+then returns the maintained result. Running a job again resumes from its checkpoint and reads new files only. If a file
+that was read has changed or is gone, the job starts anew, as its rows can't be taken back."""
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
 from tillroll.session import job_dir
+from tillroll.sources import files
 from tillroll.sources.tables import table_path
 from tillroll.streaming import feeds
 
@@ -19,8 +21,21 @@ def _source(tables_dir: str, table: str) -> str:
     return os.path.join(tables_dir, f"{table}*.parquet")
 
 
-def _work(spark: SparkSession, name: str, tables_dir: str, table: str) -> str:
-    return job_dir(spark, name, hashlib.sha256(table_path(tables_dir, table).encode()).hexdigest()[:16])
+def _work(spark: SparkSession, name: str, tables_dir: str, *tables: str) -> str:
+    """The folder of the job's last run if the files it read are as they were, else a new one."""
+    paths = "\n".join(table_path(tables_dir, t) for t in tables)
+    root = job_dir(spark, name, hashlib.sha256(paths.encode()).hexdigest()[:16])
+    there = {path: state for t in tables for path, state in files.listing(spark, _source(tables_dir, t)).items()}
+    runs = len(files.list_dirs(spark, root))
+    work, noted = f"{root}/{max(1, runs):06}", {}
+    notes = files.list_dirs(spark, f"{work}/inputs")
+    for note in notes:
+        noted |= json.loads(files.read_text(spark, f"{work}/inputs/{note}/files") or "{}")
+    if any(there.get(path) != state for path, state in noted.items()):
+        work, noted, notes = f"{root}/{runs + 1:06}", {}, []
+    if new := {path: state for path, state in there.items() if path not in noted}:
+        files.write_text(spark, f"{work}/inputs/{len(notes):06}/files", json.dumps(new))
+    return work
 
 
 def stream_latest_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +95,17 @@ SELECT product_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(line_total) AS DECIMAL(18,2)) AS revenue
 FROM (SELECT DISTINCT * FROM shop_order_items) GROUP BY 1
 """
+
+
+def stream_monthly_line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed orders, units and line revenue per month, as orders and their lines stream in separately."""
+    work = _work(spark, "stream_monthly_line_revenue", tables_dir, S.ORDERS, S.ORDER_ITEMS)
+    return feeds.monthly_line_revenue(spark, _source(tables_dir, S.ORDERS), _source(tables_dir, S.ORDER_ITEMS), work)
+
+
+STREAM_MONTHLY_LINE_REVENUE_SQL = """
+SELECT strftime(order_date, '%Y-%m') AS month, count(DISTINCT o.order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(line_total) AS DECIMAL(18,2)) AS revenue
+FROM (SELECT DISTINCT * FROM shop_orders) o JOIN (SELECT DISTINCT * FROM shop_order_items) l ON l.order_id = o.order_id
+WHERE status = 'Completed' AND order_date IS NOT NULL GROUP BY 1
+"""
