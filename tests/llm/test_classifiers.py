@@ -68,20 +68,36 @@ def test_word_model_against_plain_sums(spark):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
-def test_word_model_has_the_pairs_of_rare_words(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "SHARD_BYTES", 1 << 12)
-    texts = {i: t for i, t, _ in _texts(60)} | {200 + i: f"rare{i % 40} pair{i % 40} word{i}" for i in range(80)}
+def _walk(tokens, counts, total, types, pseudo_counts={2: 300.0, 3: 10.0}):
+    """One traversal of the automaton: a miss takes the failure arc to the state without the oldest word."""
+    def arc(state, word):
+        n, seen = len(state) + 1, counts[(*state, word)]
+        if not state:
+            return (seen + 1) / (total + types + 1)
+        return (seen + pseudo_counts[n] * (arc(state[1:], word))) / (counts[state] + pseudo_counts[n])
+
+    state, score = (), 0.0
+    for word in tokens:
+        while state and not counts[(*state, word)]:
+            score += log10(pseudo_counts[len(state) + 1] / (counts[state] + pseudo_counts[len(state) + 1]))
+            state = state[1:]
+        score += log10(arc(state, word))
+        state = (*state, word)[-2:] if counts[(*state, word)[-2:]] else (word,) if counts[word,] else ()
+    return score
+
+
+def test_word_model_walks_an_automaton_of_all_sequences(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 1 << 7)
+    texts = {i: t for i, t, _ in _texts(60)} | {200 + i: f"rare{i % 40} pair{i % 40} word{i % 50} Rare{i}" for i in range(80)} | {300: "", 301: "a " * 20_000}
     tokens = {i: [*t.encode().lower().split(), b" "] for i, t in texts.items()}
     learned = [ws for i, ws in tokens.items() if not _held_out(i, 7, 2)]
-    counts, pairs = Counter(w for ws in learned for w in ws), Counter(p for ws in learned for p in zip(ws, ws[1:]))
-    followers, n = Counter(a for a, _ in pairs), sum(counts.values())
-
-    def chance(a, b):
-        alone = (counts[b] + 1) / (n + len(counts) + 1)
-        return (max(pairs[a, b] - 0.75, 0) + 0.75 * followers[a] * alone) / counts[a] if counts[a] else alone
-
+    counts = Counter(s for ws in learned for n in (1, 2, 3) for s in zip(*(ws[k:] for k in range(n))))
+    total, types = sum(map(len, learned)), sum(len(s) == 1 for s in counts)
     found = score_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)).collect()
     assert len(found) == len(texts)
     for r in found:
-        own = tokens[r.doc_id]
-        assert isclose(r.score, sum(log10(chance(a, b)) for a, b in zip([None, *own], own)), rel_tol=1e-9)
+        assert isclose(r.score, _walk(tokens[r.doc_id], counts, total, types), rel_tol=1e-9)
+
+
+def test_word_model_of_an_empty_table(spark):
+    assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0

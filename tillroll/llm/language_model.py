@@ -1,12 +1,14 @@
-"""Scores texts with a smoothed word bigram model that all training documents contribute to.
+"""Scores texts with a smoothed model of one to three words that all training documents contribute to.
 
-The model is a weighted automaton. Every word is a state with an arc for each word that follows it in a training
-document; a failure arc leads from it, at the cost of its backoff weight, to the root, whose arcs hold every word. A text
-is scored in one pass from left to right. Documents are packed into blocks, and each block gets only the states and arcs
-of its own words and pairs, so no task holds the whole model.
+The model is a weighted automaton. Its states are the last words read: two of them, one, or none in the root. A state has an
+arc for each word that followed it in training. A failure arc leads to the state without the oldest word, at the cost of
+``p / (n + p)`` for a state seen ``n`` times, with ``p`` pseudo-counts for what the shorter state expects. So the chances of
+all that can follow a state add up to one. The state after each word is known from the words themselves, so a text's whole
+traversal is done with arrays, from the root's arcs to those of the longest states.
 
-Pairs are counted in shards. A pair is told by 64 bits of a hash, and its shard by 64 others, so that the pairs of one
-shard, whose number does not grow with the corpus, practically never share a key.
+Documents are packed into blocks of numbered words. A block sends each sequence of words once, as a number, to the shard that
+adds up its counts, and gets back the counts of its own sequences only, so that no task holds the whole model. The number of
+shards grows with the corpus, and so does what tells two sequences apart.
 """
 
 from __future__ import annotations
@@ -17,157 +19,162 @@ from itertools import chain, count
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import held_out, stored, texts_of
 
-BLOCK_BYTES, SHARD_BYTES = 1 << 23, 1 << 24  # of text per block and, on average, per shard
-DISCOUNT = 0.75
-END = b"\xff"  # no text contains this byte
+BLOCK_BYTES = 1 << 23  # of text
+SHARD_TOKENS = 1 << 20
+PSEUDO_COUNTS = {2: 300.0, 3: 10.0}  # by the words of a sequence; of those tried, good on documents held out
+KEY_BITS = 44  # of a sequence of several words within its shard; single words have all 64, less those of the shard
+END = b" "  # which no word is
 _NO_ID = np.iinfo(np.int64).max
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], dtype=np.uint64)
 
 
-def score_documents(documents: DataFrame) -> DataFrame:
+def score_documents(documents: DataFrame, pseudo_counts: dict[int, float] = PSEUDO_COUNTS) -> DataFrame:
     """Per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (add-one
     smoothed words) and ``score`` (the automaton's log10 probability of the text). A null text is empty: its end alone.
     Documents held out, a seventh of all, and those without an id are scored but not learned from."""
-    texts = texts_of(documents).select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("doc_id"), "text", held_out(7, 2).alias("held_out"))
-    blocks = stored(texts.mapInPandas(_packed, "ids binary, held_out binary, n_bytes long, text binary").withColumn(
+    texts = texts_of(documents).select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
+                                       held_out(7, 2).alias("held_out"))
+    blocks = stored(texts.mapInPandas(_packed, "ids binary, held_out binary, tokens binary, words binary, n_tokens long, learned long").withColumn(
         "block", F.monotonically_increasing_id()), "texts")
-    shards = max(1, (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // SHARD_BYTES)
-    by_block = blocks.groupBy("block")
+    tokens, learned = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
+    shard_bits = max(0, tokens // SHARD_TOKENS).bit_length()
 
-    def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield _Block(row).pairs(shards)
-
-    def words_of(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-        return _Block(next(rows.itertuples())).word_counts(shards, totals)
-
-    def score(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        return _Block(next(rows.itertuples())).scores(shards, found, tokens, types)
-
-    pairs = blocks.mapInPandas(pairs_of, "shard long, block long, keys binary, n binary")
-    totals = stored(pairs.groupBy("shard").applyInPandas(_totals, "shard long, block long, totals binary, own binary"), "pairs")
-    same_word = Window.partitionBy("word")
-    words = stored(by_block.cogroup(totals.groupBy("block")).applyInPandas(words_of, "word binary, block long, n long, followers long").select(
-        "word", "block", F.sum("n").over(same_word).alias("n"), F.sum("followers").over(same_word).alias("followers"),
-        (F.row_number().over(same_word.orderBy("block")) == 1).alias("first")), "words")
-    tokens, types = words.where("first and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    found = words.select("block", "word", "n", "followers").unionByName(totals.select("block", "shard", "totals"), allowMissingColumns=True)
-    scored = by_block.cogroup(found.groupBy("block")).applyInPandas(
+                yield _Block(row).counts(shard_bits)
+
+    def score(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        return _Block(next(rows.itertuples())).scores(shard_bits, totals, learned, types, pseudo_counts)
+
+    counts = blocks.mapInPandas(sequences, "words int, shard long, block long, keys binary, n binary")
+    totals = stored(counts.groupBy("words", "shard").applyInPandas(_totals, "words int, shard long, block long, totals binary, types long"), "sequences")
+    types = totals.where("words = 1").agg(F.coalesce(F.sum("types"), F.lit(0))).first()[0]
+    scored = blocks.groupBy("block").cogroup(totals.drop("types").groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("doc_id", F.expr(f"nullif(doc_id, {_NO_ID})"))
 
 
 def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts in lower case, each with its end, joined and compressed to one row per block."""
+    """The words of many texts as numbers, with a hash of each word; every text ends in word 0."""
     def block() -> pd.DataFrame:
-        text = b"".join(texts)
-        return pd.DataFrame([(np.array(ids, np.int64).tobytes(), np.array(out, bool).tobytes(), len(text), pa.compress(text, "zstd", asbytes=True))],
-                            columns=["ids", "held_out", "n_bytes", "text"])
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+        sizes = np.array([len(t) for t in tokens])
+        learned = int(sizes[~np.array(out, bool)].sum())
+        row = np.array(ids, np.int64).tobytes(), np.array(out, bool).tobytes(), _to_bytes(np.concatenate(tokens)), hashes.tobytes(), int(sizes.sum()), learned
+        return pd.DataFrame([row], columns=["ids", "held_out", "tokens", "words", "n_tokens", "learned"])
+
+    def start() -> tuple:
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
+        numbers[END]
+        return [], [], [], 0, numbers
 
-    ids, out, texts, size = [], [], [], 0
+    ids, out, tokens, size, numbers = start()
     for batch in batches:
         for doc_id, held, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
             ids.append(doc_id)
             out.append(held)
-            texts.append(text.encode().lower() + END)
-            size += len(texts[-1])
+            tokens.append(np.fromiter(map(numbers.__getitem__, chain(text.lower().split(), (END,))), np.uint32))
+            size += len(text)
             if size >= BLOCK_BYTES:
                 yield block()
-                ids, out, texts, size = [], [], [], 0
+                ids, out, tokens, size, numbers = start()
     if ids:
         yield block()
 
 
 class _Block:
-    """The words of a block and its pairs of neighbours, each numbered; the end of a text is word 0 and starts no pair."""
-
     def __init__(self, row):
         self.block, self.ids, self.held_out = row.block, np.frombuffer(row.ids, np.int64), np.frombuffer(row.held_out, bool)
-        texts = pa.decompress(row.text, row.n_bytes, "zstd", asbytes=True).split(END)[:-1]
-        numbers: dict[bytes, int] = defaultdict(count().__next__)
-        numbers[END]
-        words = chain.from_iterable((*text.split(), END) for text in texts)  # never all at once
-        self.tokens = np.fromiter(map(numbers.__getitem__, words), np.int64)
-        self.words = list(numbers)
+        self.tokens, self.words = _from_bytes(row.tokens, np.uint32), np.frombuffer(row.words, np.uint64)
         ends = np.flatnonzero(self.tokens == 0)
         self.starts = np.append(0, ends[:-1] + 1)
         self.lengths = ends + 1 - self.starts
         self.learned = np.repeat(~self.held_out, self.lengths)
-        self.second = np.flatnonzero(self.tokens[:-1]) + 1  # where the second word of each pair stands
-        pairs, self.pair = np.unique(self.tokens[self.second - 1] * len(self.words) + self.tokens[self.second], return_inverse=True)
-        self.left, self.right = np.divmod(pairs, len(self.words))
-
-    def by_shard(self, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs in the order of shard and key, with both."""
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, self.words)), np.uint64).reshape(-1, 2)
-        key, other = (hashes[self.left] * _FACTOR + hashes[self.right]).T
-        shard = ((other >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
-        order = np.lexsort((key, shard))
-        return order, shard[order], key[order]
-
-    def pairs(self, shards: int) -> pd.DataFrame:
-        order, shard, key = self.by_shard(shards)
-        n = np.bincount(self.pair[self.learned[self.second]], minlength=len(order))[order]
-        bounds = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(order)] if len(order) else [0]
-        rows = [(shard[a], self.block, _to_bytes(np.diff(key[a:b], prepend=np.uint64(0))), _to_bytes(n[a:b])) for a, b in zip(bounds, bounds[1:])]
-        return pd.DataFrame(rows, columns=["shard", "block", "keys", "n"])
-
-    def word_counts(self, shards: int, totals: pd.DataFrame) -> pd.DataFrame:
-        """The count in training of each word, and how many of its followers are counted in this block."""
-        order, *_ = self.by_shard(shards)
-        own = [np.frombuffer(o, bool) for o in totals.sort_values("shard")["own"]]
-        followers = np.bincount(self.left[order[np.concatenate([np.empty(0, bool), *own])]], minlength=len(self.words))
-        n = np.bincount(self.tokens[self.learned], minlength=len(self.words))
-        return pd.DataFrame({"word": self.words, "block": self.block, "n": n, "followers": followers})
-
-    def scores(self, shards: int, found: pd.DataFrame, tokens: int, types: int) -> pd.DataFrame:
-        """By absolute discounting; the chances of what follows a word add up to one."""
-        totals, words = found[found["word"].isna()].sort_values("shard"), found[found["word"].notna()]
-        at = dict(zip(words["word"], range(len(words))))
-        at = np.fromiter(map(at.__getitem__, self.words), np.int64, len(self.words))
-        n, followers = (words[c].to_numpy(np.int64)[at] for c in ("n", "followers"))
-        together = np.empty(len(self.left), np.int64)
-        together[self.by_shard(shards)[0]] = np.concatenate([np.empty(0, np.int64), *(_from_bytes(t).view(np.int64) for t in totals["totals"])])
-        chance = (n + 1) / (tokens + types + 1)
-        seen = np.maximum(n, 1)
-        left = np.where(n > 0, DISCOUNT * followers / seen, 1.0)  # for words that have not followed
-        arcs = np.log10(np.maximum(together - DISCOUNT, 0) / seen[self.left] + left[self.left] * chance[self.right])
-        base = np.log10(chance)[self.tokens]
-        score = base.copy()
-        score[self.second] = arcs[self.pair]
-        known, base, score = (np.add.reduceat(v, self.starts) for v in ((n > 0)[self.tokens].astype(np.int64), base, score))
-        return pd.DataFrame({"doc_id": self.ids, "held_out": self.held_out, "n_tokens": self.lengths, "n_known": known,
+        # How many words of its own text stand before each word.
+        self.before = np.arange(len(self.tokens), dtype=np.uint32) - np.repeat(self.starts, self.lengths).astype(np.uint32)
+
+    def sequences(self, words: int, shard_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where sequences of so many words end, their distinct numbers in order, and the place of each in these."""
+        at = np.flatnonzero(self.before >= words - 1)
+        if words == 1:
+            order = np.argsort(self.words)
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order))
+            return at, self.words[order], rank[self.tokens]
+        numbers = self.words[self.tokens[at]]
+        for back in range(1, words):
+            numbers = _mixed(numbers * _ODD[0] + self.words[self.tokens[at - back]])
+        numbers >>= np.uint64(64 - min(64, KEY_BITS + shard_bits))
+        return at, *np.unique(numbers, return_inverse=True)
+
+    def counts(self, shard_bits: int) -> pd.DataFrame:
+        rows = []
+        for words in (1, 2, 3):
+            at, numbers, place = self.sequences(words, shard_bits)
+            n = np.bincount(place[self.learned[at]], minlength=len(numbers)).astype(np.uint32)
+            shard = numbers >> np.uint64(_key_bits(words, shard_bits)) if shard_bits else np.zeros(len(numbers), np.uint64)
+            bounds = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(numbers)] if len(numbers) else [0]
+            rows += [(words, int(shard[a]), self.block, _to_bytes(np.diff(numbers[a:b], prepend=np.uint64(0))), _to_bytes(n[a:b]))
+                     for a, b in zip(bounds, bounds[1:])]
+        return pd.DataFrame(rows, columns=["words", "shard", "block", "keys", "n"])
+
+    def scores(self, shard_bits: int, totals: pd.DataFrame, tokens: int, types: int, pseudo_counts: dict[int, float]) -> pd.DataFrame:
+        found = {words: np.concatenate([_from_bytes(t, np.int64) for t in rows.sort_values("shard")["totals"]]) for words, rows in totals.groupby("words")}
+        at, _, place = self.sequences(1, shard_bits)
+        seen = found[1][place]  # how often the sequence that ends at each word was seen
+        known = seen > 0
+        chance = (seen + 1) / (tokens + types + 1)
+        base = np.log10(chance)
+        for words, pseudo in pseudo_counts.items():
+            at, _, place = self.sequences(words, shard_bits)
+            state = seen[at - 1]
+            longer = found[words][place] if len(at) else state
+            failure = pseudo / (state + pseudo)
+            chance[at] = longer / (state + pseudo) + failure * chance[at]
+            seen = np.zeros(len(seen), np.int64)
+            seen[at] = longer
+        n_known, base, score = (np.add.reduceat(v, self.starts) for v in (known.astype(np.int64), base, np.log10(chance)))
+        return pd.DataFrame({"doc_id": self.ids, "held_out": self.held_out, "n_tokens": self.lengths, "n_known": n_known,
                              "train_tokens": tokens, "base_score": base, "score": score})
 
 
+def _key_bits(words: int, shard_bits: int) -> int:
+    return 64 - shard_bits if words == 1 else min(64 - shard_bits, KEY_BITS)
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    numbers ^= numbers >> np.uint64(32)
+    numbers *= _ODD[1]
+    numbers ^= numbers >> np.uint64(29)
+    return numbers
+
+
 def _totals(shard: pd.DataFrame) -> pd.DataFrame:
-    """For each block, the counts of its pairs in all blocks, and which of the pairs that were learned are its own: each
-    belongs to one block."""
-    keys = [np.cumsum(_from_bytes(k)) for k in shard["keys"]]
+    """For each block, the counts of its sequences in all blocks; the first row has the number of those that were learned."""
+    keys = [np.cumsum(_from_bytes(k, np.uint64)) for k in shard["keys"]]
     bounds = np.cumsum([len(k) for k in keys])[:-1]
-    keys, n = np.concatenate(keys), np.concatenate([_from_bytes(c).view(np.int64) for c in shard["n"]])
-    order = np.argsort(keys, kind="stable")
+    keys, n = np.concatenate(keys), np.concatenate([_from_bytes(c, np.uint32) for c in shard["n"]])
+    order = np.argsort(keys)
     new = np.append(True, np.diff(keys[order]) > 0)
-    totals, own = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
-    totals[order] = np.add.reduceat(n[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-    own[order] = new
-    own &= totals > 0
-    return shard[["shard", "block"]].assign(
-        totals=[_to_bytes(t) for t in np.split(totals, bounds)], own=[o.tobytes() for o in np.split(own, bounds)])
+    sums = np.add.reduceat(n[order], np.flatnonzero(new), dtype=np.int64)
+    totals = np.empty(len(keys), np.int64)
+    totals[order] = sums[np.cumsum(new) - 1]
+    types = np.zeros(len(shard), np.int64)
+    types[0] = (sums > 0).sum()
+    return shard[["words", "shard", "block"]].assign(totals=[_to_bytes(t) for t in np.split(totals, bounds)], types=types)
 
 
 def _to_bytes(values: np.ndarray) -> bytes:
     """The first bytes of all values, then the second ones and so on: the high bytes, mostly zero, compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _from_bytes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+def _from_bytes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()

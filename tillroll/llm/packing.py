@@ -25,6 +25,7 @@ PART_PIECES = 16_384
 MAX_EXCHANGES = 3
 KNOWN_WORDS = 1_000_000  # how many words a task keeps with their ids
 END_ID = 0
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -42,10 +43,11 @@ class WordTokens:
         words = text.encode().split()
         new = {w for w in words if w not in self.known}
         if new:
-            stems = {w[:-1] if w[-1] in b".," and w[:-1].decode().isalpha() else w for w in new}
-            self._learn([w for w in stems if w not in self.known])
-            for w in new - stems:
-                self.known[w] = self.known[w[:-1]] + self._encode(w[-1:])
+            # Marks after a run of letters are tokens of their own.
+            stems = {w: s for w in new if (s := w.rstrip(_MARKS)) != w and s.decode().isalpha()}
+            self._learn([w for w in new.difference(stems).union(stems.values()) if w not in self.known])
+            for w, stem in stems.items():
+                self.known[w] = self.known[stem] + self._encode(w[len(stem):])
         ids = b"".join(map(self.known.__getitem__, words))
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
@@ -53,14 +55,17 @@ class WordTokens:
 
     def _encode(self, word: bytes) -> bytes:
         if word not in self.known:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = self._encoded(word)
             self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         return self.known[word]
 
+    def _encoded(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
     def _learn(self, words: list[bytes]) -> None:
         """Encodes runs of letters together, as far as their ends can be told, and all other words one by one."""
         plain = [w for w in words if w.decode().isalpha()]
-        ids = np.array(self.tokenizer.encode(b" ".join(plain).decode(), add_special_tokens=False).ids, dtype="<u4")
+        ids = np.array(self._encoded(b" ".join(plain)), dtype="<u4")
         ends = self.ends_word[ids].nonzero()[0] + 1
         if len(ends) == len(plain):
             self.known.update((w, ids[s:e].tobytes()) for w, s, e in zip(plain, [0, *ends[:-1]], ends))
