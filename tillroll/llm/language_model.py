@@ -19,14 +19,15 @@ from itertools import chain, count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import held_out, stored, texts_of
 
-BLOCK_BYTES = 1 << 23  # of text
-SHARD_TOKENS = 1 << 20
+BLOCK_BYTES = 1 << 22  # of text
+SHARD_TOKENS = 1 << 21
 PSEUDO_COUNTS = {2: 300.0, 3: 10.0}  # by the words of a sequence; of those tried, good on documents held out
 KEY_BITS = 44  # of a sequence of several words within its shard; single words have all 64, less those of the shard
 END = b" "  # which no word is
@@ -67,7 +68,7 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
         sizes = np.array([len(t) for t in tokens])
         learned = int(sizes[~np.array(out, bool)].sum())
-        row = np.array(ids, np.int64).tobytes(), np.array(out, bool).tobytes(), _to_bytes(np.concatenate(tokens)), hashes.tobytes(), int(sizes.sum()), learned
+        row = np.array(ids, np.int64).tobytes(), np.array(out, bool).tobytes(), pa.compress(_to_bytes(np.concatenate(tokens)), "zstd", asbytes=True), hashes.tobytes(), int(sizes.sum()), learned
         return pd.DataFrame([row], columns=["ids", "held_out", "tokens", "words", "n_tokens", "learned"])
 
     def start() -> tuple:
@@ -92,7 +93,8 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 class _Block:
     def __init__(self, row):
         self.block, self.ids, self.held_out = row.block, np.frombuffer(row.ids, np.int64), np.frombuffer(row.held_out, bool)
-        self.tokens, self.words = _from_bytes(row.tokens, np.uint32), np.frombuffer(row.words, np.uint64)
+        tokens = pa.decompress(row.tokens, 4 * row.n_tokens, "zstd", asbytes=True)
+        self.tokens, self.words = _from_bytes(tokens, np.uint32), np.frombuffer(row.words, np.uint64)
         ends = np.flatnonzero(self.tokens == 0)
         self.starts = np.append(0, ends[:-1] + 1)
         self.lengths = ends + 1 - self.starts
