@@ -57,7 +57,7 @@ def test_a_refusal_is_explained(spark, clean_shop, scratch):
     bad[S.REVIEWS] = clean_shop[S.REVIEWS].drop("rating")
     bad[S.ORDERS] = clean_shop[S.ORDERS].unionByName(clean_shop[S.ORDERS].where("order_id IN (3, 7)"))
     L.load_tables(bad, scratch, "bad")
-    reasons = {tuple(r) for r in spark.read.parquet(f"{scratch}/refused/bad/reasons").selectExpr(
+    reasons = {tuple(r) for r in spark.read.parquet(f"{scratch}/gate/bad/reasons").selectExpr(
         "table_name", "check_name", "failing_rows", "array_join(sample_keys, ' ')").collect()}
     assert reasons == {(S.REVIEWS, "missing:rating", None, ""), (S.ORDERS, "duplicate_key", 4, "3 7")}
 

@@ -44,7 +44,7 @@ def gate(frames: Mapping[str, DataFrame]) -> DataFrame:
 
     All row-level rules of a table (NULLs and the declared rules) are one aggregate over
     one scan; key-level rules group the key column only."""
-    present = {t: all(c in frames[t].columns for c in S.REQUIRED_COLUMNS[t]) for t in S.LOAD_ORDER}
+    present = {t: all(c in frames[t].columns for c in S.SCHEMAS[t].fieldNames()) for t in S.LOAD_ORDER}
     usable = {t: conform_table(frames[t], t) for t in S.LOAD_ORDER if present[t]}
     parts: list[DataFrame] = []
     for table in S.LOAD_ORDER:
@@ -82,25 +82,20 @@ def gate(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_tables(frames: Mapping[str, DataFrame], store_root: str, snapshot_id: str) -> DataFrame:
-    """Full refresh of the five tables as one new snapshot, published only if every table passes
-    the gate; the quality report is written beside it. The reasons of a refusal are saved below
-    ``refused``. Returns (table_name, rows_read, passed, published)."""
+    """Full refresh of the five tables as one new snapshot, published only if every table passes the gate; the quality
+    report is written beside it. The faults that the gate finds are saved first, below ``gate``, and decide: a table
+    passes if it has none. Returns (table_name, rows_read, passed, published)."""
     spark = next(iter(frames.values())).sparkSession
-    results = gate(frames).collect()
-    ok = all(r["passed"] for r in results)
-    store = SnapshotStore(spark, store_root)
-    if ok and not store.is_published(snapshot_id):
-        conformed = {t: conform_table(frames[t], t) for t in S.LOAD_ORDER}
-        store.write(snapshot_id, conformed)
-        loaded = {t: store.spark.read.parquet(store.path(snapshot_id, t)) for t in S.LOAD_ORDER}
-        Q.data_quality_report(loaded).write.mode("overwrite").parquet(store.path(snapshot_id, "_quality_report"))
-    if ok:
+    reasons = _save_reasons(frames, os.path.join(store_root, "gate", snapshot_id))
+    failed = {r["table_name"] for r in reasons.select("table_name").distinct().collect()}
+    if not failed:
+        store = SnapshotStore(spark, store_root)
+        if not store.is_published(snapshot_id):
+            store.write(snapshot_id, {t: conform_table(frames[t], t) for t in S.LOAD_ORDER})
+            loaded = {t: spark.read.parquet(store.path(snapshot_id, t)) for t in S.LOAD_ORDER}
+            Q.data_quality_report(loaded).write.mode("overwrite").parquet(store.path(snapshot_id, "_quality_report"))
         store.publish(snapshot_id)
-    else:
-        save_refusal(frames, os.path.join(store_root, "refused", snapshot_id))
-    order = {t: i for i, t in enumerate(S.LOAD_ORDER)}
-    rows = sorted(((r["table_name"], int(r["rows_read"]), bool(r["passed"]), ok) for r in results),
-                  key=lambda r: order[r[0]])
+    rows = [(t, frames[t].count(), t not in failed, not failed) for t in S.LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, passed boolean, published boolean")
 
 
@@ -123,8 +118,10 @@ def _faults(frames: Mapping[str, DataFrame], table: str) -> DataFrame:
         faults = faults.union(df.join(shared, "email", "left_semi").select(F.lit("duplicate_email"), key_value, one))
     for fk in S.FOREIGN_KEYS:
         if fk.child_table == table and fk.child_column in has and fk.parent_column in present[fk.parent_table]:
-            parents = frames[fk.parent_table].select(F.col(fk.parent_column).alias("parent")).distinct()
-            orphans = df.join(parents, F.col(fk.child_column) == F.col("parent"), "left_anti")
+            # Each value looks for its parent once; only rows with a value that has none are read again.
+            parents = frames[fk.parent_table].select(F.col(fk.parent_column).alias("parent"))
+            values = df.select(F.col(fk.child_column).alias("orphan")).distinct().join(parents, F.col("orphan") == F.col("parent"), "left_anti")
+            orphans = df.join(values, F.col(fk.child_column).eqNullSafe(F.col("orphan")), "left_semi")
             faults = faults.union(orphans.select(F.lit(f"orphan:{fk.child_column}"), key_value, one))
     return faults.select(F.lit(table).alias("table_name"), "*")
 
@@ -134,7 +131,7 @@ def refusal_report(frames: Mapping[str, DataFrame], samples: int = 5) -> DataFra
 
     An absent column has no count and no keys. Returns (table_name, check_name, failing_rows, sample_keys)."""
     spark = next(iter(frames.values())).sparkSession
-    absent = [(t, f"missing:{c}", None, []) for t in S.LOAD_ORDER for c in S.REQUIRED_COLUMNS[t] if c not in frames[t].columns]
+    absent = [(t, f"missing:{c}", None, []) for t in S.LOAD_ORDER for c in S.SCHEMAS[t].fieldNames() if c not in frames[t].columns]
     check = ["table_name", "check_name"]
     faults = None
     for table in S.LOAD_ORDER:
@@ -149,12 +146,16 @@ def refusal_report(frames: Mapping[str, DataFrame], samples: int = 5) -> DataFra
     return failed.union(spark.createDataFrame(absent, "table_name string, check_name string, failing_rows bigint, sample_keys array<bigint>"))
 
 
+def _save_reasons(frames: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    report, path = refusal_report(frames), os.path.join(folder, "reasons")
+    report.write.mode("overwrite").parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
 def save_refusal(frames: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Saves why the gate refuses these tables (``reasons``) and, if no column is absent, their ``quality_report``.
     Returns the saved reasons; there are none, and no quality report, for tables that pass."""
-    spark = next(iter(frames.values())).sparkSession
-    refusal_report(frames).write.mode("overwrite").parquet(os.path.join(folder, "reasons"))
-    reasons = spark.read.parquet(os.path.join(folder, "reasons"))
+    reasons = _save_reasons(frames, folder)
     if not reasons.isEmpty() and reasons.where("check_name LIKE 'missing:%'").isEmpty():
         conformed = {t: conform_table(frames[t], t) for t in S.LOAD_ORDER}
         Q.data_quality_report(conformed).write.mode("overwrite").parquet(os.path.join(folder, "quality_report"))
