@@ -45,7 +45,7 @@ def test_quality_of_held_out_documents(spark):
 
 
 def test_language_of_held_out_documents(spark):
-    rows = _texts() + [(1000, None, "aa"), (1001, "12 %!", "aa"), (1002, "theing", None)]
+    rows = _texts() + [(1000, None, "aa"), (1001, "12 %! ² ½ ①", "aa"), (1002, "theing", None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in identify_language(documents).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows[:-3])

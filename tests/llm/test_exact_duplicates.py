@@ -29,6 +29,11 @@ def test_keeps_one_document_of_each_group_with_all_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4, 6, 7]
 
 
+def test_rows_without_an_id_are_left_out_and_repeated_ones_stay_together(spark):
+    rows = spark.createDataFrame([(None, "a"), (None, "b"), (1, "a"), (1, "a"), (2, "a")], "doc_id long, text string")
+    assert [tuple(r) for r in drop_duplicates(rows).collect()] == [(1, "a"), (1, "a")]
+
+
 def test_a_third_of_all_rows_with_one_text(spark):
     rows = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, 'same text', concat('text ', id)) as text")
     found = mark_duplicates(rows).where("group_size > 1").groupBy("keep_id", "group_size").count().collect()

@@ -38,7 +38,9 @@ def mark_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; one document of each group of equal texts."""
+    """The documents that stay, with all their columns; one document of each group of equal texts.
+
+    Documents are told by their ids: rows without one are left out, and rows that repeat an id stay or go together."""
     keep = duplicate_groups(documents).select(F.col("keep_id").alias("doc_id"))
     return documents.join(keep, "doc_id", "left_semi")
 

@@ -6,7 +6,6 @@ landmark texts stand for a text (Nyström's approximation), and a ridge regressi
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,6 @@ from tillroll.llm.corpus import held_out, texts_of
 MAX_ROWS_PER_LANGUAGE, MAX_TRAINING_ROWS = 500, 2_000
 LANDMARKS, RIDGE = 200, 1.0
 SLOTS = 1 << 15  # n-grams are told apart by a hash of 15 bits
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
@@ -61,7 +59,7 @@ def identify_language(documents: DataFrame, per_language: int = MAX_ROWS_PER_LAN
             outputs = np.concatenate([np.empty((0, len(languages))), *blocks])
             best = outputs.argmax(axis=1)
             score = np.clip((outputs[np.arange(len(best)), best] + 1) / 2, 0, 1)
-            lettered = np.array([_LETTER.search(t) is not None for t in texts], dtype=bool)
+            lettered = np.array([any(map(str.isalpha, t)) for t in texts], dtype=bool)
             yield pd.DataFrame({"lang_pred": np.where(lettered, languages[best], "und"), "score": np.where(lettered, score, 0.0)})
 
     return texts_of(documents).select("doc_id", held_out(4, 2).alias("held_out"), predict("text").alias("p")).select("doc_id", "held_out", "p.*")

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import held_out, stored, texts_of
 
 BLOCK_BYTES = 1 << 22  # of text
+ROWS_AT_ONCE = 256  # texts that are Python objects at a time
 SHARD_TOKENS = 1 << 21
 PSEUDO_COUNTS = {2: 300.0, 3: 10.0}  # by the words of a sequence; of those tried, good on documents held out
-KEY_BITS = 44  # of a sequence of several words within its shard; single words have all 64, less those of the shard
+KEY_BITS = 40  # of a sequence of several words within its shard; single words have all 64, less those of the shard
 END = b" "  # which no word is
 _NO_ID = np.iinfo(np.int64).max
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], dtype=np.uint64)
@@ -41,7 +42,7 @@ def score_documents(documents: DataFrame, pseudo_counts: dict[int, float] = PSEU
     Documents held out, a seventh of all, and those without an id are scored but not learned from."""
     texts = texts_of(documents).select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
                                        held_out(7, 2).alias("held_out"))
-    blocks = stored(texts.mapInPandas(_packed, "ids binary, held_out binary, tokens binary, words binary, n_tokens long, learned long").withColumn(
+    blocks = stored(texts.mapInArrow(_packed, "ids binary, held_out binary, tokens binary, words binary, n_tokens long, learned long").withColumn(
         "block", F.monotonically_increasing_id()), "texts")
     tokens, learned = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
     shard_bits = max(0, tokens // SHARD_TOKENS).bit_length()
@@ -62,14 +63,14 @@ def score_documents(documents: DataFrame, pseudo_counts: dict[int, float] = PSEU
     return scored.withColumn("doc_id", F.expr(f"nullif(doc_id, {_NO_ID})"))
 
 
-def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of many texts as numbers, with a hash of each word; every text ends in word 0."""
     def block() -> pd.DataFrame:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
         sizes = np.array([len(t) for t in tokens])
         learned = int(sizes[~np.array(out, bool)].sum())
         row = np.array(ids, np.int64).tobytes(), np.array(out, bool).tobytes(), pa.compress(_to_bytes(np.concatenate(tokens)), "zstd", asbytes=True), hashes.tobytes(), int(sizes.sum()), learned
-        return pd.DataFrame([row], columns=["ids", "held_out", "tokens", "words", "n_tokens", "learned"])
+        return pa.RecordBatch.from_pylist([dict(zip(["ids", "held_out", "tokens", "words", "n_tokens", "learned"], row))])
 
     def start() -> tuple:
         numbers: dict[bytes, int] = defaultdict(count().__next__)
@@ -77,8 +78,8 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return [], [], [], 0, numbers
 
     ids, out, tokens, size, numbers = start()
-    for batch in batches:
-        for doc_id, held, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
+    for rows in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
+        for text, doc_id, held in zip(*(rows.column(c).to_pylist() for c in ("text", "doc_id", "held_out"))):
             ids.append(doc_id)
             out.append(held)
             tokens.append(np.fromiter(map(numbers.__getitem__, chain(text.lower().split(), (END,))), np.uint32))

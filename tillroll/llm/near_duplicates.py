@@ -68,7 +68,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns."""
+    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Rows without an id are left out, and rows that repeat an id stay or go together."""
     keep = near_duplicates(documents).select(F.col("component_id").alias("doc_id")).distinct()
     return documents.join(keep, "doc_id", "left_semi")
 
