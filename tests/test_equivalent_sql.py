@@ -12,7 +12,7 @@ import pytest
 from conftest import assert_frames_match, duck_query
 
 JOB_MODULES = ["tillroll.plans.analytics", "tillroll.plans.quality", "tillroll.plans.sampling",
-               "tillroll.plans.loading", "tillroll.plans.sales", "tillroll.plans.feed", "tillroll.plans.customers", "tillroll.streaming.jobs"]
+               "tillroll.plans.loading", "tillroll.plans.sales", "tillroll.plans.feed", "tillroll.plans.customers", "tillroll.plans.trends", "tillroll.streaming.jobs"]
 
 
 def _cases():
