@@ -42,7 +42,7 @@ def score_documents(documents: DataFrame, pseudo_counts: dict[int, float] = PSEU
     Documents held out, a seventh of all, and those without an id are scored but not learned from."""
     texts = texts_of(documents).select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
                                        held_out(7, 2).alias("held_out"))
-    blocks = stored(texts.mapInArrow(_packed, "ids binary, held_out binary, tokens binary, words binary, n_tokens long, learned long").withColumn(
+    blocks = stored(texts.mapInArrow(_packed, "ids binary, held_out binary, tokens binary, size long, words binary, n_tokens long, learned long").withColumn(
         "block", F.monotonically_increasing_id()), "texts")
     tokens, learned = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
     shard_bits = max(0, tokens // SHARD_TOKENS).bit_length()
@@ -69,8 +69,9 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
         sizes = np.array([len(t) for t in tokens])
         learned = int(sizes[~np.array(out, bool)].sum())
-        row = np.array(ids, np.int64).tobytes(), np.array(out, bool).tobytes(), pa.compress(_to_bytes(np.concatenate(tokens)), "zstd", asbytes=True), hashes.tobytes(), int(sizes.sum()), learned
-        return pa.RecordBatch.from_pylist([dict(zip(["ids", "held_out", "tokens", "words", "n_tokens", "learned"], row))])
+        packed = _to_bytes(np.concatenate(tokens))
+        row = np.array(ids, np.int64).tobytes(), np.array(out, bool).tobytes(), pa.compress(packed, "zstd", asbytes=True), len(packed), hashes.tobytes(), int(sizes.sum()), learned
+        return pa.RecordBatch.from_pylist([dict(zip(["ids", "held_out", "tokens", "size", "words", "n_tokens", "learned"], row))])
 
     def start() -> tuple:
         numbers: dict[bytes, int] = defaultdict(count().__next__)
@@ -94,7 +95,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Block:
     def __init__(self, row):
         self.block, self.ids, self.held_out = row.block, np.frombuffer(row.ids, np.int64), np.frombuffer(row.held_out, bool)
-        tokens = pa.decompress(row.tokens, 4 * row.n_tokens, "zstd", asbytes=True)
+        tokens = pa.decompress(row.tokens, row.size, "zstd", asbytes=True)
         self.tokens, self.words = _from_bytes(tokens, np.uint32), np.frombuffer(row.words, np.uint64)
         ends = np.flatnonzero(self.tokens == 0)
         self.starts = np.append(0, ends[:-1] + 1)
@@ -122,9 +123,10 @@ class _Block:
         for words in (1, 2, 3):
             at, numbers, place = self.sequences(words, shard_bits)
             n = np.bincount(place[self.learned[at]], minlength=len(numbers)).astype(np.uint32)
-            shard = numbers >> np.uint64(_key_bits(words, shard_bits)) if shard_bits else np.zeros(len(numbers), np.uint64)
+            bits = np.uint64(_key_bits(words, shard_bits))
+            shard = numbers >> bits if shard_bits else np.zeros(len(numbers), np.uint64)
             bounds = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(numbers)] if len(numbers) else [0]
-            rows += [(words, int(shard[a]), self.block, _to_bytes(np.diff(numbers[a:b], prepend=np.uint64(0))), _to_bytes(n[a:b]))
+            rows += [(words, int(shard[a]), self.block, _to_bytes(np.diff(numbers[a:b], prepend=shard[a] << bits)), _to_bytes(n[a:b]))
                      for a, b in zip(bounds, bounds[1:])]
         return pd.DataFrame(rows, columns=["words", "shard", "block", "keys", "n"])
 
@@ -175,9 +177,13 @@ def _totals(shard: pd.DataFrame) -> pd.DataFrame:
 
 
 def _to_bytes(values: np.ndarray) -> bytes:
-    """The first bytes of all values, then the second ones and so on: the high bytes, mostly zero, compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The number of bytes that the largest value needs, then the lowest bytes of all values, the next ones and so on."""
+    used = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([used]) + values.view(np.uint8).reshape(-1, values.itemsize).T[:used].tobytes()
 
 
 def _from_bytes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    stored_bytes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((stored_bytes.shape[1], np.dtype(kind).itemsize), np.uint8)
+    values[:, :data[0]] = stored_bytes.T
+    return values.view(kind).ravel()
