@@ -90,3 +90,12 @@ def test_category_forecast_covers_each_category(spark, small_dir):
     assert len(months) == 1
     assert all(r["forecast_revenue"] >= 0 for r in out)
     assert len(out) == len({r["category"] for r in out})
+
+
+def test_models_without_anything_to_learn_from_predict_nothing(spark, odd_dir, scratch):
+    t = read_shop_tables(spark, odd_dir)
+    no_reviews, no_orders = t.reviews.limit(0), t.orders.limit(0)
+    recent = t.orders.where("order_date BETWEEN '2024-03-01' AND '2024-03-20'")
+    assert ML.review_sentiment_classifier(no_reviews, f"{scratch}/a").count() == 0
+    for orders in (no_orders, recent):
+        assert ML.repeat_purchase_propensity(t.customers, orders, t.order_items, f"{scratch}/b").count() == 0

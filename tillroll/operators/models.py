@@ -65,7 +65,10 @@ def predict_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
 
 def review_sentiment_classifier(reviews: DataFrame, model_path: str, folds: int = 5) -> DataFrame:
     """Trains on all usable reviews outside the held-out fold (id divisible by ``folds``), saves the
-    model to ``model_path`` for scoring new reviews, and predicts the held-out usable reviews."""
+    model to ``model_path`` for scoring new reviews, and predicts the held-out usable reviews. Without
+    reviews to learn from there is no model and no prediction."""
+    if _usable_reviews(reviews).where(F.pmod(F.col("review_id"), F.lit(folds)) != 0).isEmpty():
+        return reviews.sparkSession.createDataFrame([], "review_id long, predicted_sentiment string")
     model = train_sentiment(reviews, 0, folds)
     model.write().overwrite().save(model_path)
     test = _usable_reviews(reviews).where(F.pmod(F.col("review_id"), F.lit(folds)) == 0)
@@ -100,8 +103,12 @@ def repeat_purchase_propensity(customers: DataFrame, orders: DataFrame, items: D
     The model learns from history: features as of ``horizon_days`` before the last completed
     order, labelled by whether the customer ordered in the window that followed. It then
     scores every customer's full history. Logistic regression on log-scaled features; the
-    fitted pipeline is saved to ``model_path`` and scoring uses the saved copy."""
-    last = orders.where(F.col("status") == F.lit(S.COMPLETED)).agg(F.max("order_date")).first()[0]
+    fitted pipeline is saved to ``model_path`` and scoring uses the saved copy. Without orders older
+    than ``horizon_days`` there is nothing to learn from, and the result is empty."""
+    dates = orders.where(F.col("status") == F.lit(S.COMPLETED)).agg(F.min("order_date"), F.max("order_date"))
+    first, last = dates.first()
+    if last is None or first > last - dt.timedelta(days=horizon_days):
+        return orders.sparkSession.createDataFrame([], "customer_id long, recency_days long, frequency long, repeat_probability double")
     cutoff = last - dt.timedelta(days=horizon_days)
     train_features = _customer_features(orders, items, cutoff)
     later = (distinct_orders(orders, "customer_id", "order_date", completed_only=True)
