@@ -7,7 +7,6 @@ centroids are over twice as far from the best one as the vector itself: by the t
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
