@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -89,6 +90,40 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert sorted((r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()) == [(1, 1), (2, 1)]
     assert sorted(r.doc_id for r in drop_leaking_documents(documents, benchmark).collect()) == [3, 4, 5, 6, 7]
     assert find_leaks(documents, benchmark.limit(0)).count() == 0
+    assert find_leaks(documents.limit(0), benchmark).count() == 0
+
+
+def test_leaks_of_short_items_and_items_full_of_numbers(spark):
+    benchmark = spark.createDataFrame([(1, "Compute 12 times 13."), (2, "Add 3 5 8 9 and 12 14 15 16"), (3, "Why?")], "item_id long, text string")
+    rows = [(1, "A task. Compute 12 times 13. Well done."), (2, "Compute 12 times 14."), (3, "Now compute 12 times 13 quickly."), (4, "So add 3 5 8 9 and 12 14 15 16 now"),
+            (5, "So add 3 5 8 9 and 12 14 15 17 now or 1 2 3 4"), (6, "Why?"), (7, "compute 12 times 13")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (4, 2), (5, 2), (7, 1)]
+
+
+def test_leaks_are_passages_that_plain_comparison_finds_too(spark):
+    """Lower-case words only, so that there is nothing to replace: the best passage is the one with most equal windows."""
+    rng = random.Random(7)
+    vocabulary = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)]
+    items = [rng.choices(vocabulary, k=n) for n in (8, 25, 60)]
+    rows = []
+    for item in items:
+        windows = [item[i:i + 5] for i in range(len(item) - 4)]
+        scattered = [w for window in reversed(windows) for w in window + rng.choices(vocabulary, k=20)]
+        edited = [*item[:4], "new", *item[4:]]
+        rows += [rng.choices(vocabulary, k=30) + item + ["end"], scattered, edited, item[:len(item) * 2 // 3], item * 3, (item + ["and"]) * 100]
+
+    def share(words, item):
+        windows, reach = len(item) - 4, max(5, (len(item) - 4) // 4)
+        places = [(i - k, k) for i in range(len(words) - 4) for k in range(windows) if words[i:i + 5] == item[k:k + 5]]
+        return max((len({k for s, k in places if shift <= s <= shift + reach}) / windows for shift in {s for s, _ in places[:500]}), default=0)
+
+    expected = {(d, i): share(words, item) for d, words in enumerate(rows) for i, item in enumerate(items)}
+    documents = spark.createDataFrame([(i, " ".join(words), "x") for i, words in enumerate(rows)] * 2, "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)] * 2, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in find_leaks(documents, benchmark).collect()}
+    assert found == {k: v for k, v in expected.items() if v >= 0.8} and len(found) >= 9
+    assert not {1, 7, 13} & {d for d, _ in found}  # the scattered ones
 
 
 def test_leaks_with_other_names_at_sentence_starts(spark):
