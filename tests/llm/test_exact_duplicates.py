@@ -29,9 +29,10 @@ def test_keeps_one_document_of_each_group_with_all_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4, 6, 7]
 
 
-def test_rows_without_an_id_are_left_out_and_repeated_ones_stay_together(spark):
-    rows = spark.createDataFrame([(None, "a"), (None, "b"), (1, "a"), (1, "a"), (2, "a")], "doc_id long, text string")
-    assert [tuple(r) for r in drop_duplicates(rows).collect()] == [(1, "a"), (1, "a")]
+def test_one_row_stays_of_each_group_without_ids_or_with_repeated_ones(spark):
+    rows = [(None, "a"), (None, "b"), (None, "b"), (1, "a"), (1, "a"), (2, "a"), (1, "c"), (None, None), (3, "")]
+    kept = drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a"), (1, "c"), (3, ""), (None, "b")]
 
 
 def test_a_third_of_all_rows_with_one_text(spark):

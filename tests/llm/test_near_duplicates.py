@@ -76,3 +76,10 @@ def test_groups_and_kept_documents(spark):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
     assert near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_each_group_without_ids_or_with_repeated_ones(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    rows = [(None, text), (None, text + " more"), (None, "Another text."), (7, "Another text."), (7, "Another text."), (7, text[::-1]), (None, None), (None, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:7]) for r in kept) == [(0, ""), (0, text[:7]), (7, text[::-1][:7]), (7, "Another")]

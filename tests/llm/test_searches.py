@@ -81,6 +81,24 @@ def test_licences_by_standard_headers_and_full_texts(spark):
     assert found == {(i, licence) for i, _, licence in rows}
 
 
+def test_licences_denied_chosen_or_only_titled(spark):
+    texts = {
+        "This file is not licensed under the MIT license.": [], "It was never released under the terms of the Apache License 2.0.": [],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"], "// SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)": ["BSD-3-Clause", "GPL-2.0"],
+        "Licensed under either the MIT license or the Apache License, Version 2.0 at your option.": ["Apache-2.0", "MIT"],
+        "Licensed under the GNU GPL version 2 or any later version.": ["GPL-2.0"], "License: MIT": ["MIT"], "The driving license: Mitchell has one.": [],
+        "GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright": ["GPL-3.0"],
+        "Released under the Eclipse Public License 2.0.": ["EPL-2.0"], "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "word " * 200_000 + "\nLicensed under the MIT license.": ["MIT"], "": [],
+    }
+    documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, licence string")
+    found = {}
+    for row in find_licences(documents).collect():
+        found.setdefault(row.doc_id, []).append(row.licence)
+    assert {t: sorted(found.get(i, [])) for i, t in enumerate(texts)} == texts
+    assert find_licences(documents.limit(0)).count() == 0
+
+
 def test_leaks_with_other_names_and_numbers(spark):
     item = "In the morning Anna buys 12 red apples and then Anna gives 5 of the apples to a friend who lives near the old mill."
     benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")

@@ -7,10 +7,10 @@ never merge two texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import texts_of
+from tillroll.llm.corpus import one_of_each, row_key, texts_of
 
 SALTS = 16
 
@@ -38,13 +38,21 @@ def mark_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; one document of each group of equal texts.
+    """The documents that stay, with all their columns: one row of each group of equal texts.
 
-    Documents are told by their ids: rows without one are left out, and rows that repeat an id stay or go together."""
-    keep = duplicate_groups(documents).select(F.col("keep_id").alias("doc_id"))
-    return documents.join(keep, "doc_id", "left_semi")
+    It is the one with the smallest id. Rows without an id only stay if no row of their group has one; of rows that also
+    repeat the id, any one stays."""
+    keep = duplicate_groups(documents).select(row_key("text_sha256", "keep_id").alias("key"))
+    return one_of_each(documents, row_key(_digest(_uniform(F.coalesce("text", F.lit(""))))), keep)
 
 
 def _normalised(documents: DataFrame) -> DataFrame:
-    text = F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")
-    return texts_of(documents).select("doc_id", text.alias("text")).withColumn("text_sha256", F.sha2("text", 256))
+    return texts_of(documents).select("doc_id", _uniform("text").alias("text")).withColumn("text_sha256", _digest("text"))
+
+
+def _uniform(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")
+
+
+def _digest(text: Column | str) -> Column:
+    return F.sha2(text, 256)

@@ -19,7 +19,7 @@ _CC_KINDS = {
 }
 # Licences by the names that a short notice gives them, in normalised form.
 NAMES = {
-    "Apache-2.0": ["apache license version 2.0", "apache license 2.0", "apache 2.0 license", "apache-2.0"],
+    "Apache-2.0": ["apache license version 2.0", "apache license 2.0", "apache 2.0 license", "apache-2.0", "apache 2.0"],
     "MIT": ["mit license", "mit licence", "mit"],
     "BSD-2-Clause": ["bsd 2-clause license", "simplified bsd license", "bsd-2-clause"],
     "BSD-3-Clause": ["bsd 3-clause license", "new bsd license", "modified bsd license", "bsd-3-clause"],
@@ -30,6 +30,9 @@ NAMES = {
     "LGPL-3.0": ["lgpl-3.0-only", "lgpl-3.0-or-later", "gnu lesser general public license version 3", "lgpl-3.0", "lgplv3"],
     "AGPL-3.0": ["agpl-3.0-only", "agpl-3.0-or-later", "gnu affero general public license version 3", "agpl-3.0", "agplv3"],
     "MPL-2.0": ["mozilla public license version 2.0", "mozilla public license 2.0", "mpl-2.0"],
+    "EPL-1.0": ["eclipse public license version 1.0", "eclipse public license v1.0", "eclipse public license 1.0", "epl-1.0"],
+    "EPL-2.0": ["eclipse public license version 2.0", "eclipse public license v2.0", "eclipse public license v 2.0", "eclipse public license 2.0", "epl-2.0"],
+    "BSL-1.0": ["boost software license version 1.0", "boost software license 1.0", "bsl-1.0"],
     "Unlicense": ["unlicense"],
     "CC0-1.0": ["cc0 1.0", "cc0-1.0", "cc0"],
 } | {
@@ -92,18 +95,23 @@ def _any_of(phrases) -> str:
     return "|".join(map(re.escape, sorted(phrases, key=len, reverse=True)))
 
 
+_NAMES = _any_of(n for names in NAMES.values() for n in names)
+
+
 def normalised_sentence(sentence: Column) -> Column:
     """Lower case, without articles, quotes, list marks and closing signs, and with one form of licence notice."""
     steps = [
         (r"[\"'“”‘’*#|/]{2,}|[\"“”‘’*#|]", " "), (r"[,()\[\]]|[.;:!?]+(?=\s|$)", " "), (r"\b(the|a|an) ", " "), (r"\s+", " "),
         (r"^ ?(\d+ |- |[a-z] )?", ""), (r"^neither name of .* nor names of (its|their) contributors may be used to endorse .*", "bsd-endorse"),
         (rf"^({_any_of(FULL_TEXTS)})\b.*", "text $1"),
+        (r"^.*\b(not|never|no longer|isn't|aren't) (\S+ )?(licensed|released|distributed|available|published) .*", ""),
         (r"^.*\b(licensed|released|distributed|available|published|modify it) (under|according to) (terms of )?", "notice "),
-        (r"^spdx-license-identifier (\S+).*", "notice $1"),
+        (rf"^(spdx-license-identifier|(this project s )?licen[sc]e( is)?) (?=({_NAMES})( |$))", "notice "),
+        (r"^gnu (lesser |affero |)general public license $", "gnu:$1"), (r"^version (\d(\.\d)?) \d+ \w+ \d{4} $", "version:$1"),
         (r"^notice (gnu (lesser |affero )?general public license) as published by .*\b(version \d(\.\d)?) .*", "notice $1 $3"),
         (r"^notice gnu (lesser |affero |)general public license as published by .*", "gnu:$1"),
         (r"^(free software foundation )?(either )?version (\d(\.\d)?) of license .*", "version:$3"),
-        (rf"^notice ({_any_of(n for names in NAMES.values() for n in names)}) .*", "notice $1"), (r" $", ""),
+        (r" $", ""),
     ]
     text = F.concat(F.lower(sentence), F.lit(" "))
     for pattern, by in steps:
@@ -111,19 +119,28 @@ def normalised_sentence(sentence: Column) -> Column:
     return text
 
 
+def _choices(sentence: Column) -> Column:
+    """A notice of several licences as a notice of each, without the words that follow a name; any other sentence as it is."""
+    parts = F.split(F.regexp_replace(sentence, "^notice (either |both )?", ""), f" (?:or|and) (?=(?:{_NAMES})(?: |$))")
+    notices = F.transform(parts, lambda part: F.concat(F.lit("notice "), F.regexp_replace(part, f"^({_NAMES}) .*", "$1")))
+    return F.when(sentence.startswith("notice "), notices).otherwise(F.array(sentence))
+
+
 def find_licences(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``licence``, ``first_sentence`` (from 0) and ``sentences`` for each licence found in a document.
 
-    Documents without one have no row. A licence that occurs twice in a document has a row for each place.
+    Documents without one, or without text, have no row. A licence that occurs twice in a document has a row for each
+    place. A notice that offers a choice of licences gives each of them.
     """
     known = {re.sub(r"\b(the|a|an) ", "", s): i for s, i in SENTENCES.items()} | {f"notice {n}": f"notice:{licence}" for licence, names in NAMES.items() for n in names}
     known |= {f"text {s}": f"text:{licence}" for s, licence in FULL_TEXTS.items()} | {i: i for _, ids in RULES for i in ids if i.startswith(("bsd-endorse", "gnu:", "version:"))}
     identifiers = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     sentences = texts_of(documents).where(F.col("text").rlike(_MENTIONS)).withColumn("row", F.monotonically_increasing_id()).select(
         "doc_id", "row", F.posexplode(F.split("text", _SENTENCE_END)).alias("at", "sentence"))
-    named = sentences.where(F.col("sentence").rlike(_MENTIONS + "|copyright|source code|binary form|creative commons|cc0|attribution")).select(
-        "doc_id", "row", "at", identifiers[normalised_sentence(F.col("sentence"))].alias("id")).where("id is not null")
-    ordered = named.groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(F.struct("at", "id"))).alias("found"))
+    named = sentences.where(F.col("sentence").rlike(_MENTIONS + "|copyright|source code|binary form|creative commons|cc0|attribution|^\\s*version \\d")).select(
+        "doc_id", "row", "at", F.posexplode(_choices(normalised_sentence(F.col("sentence")))).alias("choice", "sentence"))
+    named = named.withColumn("id", identifiers[F.col("sentence")]).where("id is not null")
+    ordered = named.groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(F.struct("at", "choice", "id"))).alias("found"))
     rules = F.array(*(F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, ids)).alias("ids")) for name, ids in sorted(RULES, key=lambda r: -len(r[1]))))
 
     def fitting(_, i):

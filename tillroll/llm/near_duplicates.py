@@ -14,11 +14,11 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.corpus import stored, texts_of
+from tillroll.llm.corpus import one_of_each, row_key, stored, texts_of
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -44,35 +44,42 @@ def fingerprint(text: str, words_per_shingle: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (bigint) of every document."""
+def fingerprints(documents: DataFrame, *more: Column, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id``, the given columns and ``fingerprint`` (bigint) of every document."""
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words_per_shingle) for t in texts], dtype="int64")
 
-    return texts_of(documents).select("doc_id", simhash("text").alias("fingerprint"))
+    return texts_of(documents, *more).withColumn("fingerprint", simhash("text")).drop("text")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest doc_id that a chain
     of links of at most three bits reaches. Documents without words have fingerprint zero and link like any other."""
     prints = stored(fingerprints(documents), "fingerprints")
+    return prints.join(_groups(prints), "fingerprint").select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _groups(prints: DataFrame) -> DataFrame:
+    """``fingerprint``, the ``root`` of its group and the ``component_id`` of the group."""
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(nodes))
     rooted = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = rooted.join(firsts, "root").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    return rooted.join(firsts, "root").select("fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
-
-    Rows without an id are left out, and rows that repeat an id stay or go together."""
-    keep = near_duplicates(documents).select(F.col("component_id").alias("doc_id")).distinct()
-    return documents.join(keep, "doc_id", "left_semi")
+    """One document of each group of near duplicates, with all its columns.
+
+    It is the one with the smallest id. Rows without an id only stay if no row of their group has one; of rows that
+    repeat the id, one stays."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    prints = stored(fingerprints(documents, row_key(digest).alias("key")), "fingerprints")
+    first = prints.join(_groups(prints), "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return one_of_each(documents, row_key(digest), first.groupBy("root").agg(F.min("key").alias("key")))
 
 
 def fingerprint_links(nodes: DataFrame) -> DataFrame:
