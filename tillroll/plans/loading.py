@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import schema as S
 from tillroll.operators import analytics as A
 from tillroll.operators import loading as L
+from tillroll.operators import lookup
 from tillroll.operators import maintenance as M
 from tillroll.operators.repair import load_repaired
 from tillroll.plans import analytics as analytics_jobs
@@ -170,6 +171,15 @@ SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS rows FROM shop_
 """
 
 
+def write_orders_for_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the orders so that lookups by day and by customer both read little, and reports how much they read."""
+    orders = read_shop_tables(spark, tables_dir).orders
+    dest = job_dir(spark, "orders_for_lookup", _input_id(spark, tables_dir))
+    columns = ("order_date", "customer_id")
+    lookup.write_for_lookup(orders, columns, dest)
+    return lookup.lookup_costs(spark.read.schema(orders.schema).parquet(dest), columns)
+
+
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Splits each table into clean and rejected rows; reports rows per reason."""
     frames = read_shop_tables(spark, tables_dir).by_name()
