@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,23 @@ def test_category_forecast_covers_each_category(spark, small_dir):
     assert len(out) == len({r["category"] for r in out})
 
 
+def test_forecast_counts_empty_months_and_leaves_out_one_that_has_only_begun(spark, small_dir):
+    t = read_shop_tables(spark, small_dir)
+    product = t.products.where("price > 0").orderBy("product_id").limit(1)
+    sales = [("2024-01-10", 100), ("2024-02-10", 200), ("2024-04-29", 400), ("2024-05-02", 5000)]
+    day = F.element_at(F.array(*(F.lit(d).cast("date") for d, _ in sales)), F.col("order_id").cast("int"))
+    total = F.element_at(F.array(*(F.lit(v) for _, v in sales)), F.col("order_id").cast("int"))
+    ids = spark.range(1, 5).withColumnRenamed("id", "order_id")
+    orders = ids.select("order_id", F.lit(1).cast("long").alias("customer_id"), day.alias("order_date"), F.lit("Completed").alias("status"))
+    items = ids.crossJoin(product.select("product_id")).select(
+        "order_id", "product_id", F.col("order_id").alias("order_item_id"), F.lit(1).cast("long").alias("quantity"),
+        total.cast("decimal(18,2)").alias("unit_price"), F.lit(0).cast("decimal(5,4)").alias("discount"), total.cast("decimal(18,2)").alias("line_total"))
+    [row] = ML.category_revenue_forecast(orders, items, product).collect()
+    slope, level = np.polyfit(range(4), [100, 200, 0, 400], 1)
+    assert (row.forecast_month, row.history_months) == ("2024-05", 4)
+    assert abs(float(row.forecast_revenue) - (level + 4 * slope)) < 0.01 and abs(row.trend_per_month - slope) < 1e-6
+
+
 def test_models_without_anything_to_learn_from_predict_nothing(spark, odd_dir, scratch):
     t = read_shop_tables(spark, odd_dir)
     no_reviews, no_orders = t.reviews.limit(0), t.orders.limit(0)

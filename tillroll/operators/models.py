@@ -130,30 +130,31 @@ def repeat_purchase_propensity(customers: DataFrame, orders: DataFrame, items: D
                          vector_to_array("probability")[1].alias("repeat_probability"))
 
 
-def category_revenue_forecast(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Next month's completed revenue per category from a least-squares trend over all its
-    months with sales, plus the trend per month. A category with one
-    month of history repeats it. Forecasts are never negative."""
-    monthly = category_monthly_revenue(orders, items, products).select(
-        "category", "month", F.col("revenue").cast("double").alias("y"))
-    monthly = monthly.withColumn("t", (F.year(F.to_date(F.concat("month", F.lit("-01")))) * 12
-                                       + F.month(F.to_date(F.concat("month", F.lit("-01"))))).cast("double"))
-    last_t = monthly.agg(F.max("t")).first()[0]
-    if last_t is None:
-        return monthly.sparkSession.createDataFrame(
+def category_revenue_forecast(orders: DataFrame, items: DataFrame, products: DataFrame, quiet_days: int = 3) -> DataFrame:
+    """Completed revenue per category in the month after the last full one, from a least-squares trend over all full
+    months since the category's first sale, plus the trend per month. Months without sales count as 0.
+
+    The last month is full if at most ``quiet_days`` follow its last order; otherwise it has only begun and is left out.
+    A category with one month of history repeats it. Forecasts are never negative."""
+    last = orders.agg(F.max("order_date")).first()[0]
+    if last is not None and (last + dt.timedelta(days=quiet_days + 1)).month == last.month:
+        last = last.replace(day=1) - dt.timedelta(days=1)
+    if last is None:
+        return orders.sparkSession.createDataFrame(
             [], "category string, forecast_month string, forecast_revenue decimal(18,2), history_months bigint, trend_per_month double")
+    month = F.to_date(F.concat("month", F.lit("-01")))
+    monthly = category_monthly_revenue(orders, items, products).select(
+        "category", F.col("revenue").cast("double").alias("y"),
+        (F.year(month) * 12 + F.month(month) - (last.year * 12 + last.month)).alias("t")).where("t <= 0")
+    # Months are numbered up to 0, the last full one, so the sums over all of them need no rows for the empty ones.
     fit = monthly.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"))
-    den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when((F.col("n") >= 2) & (den != 0),
-                   (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
-    next_t = last_t + 1
-    year, month = divmod(int(next_t) - 1, 12)
-    forecast_month = f"{year:04d}-{month + 1:02d}"
-    value = F.greatest(F.col("intercept") + F.col("slope") * F.lit(float(next_t)), F.lit(0.0))
-    return fit.select("category", F.lit(forecast_month).alias("forecast_month"),
+        (1 - F.min("t")).cast("long").alias("n"), F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"))
+    n = F.col("n")
+    mean_t, mean_y = (1 - n) / 2, F.col("sy") / n
+    slope = F.when(n > 1, (F.col("sty") - mean_t * F.col("sy")) / (n * (n * n - 1) / 12)).otherwise(F.lit(0.0))
+    fit = fit.withColumn("slope", slope)
+    value = F.greatest(mean_y + F.col("slope") * (1 - mean_t), F.lit(0.0))
+    following = last.replace(day=1) + dt.timedelta(days=31)
+    return fit.select("category", F.lit(f"{following:%Y-%m}").alias("forecast_month"),
                       F.round(value, 2).cast(S.MONEY).alias("forecast_revenue"),
-                      F.col("n").alias("history_months"), F.col("slope").alias("trend_per_month"))
+                      n.alias("history_months"), F.col("slope").alias("trend_per_month"))
