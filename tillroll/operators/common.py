@@ -8,7 +8,7 @@ need first, so the de-duplicating shuffle carries only those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.schema import COMPLETED
@@ -33,13 +33,19 @@ def distinct_lines(items: DataFrame, *cols: str) -> DataFrame:
     return items.select(*keep).dropDuplicates(["order_item_id"])
 
 
-def completed_lines(items: DataFrame, orders: DataFrame, *cols: str) -> DataFrame:
-    """Distinct lines whose order is a completed order.
+def lines_by_order(items: DataFrame, *cols: str, keys: tuple[str, ...] = ("order_item_id",)) -> DataFrame:
+    """One row per order and ``keys`` with the given columns, for steps that go on by order.
+
+    Copies of a line share its order, so the lines are shuffled once, by order. Copies are dropped from sorted rows: a sort
+    can spill and also serves the join with the orders, while a hash aggregate would hold all lines of a task twice."""
+    keep = dict.fromkeys(["order_id", *keys, *cols])
+    copy = F.row_number().over(Window.partitionBy("order_id", *keys).orderBy(keys[-1]))
+    return items.select(*keep).repartition("order_id").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
-    Copies of a line share its order, so they can go after the join: the lines are shuffled once, by order."""
-    keep = dict.fromkeys(["order_id", "order_item_id", *cols])
-    done = items.select(*keep).join(completed_order_ids(orders), "order_id", "left_semi")
-    return done.dropDuplicates(["order_id", "order_item_id"])
+
+def completed_lines(items: DataFrame, orders: DataFrame, *cols: str) -> DataFrame:
+    """Distinct lines whose order is a completed order."""
+    return lines_by_order(items, *cols).join(completed_order_ids(orders), "order_id", "left_semi")
 
 
 def product_line_totals(lines: DataFrame) -> DataFrame:
