@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.common import distinct_orders
+from tillroll.operators.common import distinct_orders, lines_by_order
 
 
 def verified_reviews(reviews: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -18,8 +18,7 @@ def verified_reviews(reviews: DataFrame, orders: DataFrame, items: DataFrame) ->
     """
     pair = ["customer_id", "product_id"]
     dated = distinct_orders(orders, "customer_id", "order_date").where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-    bought = items.select("order_id", "product_id").where("product_id IS NOT NULL").join(dated, "order_id").dropDuplicates(
-        ["order_id", "product_id"]).groupBy(*pair, F.col("order_date").alias("day")).agg(
+    bought = lines_by_order(items.where("product_id IS NOT NULL"), keys=("product_id",)).join(dated, "order_id").groupBy(*pair, F.col("order_date").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), F.max("order_id").alias("order_id"))
     asked = reviews.select(*pair, F.col("review_date").alias("day")).dropna().distinct()
     days = bought.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
