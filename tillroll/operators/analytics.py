@@ -16,7 +16,7 @@ from tillroll.functions.columns import full_name, month_key, ratio, round_double
 from tillroll.functions.ranking import positions
 from tillroll.session import shared_dir
 from tillroll.operators.common import (completed_lines, completed_order_ids, distinct_lines,
-                                       distinct_orders, product_line_totals)
+                                       distinct_orders, lines_by_order, product_line_totals)
 from tillroll.schema import COMPLETED, MONEY
 
 
@@ -209,29 +209,24 @@ def product_sales_summary(products: DataFrame, items: DataFrame, orders: DataFra
     """Per catalogue product: distinct orders, units, revenue, and mean price and discount per line.
 
     By default every line counts whatever its order's status; ``completed_only`` keeps lines
-    of completed orders. Lines are first summed per (product, order), which spreads a hot
-    product over many tasks and makes the distinct order count a plain count.
+    of completed orders. The first line of a product in an order is marked while lines lie
+    together by order, which makes the distinct order count a plain count.
     """
-    lines = distinct_lines(items, "order_id", "product_id", "quantity", "unit_price", "discount", "line_total")
+    lines = lines_by_order(items, "quantity", "unit_price", "discount", "line_total", keys=("product_id", "order_item_id"))
+    nth = F.row_number().over(Window.partitionBy("order_id", "product_id").orderBy("order_item_id"))
+    lines = lines.withColumn("first_of_order", nth == 1)
     if completed_only:
         if orders is None:
             raise ValueError("completed_only needs the orders table")
         lines = lines.join(completed_order_ids(orders), "order_id", "left_semi")
-    per_order = lines.groupBy("product_id", "order_id").agg(
-        F.sum("quantity").alias("quantity"),
-        F.sum("line_total").alias("line_total"),
+    per_product = lines.groupBy("product_id").agg(
+        F.count_if("first_of_order").alias("total_orders"),
+        F.sum("quantity").alias("total_quantity_sold"),
+        F.sum("line_total").alias("total_revenue"),
         F.sum("unit_price").alias("unit_price_sum"),
         F.sum("discount").alias("discount_sum"),
         F.count(F.lit(1)).alias("lines"),
     )
-    per_product = per_order.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("quantity").alias("total_quantity_sold"),
-        F.sum("line_total").alias("total_revenue"),
-        F.sum("unit_price_sum").alias("unit_price_sum"),
-        F.sum("discount_sum").alias("discount_sum"),
-        F.sum("lines").alias("lines"),
-    )
     return (products.select("product_id", "name", "category", "subcategory")
             .join(per_product, "product_id", "left")
             .select(
