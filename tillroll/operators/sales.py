@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_key, ratio, round_double
-from tillroll.operators.common import completed_lines, distinct_orders
+from tillroll.operators.common import completed_lines, distinct_orders, lines_by_order
 from tillroll.schema import COMPLETED, MONEY
 
 RETURNED = "Returned"
@@ -36,8 +36,7 @@ def returns_by_product(products: DataFrame, orders: DataFrame, items: DataFrame)
     """Per product with completed or returned lines: units sold and returned, return rate and refunded revenue."""
     final = distinct_orders(orders.where(F.col("status").isin(COMPLETED, RETURNED)), "status").select(
         "order_id", (F.col("status") == RETURNED).alias("returned"))
-    lines = items.select("order_item_id", "order_id", "product_id", "quantity", "line_total").join(final, "order_id").dropDuplicates(
-        ["order_id", "order_item_id"])
+    lines = lines_by_order(items, "product_id", "quantity", "line_total").join(final, "order_id")
     sold = lines.groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"),
         F.coalesce(F.sum(F.when(F.col("returned"), F.col("quantity"))), F.lit(0)).alias("units_returned"),
