@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_key
-from tillroll.operators.common import distinct_lines, distinct_orders
+from tillroll.operators.common import distinct_orders, lines_by_order
 from tillroll.schema import COMPLETED
 
 CUSTOMER_BITS = 14  # a sketch keeps up to 2^14 hashes: about 1 % error
@@ -73,7 +73,7 @@ def monthly_values(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> D
 
     amounts = distinct_orders(orders, "order_date", "total_amount")
     columns = ["quantity", "unit_price", "discount", "line_total"]
-    lines = distinct_lines(items, "order_id", *columns).join(amounts.select("order_id", "order_date"), "order_id")
+    lines = lines_by_order(items, *columns).join(amounts.select("order_id", "order_date"), "order_id")
     ratings = reviews.select("review_id", "review_date", "rating").dropDuplicates(["review_id"])
     found = values(amounts, "shop_orders", "order_date", ["total_amount"]).union(
         values(lines, "shop_order_items", "order_date", columns)).union(values(ratings, "shop_reviews", "review_date", ["rating"]))
