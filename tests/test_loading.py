@@ -83,6 +83,26 @@ def test_dirty_tables_are_repaired_and_loaded(spark, clean_shop, scratch):
     assert rejected["order_id"] == 2 and rejected["reasons"] == ["rule:status_valid"]
 
 
+def test_order_lines_are_shuffled_once_to_count_copies_and_find_their_orders(spark, clean_shop, small_dir):
+    lines = clean_shop[S.ORDER_ITEMS]
+    counted = L.copies_counted(lines.union(lines).union(lines.where("order_item_id = 1")), S.ORDER_ITEMS)
+    assert {(r["_copies"], r["n"]) for r in counted.groupBy("_copies").agg(F.count(F.lit(1)).alias("n")).collect()} == {
+        (3, 1), (2, SIZES[S.ORDER_ITEMS] - 1)}
+    tables = read_shop_tables(spark, small_dir)
+    joined = L.copies_counted(tables.order_items, S.ORDER_ITEMS).join(tables.orders.select("order_id").hint("merge"), "order_id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_quarantine_splits_rows_that_were_judged_once(spark, clean_shop, scratch):
+    orders = clean_shop[S.ORDERS]
+    dirty = clean_shop | {S.ORDERS: orders.union(orders.limit(1)).union(orders.limit(1).withColumns(
+        {"order_id": F.lit(10_000).cast("long"), "customer_id": F.lit(-1).cast("long")}))}  # made up: a copy and an order of nobody
+    counts = {(r["table_name"], r["reason"]): r["rows"] for r in L.quarantine_invalid_rows(dirty, scratch).collect()}
+    assert counts[S.ORDERS, "clean"] == SIZES[S.ORDERS] and counts[S.ORDERS, "repeat"] == 1
+    assert counts[S.ORDERS, "orphan:customer_id"] == 1
+    assert spark.read.parquet(os.path.join(scratch, "judged", S.ORDERS)).count() == SIZES[S.ORDERS] + 1
+
+
 def test_named_sql_queries_over_views(spark, clean_shop, scratch):
     register_shop_views(spark, shop_tables_from(clean_shop))
     out = L.run_named_queries(spark, {

@@ -170,14 +170,24 @@ def reload_tables(spark: SparkSession, csv_dir: str, store_root: str, snapshot_i
     return load_tables(read_csv_tables(spark, csv_dir), store_root, snapshot_id)
 
 
+def copies_counted(df: DataFrame, table: str) -> DataFrame:
+    """Each distinct row of a table with ``_copies``, how often it occurs. Order lines stay laid out by order, for the join
+    with their orders that follows."""
+    columns = df.columns
+    if table != S.ORDER_ITEMS:
+        return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    same = Window.partitionBy("order_id", *(c for c in columns if c != "order_id"))
+    counted = df.repartition("order_id").withColumns({
+        "_copies": F.count(F.lit(1)).over(same), "_copy": F.row_number().over(same.orderBy("order_item_id"))})
+    return counted.where("_copy = 1").drop("_copy")
+
+
 def row_reasons(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Per table: each distinct row with its multiplicity ``_copies`` and the array ``_reasons``
     of every rule it breaks (NULLs, row rules, orphan keys, a shared e-mail)."""
-    distinct = {t: frames[t].groupBy(*frames[t].columns).agg(F.count(F.lit(1)).alias("_copies"))
-                for t in S.LOAD_ORDER}
     out = {}
     for table in S.LOAD_ORDER:
-        df = distinct[table]
+        df = copies_counted(frames[table], table)
         checks: list[Column] = []
         tolerated = S.QUARANTINE_NULLABLE.get(table, set())
         for c in S.SCHEMAS[table].fieldNames():
@@ -207,6 +217,7 @@ def row_reasons(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def quarantine_invalid_rows(frames: Mapping[str, DataFrame], dest: str) -> DataFrame:
     """Splits each table into clean rows and rejected rows with their reasons.
 
+    Rows are judged once, into ``<dest>/judged/<table>``, and split from there.
     Writes ``<dest>/clean/<table>`` (one copy of each clean row) and
     ``<dest>/quarantine/<table>`` (each rejected distinct row with its reasons and its
     extra copies). Returns per table and reason the number of input rows having it:
@@ -214,7 +225,10 @@ def quarantine_invalid_rows(frames: Mapping[str, DataFrame], dest: str) -> DataF
     spark = next(iter(frames.values())).sparkSession
     tagged = row_reasons(frames)
     parts = []
-    for table, df in tagged.items():
+    for table, judged in tagged.items():
+        path = os.path.join(dest, "judged", table)
+        judged.write.mode("overwrite").parquet(path)
+        df = spark.read.schema(judged.schema).parquet(path)
         clean = df.where(F.size("_reasons") == 0)
         clean.select(*S.SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(os.path.join(dest, "clean", table))
         rejected = df.where((F.size("_reasons") > 0) | (F.col("_copies") > 1)).select(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.operators.loading import conform_table, gate
+from tillroll.operators.loading import conform_table, copies_counted, gate
 from tillroll.operators.quality import data_quality_report
 from tillroll.sources.snapshots import SnapshotStore
 
@@ -36,7 +36,7 @@ def judge_rows(df: DataFrame, table: str, accepted: Mapping[str, DataFrame]) ->
     """Each distinct row of a table after its repairs, with ``_copies`` (how often it was read), ``_repaired`` and
     ``_reasons`` (everything that keeps it from being loaded). ``accepted`` holds the parent tables as loaded."""
     columns = S.SCHEMAS[table].fieldNames()
-    rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies_counted(df, table)
     fixed = repairs(table)
     changed = F.lit(False)
     for name, value in fixed.items():
