@@ -56,3 +56,13 @@ def test_values_that_swap_places_with_nulls_are_a_change(spark):
 def test_a_key_on_several_new_rows_is_an_error(spark):
     with pytest.raises(Exception, match="several new rows have the review_id 2"):
         table_changes(_reviews(spark, OLD), _reviews(spark, [*NEW, _review(2, 1)]), "review_id").collect()
+
+
+def test_each_load_is_shuffled_once_to_be_compared(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = table_changes(_reviews(spark, OLD), _reviews(spark, NEW), "review_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 3  # both loads, and the rows that differ

@@ -1,15 +1,14 @@
 """What changed between two loads of a table: rows added, removed or changed, with the columns that differ.
 
-Rows are told apart by digests first, so that only keys and digests of the whole tables are shuffled. Full rows are
-compared only where a digest differs.
+Both loads are read and shuffled once, by key. Only rows that differ go further.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
@@ -17,12 +16,6 @@ from tillroll import schema as S
 ADDED, REMOVED, CHANGED = "added", "removed", "changed"
 
 
-def row_digest(columns: list[str]) -> Column:
-    """128 bits of a row's values. Hash functions skip nulls, so each value goes with a mark that says whether it is one."""
-    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
-    return F.struct(F.xxhash64(F.lit(1), *values).alias("a"), F.xxhash64(F.lit(2), *values).alias("b"))
-
-
 def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row for each value of ``key`` whose rows differ: ``change``, ``changed_columns`` (in table order, empty unless
     the row was changed) and the columns of the table with their new values, null but for the key if it was removed.
@@ -30,30 +23,24 @@ def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     A null key is a key like any other. If several old rows share a key, a column counts as changed where any of them
     differs from the new row. Several new rows of one key are an error.
     """
-    columns = new.columns
-    rows = old.select(key, row_digest(columns).alias("digest"), F.lit(1).alias("old")).union(
-        new.select(key, row_digest(columns).alias("digest"), F.lit(0).alias("old")))
-    counted = rows.groupBy(key).agg(
-        F.sum("old").alias("old"), F.sum(1 - F.col("old")).alias("new"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-    repeated = F.raise_error(F.concat(F.lit(f"several new rows have the {key} "), F.col(key).cast("string"))).cast("string")
-    change = F.when(F.col("new") > 1, repeated).when(F.col("new") == 0, REMOVED).when(F.col("old") == 0, ADDED).when(
-        F.col("low") != F.col("high"), CHANGED)
-    changed = counted.select(F.col(key).alias("_key"), change.alias("change")).where("change IS NOT NULL")
+    columns, match = new.columns, ["_key", "_no_key"]
 
-    # Old and new versions of a changed row meet in one group, so the two tables are not joined with each other.
     def versions(df: DataFrame, name: str) -> DataFrame:
-        return df.join(changed, F.col(key).eqNullSafe(F.col("_key"))).select("_key", "change", F.struct(*columns).alias(name))
-
-    both = versions(new, "new").unionByName(versions(old, "old"), allowMissingColumns=True).groupBy("_key", "change").agg(
-        F.max("new").alias("new"), F.collect_set("old").alias("old"))
-    differing = [F.when(F.exists("old", _differs_in(c)), F.lit(c)) for c in columns]
-    names = F.when(F.col("change") == CHANGED, F.array_compact(F.array(*differing))).otherwise(F.array().cast("array<string>"))
-    values = [F.col("_key").alias(c) if c == key else F.col(f"new.{c}").alias(c) for c in columns]
-    return both.select("change", names.alias("changed_columns"), *values)
-
-
-def _differs_in(column: str) -> Callable[[Column], Column]:
-    return lambda row: ~row[column].eqNullSafe(F.col(f"new.{column}"))
+        filler = F.lit(0).cast(df.schema[key].dataType)
+        return df.select(F.coalesce(key, filler).alias("_key"), F.col(key).isNull().alias("_no_key"), F.struct(*columns).alias(name))
+
+    nth = F.row_number().over(Window.partitionBy(*match).orderBy("_key"))
+    both = versions(old, "old").join(versions(new, "new").withColumn("nth", nth), match, "full").where(
+        (F.col("nth") > 1) | ~F.col("old").eqNullSafe(F.col("new")))
+    repeated = F.raise_error(F.concat(F.lit(f"several new rows have the {key} "), F.col(f"new.{key}").cast("string"))).cast("string")
+    change = F.when(F.col("nth") > 1, repeated).when(F.col("new").isNull(), REMOVED).when(F.col("old").isNull(), ADDED).otherwise(CHANGED)
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns)))
+    found = both.select(*match, "new", change.alias("change"), differing.alias("differing")).groupBy(*match, "change").agg(
+        F.max("new").alias("new"), F.flatten(F.collect_set("differing")).alias("differing"))
+    names = F.when(F.col("change") == CHANGED, F.array_intersect(F.array(*map(F.lit, columns)), "differing")).otherwise(
+        F.array().cast("array<string>"))
+    values = [F.when(~F.col("_no_key"), F.col("_key")).alias(c) if c == key else F.col(f"new.{c}").alias(c) for c in columns]
+    return found.select("change", names.alias("changed_columns"), *values)
 
 
 def apply_changes(old: DataFrame, changes: DataFrame, key: str) -> DataFrame:
