@@ -85,7 +85,7 @@ def test_dirty_tables_are_repaired_and_loaded(spark, clean_shop, scratch):
 
 def test_order_lines_are_shuffled_once_to_count_copies_and_find_their_orders(spark, clean_shop, small_dir):
     lines = clean_shop[S.ORDER_ITEMS]
-    counted = L.copies_counted(lines.union(lines).union(lines.where("order_item_id = 1")), S.ORDER_ITEMS)
+    counted = L.copies_counted(lines.union(lines).union(lines.orderBy("order_item_id").limit(1)), S.ORDER_ITEMS)
     assert {(r["_copies"], r["n"]) for r in counted.groupBy("_copies").agg(F.count(F.lit(1)).alias("n")).collect()} == {
         (3, 1), (2, SIZES[S.ORDER_ITEMS] - 1)}
     tables = read_shop_tables(spark, small_dir)
