@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.partitions import spread
 from tillroll.schema import COMPLETED
 
 
@@ -40,7 +41,7 @@ def lines_by_order(items: DataFrame, *cols: str, keys: tuple[str, ...] = ("order
     can spill and also serves the join with the orders, while a hash aggregate would hold all lines of a task twice."""
     keep = dict.fromkeys(["order_id", *keys, *cols])
     copy = F.row_number().over(Window.partitionBy("order_id", *keys).orderBy(keys[-1]))
-    return items.select(*keep).repartition("order_id").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+    return spread(items.select(*keep), "order_id").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def completed_lines(items: DataFrame, orders: DataFrame, *cols: str) -> DataFrame:
