@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.partitions import spread
+
 _BUCKET = "_range_bucket"
 
 
@@ -67,6 +69,8 @@ def positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str
         bucketed = df.withColumn(_BUCKET, F.coalesce(F.floor(F.col(order_by[0]) / F.lit(bucket_width)), F.lit(0)))
     else:
         bucketed = with_range_bucket(df, order_by[0], num_buckets)
+    if parts:
+        bucketed = spread(bucketed, *parts, _BUCKET)
     measure = F.col(weight) if weight else F.lit(1)
     sums = bucketed.groupBy(*parts, _BUCKET).agg(F.sum(measure).alias("_bucket_sum"))
     before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
