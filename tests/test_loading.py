@@ -62,6 +62,11 @@ def test_a_refusal_is_explained(spark, clean_shop, scratch):
     assert reasons == {(S.REVIEWS, "missing:rating", None, ""), (S.ORDERS, "duplicate_key", 4, "3 7")}
 
 
+def test_repeated_keys_are_looked_for_in_all_shuffle_partitions(spark, clean_shop):
+    plan = L.refusal_report(clean_shop)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2 * len(S.LOAD_ORDER)  # for the counts and for the sample keys
+
+
 def test_dirty_tables_are_repaired_and_loaded(spark, clean_shop, scratch):
     from tillroll.operators.repair import load_repaired
 

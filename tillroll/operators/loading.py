@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType, StringType
 
 from tillroll import schema as S
 from tillroll.functions.columns import month_key
+from tillroll.functions.partitions import spread
 from tillroll.operators import quality as Q
 from tillroll.sources import files
 from tillroll.sources.snapshots import SnapshotStore
@@ -111,7 +112,7 @@ def _faults(frames: Mapping[str, DataFrame], table: str) -> DataFrame:
     one = F.lit(1).cast("long").alias("rows")
     faults = df.select(F.explode(F.array_compact(F.array(*checks))).alias("check_name"), key_value.alias("key"), one)
     if key in has:
-        repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        repeated = spread(df.select(key).where(F.col(key).isNotNull()), key).groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
         faults = faults.union(repeated.select(F.lit("duplicate_key"), key, "rows"))
     if table == S.CUSTOMERS and "email" in has:
         shared = df.where("email IS NOT NULL").groupBy("email").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
