@@ -7,6 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions.graph import group_roots
+from tillroll.operators import duplicates
 from tillroll.operators.duplicates import comparable, duplicate_customers, own_parts, parts_to_find
 
 SCHEMA = "customer_id long, first_name string, last_name string, address string, zip string"
@@ -65,3 +67,11 @@ def test_a_part_of_every_close_text_is_looked_for(spark):
 
 def test_no_customers(spark):
     assert duplicate_customers(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_links_name_entries_by_short_keys(spark, monkeypatch):
+    rows = [(1, "anna", "li", "10 oak st", "1"), (2, "ana", "li", "10 oak st", "1")]
+    seen = []
+    monkeypatch.setattr(duplicates, "group_roots", lambda links: seen.append(links) or group_roots(links))
+    assert sorted(map(tuple, duplicate_customers(spark.createDataFrame(rows, SCHEMA)).collect())) == [(1, 1, 2), (2, 1, 2)]
+    assert [tuple(r) for r in seen[0].select(F.octet_length("a"), F.octet_length("b")).collect()] == [(16, 16)]

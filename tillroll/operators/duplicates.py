@@ -94,7 +94,7 @@ def duplicate_customers(entries: DataFrame, *more: str, crowded: int = CROWDED)
     """
     compared = entries.select("customer_id", *more, "zip", comparable(F.concat("first_name", F.lit(" "), "last_name")).alias("name"),
                               comparable("address").alias("address")).dropna(subset=["zip", "name", "address"])
-    compared = compared.withColumn("entry", F.md5(F.concat_ws("\n", "zip", "name", "address").cast("binary")))
+    compared = compared.withColumn("entry", F.unhex(F.md5(F.concat_ws("\n", "zip", "name", "address").cast("binary"))))
     texts = compared.select("entry", "zip", "name", "address").dropDuplicates(["entry"])
     roots = group_roots(similar_pairs(texts, crowded))
     rooted = compared.select("customer_id", *more, "entry").join(roots.withColumnRenamed("node", "entry"), "entry", "left").withColumn(
