@@ -114,6 +114,16 @@ def test_lines_whose_order_never_came_or_came_too_late_are_set_aside(spark, scra
         assert sorted(r.order_item_id for r in spark.read.parquet(f"{work}/without_order").collect()) == missing
 
 
+def test_copies_of_lines_count_once_without_a_list_of_all_lines(spark, scratch):
+    for i in range(2):
+        _write_table(spark, scratch, S.ORDERS, i, [_order(1), _order(1)])
+        _write_table(spark, scratch, S.ORDER_ITEMS, i, [_line(10, 1), _line(10, 1), _line(11 + i, 1, 2)])
+    sources, work = [os.path.join(scratch, f"{t}*.parquet") for t in (S.ORDERS, S.ORDER_ITEMS)], os.path.join(scratch, "work")
+    assert _per_month(feeds.monthly_line_revenue(spark, *sources, work, files_per_batch=1)) == {"2024-03": (1, 5, Decimal(15))}
+    kept = [name for name in os.listdir(f"{work}/checkpoint/state") if name.isdigit()]
+    assert len(kept) == 2  # order ids, and what waits for its counterpart
+
+
 def test_a_replaced_file_starts_the_job_anew(spark, scratch):
     _write_table(spark, scratch, S.ORDERS, 0, [_order(1), _order(2)])
     _write_table(spark, scratch, S.ORDERS, 1, [_order(3)])

@@ -185,15 +185,17 @@ def monthly_line_revenue(spark: SparkSession, orders_source: str, items_source:
     in ``<work_dir>/without_order``. Unmatched rows are kept until their counterpart comes; with ``wait`` (such as
     ``'30 days'``) they are given up when files that much newer have arrived, so that the kept state stays bounded, and
     lines that come later than that are set aside too."""
-    def arriving(source: str, table: str, key: str, *columns: str) -> DataFrame:
+    def arriving(source: str, table: str, *columns: str) -> DataFrame:
         rows = file_stream(spark, source, table, files_per_batch)
         if wait is None:
-            return rows.select(key, *columns).dropDuplicates([key])
-        timed = rows.select(key, *columns, F.col("_metadata.file_modification_time").alias(f"{table}_arrived"))
-        return timed.withWatermark(f"{table}_arrived", wait).dropDuplicatesWithinWatermark([key])
+            return rows.select(*columns)
+        timed = rows.select(*columns, F.col("_metadata.file_modification_time").alias(f"{table}_arrived"))
+        return timed.withWatermark(f"{table}_arrived", wait)
 
     counts = (F.col("status") == F.lit(S.COMPLETED)) & F.col("order_date").isNotNull()
-    orders = arriving(orders_source, S.ORDERS, "order_id", "status", "order_date").where(counts).withColumnRenamed("order_id", "_order")
+    orders = arriving(orders_source, S.ORDERS, "order_id", "status", "order_date").where(counts)
+    orders = (orders.dropDuplicatesWithinWatermark(["order_id"]) if wait else orders.dropDuplicates(["order_id"])).withColumnRenamed("order_id", "_order")
+    # Copies of a line pass: the table of matched lines is read by line, so each counts once there.
     lines = arriving(items_source, S.ORDER_ITEMS, "order_item_id", "order_id", "quantity", "line_total")
     near = f" AND {S.ORDER_ITEMS}_arrived BETWEEN {S.ORDERS}_arrived - INTERVAL {wait} AND {S.ORDERS}_arrived + INTERVAL {wait}"
     matched = lines.join(orders, F.expr("order_id = _order" + (near if wait else ""))).select(

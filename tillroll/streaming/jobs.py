@@ -99,7 +99,7 @@ FROM (SELECT DISTINCT * FROM shop_order_items) GROUP BY 1
 
 def stream_monthly_line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed orders, units and line revenue per month, as orders and their lines stream in separately."""
-    work = _work(spark, "stream_monthly_line_revenue", tables_dir, S.ORDERS, S.ORDER_ITEMS)
+    work = _work(spark, "monthly_line_revenue", tables_dir, S.ORDERS, S.ORDER_ITEMS)
     return feeds.monthly_line_revenue(spark, _source(tables_dir, S.ORDERS), _source(tables_dir, S.ORDER_ITEMS), work)
 
 
