@@ -124,3 +124,20 @@ def test_same_day_order_is_not_before_registration(spark):
     customers = _rows(spark, S.CUSTOMERS, [{"customer_id": 1, "registration_date": dt.date(2024, 1, 10)}])
     orders = _rows(spark, S.ORDERS, [_order(1, 1, dt.date(2024, 1, 10), "1.00"), _order(2, 1, dt.date(2024, 1, 9), "1.00")])
     assert [(r["order_id"], r["days_early"]) for r in Q.orders_before_registration(orders, customers).collect()] == [(2, 1)]
+
+
+def test_a_null_key_has_no_parent_even_if_a_parent_key_is_null(spark):
+    children = spark.createDataFrame([(1,), (1,), (2,), (None,)], "order_id long")
+    parents = spark.createDataFrame([(1,), (3,), (None,)], "id long")
+    matched = Q.matched_keys(children, "order_id", parents, "id").collect()
+    assert {tuple(r) for r in matched} == {(1, 2, 1), (2, 1, None), (3, None, 1), (None, 1, None), (None, None, 1)}
+
+
+def test_each_review_counts_its_lines_of_later_days(spark):
+    days = [dt.date(2024, 1, d) for d in (1, 5, 5, 9)]
+    orders = _rows(spark, S.ORDERS, [_order(i, 7, day, "10.00") for i, day in enumerate(days)])
+    items = _rows(spark, S.ORDER_ITEMS, [_line(i, i, 5, "10.00") for i in range(4)])
+    reviews = _rows(spark, S.REVIEWS, [{"review_id": i, "product_id": 5, "customer_id": 7, "rating": 4, "review_date": dt.date(2024, 1, d)}
+                                       for i, d in enumerate((2, 2, 5, 9))])
+    row = Q.reviews_before_order(reviews, items, orders).first()
+    assert (row["pair_count"], row["review_count"]) == (7, 3)

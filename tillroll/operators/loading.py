@@ -120,8 +120,8 @@ def _faults(frames: Mapping[str, DataFrame], table: str) -> DataFrame:
     for fk in S.FOREIGN_KEYS:
         if fk.child_table == table and fk.child_column in has and fk.parent_column in present[fk.parent_table]:
             # Each value looks for its parent once; only rows with a value that has none are read again.
-            parents = frames[fk.parent_table].select(F.col(fk.parent_column).alias("parent"))
-            values = df.select(F.col(fk.child_column).alias("orphan")).distinct().join(parents, F.col("orphan") == F.col("parent"), "left_anti")
+            keys = Q.matched_keys(df.select(fk.child_column), fk.child_column, frames[fk.parent_table], fk.parent_column)
+            values = keys.where("parents IS NULL").select(F.col(fk.child_column).alias("orphan"))
             orphans = df.join(values, F.col(fk.child_column).eqNullSafe(F.col("orphan")), "left_semi")
             faults = faults.union(orphans.select(F.lit(f"orphan:{fk.child_column}"), key_value, one))
     return faults.select(F.lit(table).alias("table_name"), "*")
