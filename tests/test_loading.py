@@ -98,6 +98,11 @@ def test_order_lines_are_shuffled_once_to_count_copies_and_find_their_orders(spa
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
 
 
+def test_order_lines_are_sorted_once_to_count_copies(spark, small_dir):
+    counted = L.copies_counted(read_shop_tables(spark, small_dir).order_items, S.ORDER_ITEMS)
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 def test_quarantine_splits_rows_that_were_judged_once(spark, clean_shop, scratch):
     orders = clean_shop[S.ORDERS]
     dirty = clean_shop | {S.ORDERS: orders.union(orders.limit(1)).union(orders.limit(1).withColumns(

@@ -177,9 +177,11 @@ def copies_counted(df: DataFrame, table: str) -> DataFrame:
     columns = df.columns
     if table != S.ORDER_ITEMS:
         return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    same = Window.partitionBy("order_id", *(c for c in columns if c != "order_id"))
-    counted = df.repartition("order_id").withColumns({
-        "_copies": F.count(F.lit(1)).over(same), "_copy": F.row_number().over(same.orderBy("order_item_id"))})
+    # Both windows have the same order, so the lines are sorted once.
+    same = Window.partitionBy("order_id", *(c for c in columns if c != "order_id")).orderBy("order_item_id")
+    counted = spread(df, "order_id").withColumns({
+        "_copies": F.count(F.lit(1)).over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "_copy": F.row_number().over(same)})
     return counted.where("_copy = 1").drop("_copy")
 
 
